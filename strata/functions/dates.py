@@ -65,3 +65,29 @@ def epoch_text_to_timestamp(c: Column, ms_min_digits: int = 13) -> Column:
                              F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
     return (F.when(c.rlike(r"^[0-9]+$"), from_epoch)
             .when(c.rlike(_ISO_Z), iso))
+
+
+# Calendar helpers computed from epoch arithmetic, so they give UTC days and hours whatever
+# the session time zone is.
+_US_PER_DAY = 86_400_000_000
+_US_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar day of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _US_PER_DAY).cast("int"))
+
+
+def utc_date_of_millis(ms: Column) -> Column:
+    """UTC calendar day of an epoch-millisecond value."""
+    return F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour containing a timestamp."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _US_PER_HOUR) * _US_PER_HOUR)
+
+
+def utc_year(ts: Column) -> Column:
+    """UTC calendar year of a timestamp."""
+    return F.year(utc_date(ts))

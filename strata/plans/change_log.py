@@ -17,6 +17,7 @@ from strata.operators.ordering import ordered_within_key, prefix_max_before
 from strata.operators.residents import to_raw
 from strata.operators.versions import latest_per_key
 from strata.functions import parse_lenient_date, trim_ws
+from strata.functions.dates import utc_date, utc_date_of_millis, utc_hour_start
 from strata.schemas import BRONZE_COLUMNS, RESIDENT_DOCUMENT, RESIDENT_FIELDS, SNAPSHOT_SEQ
 from strata.sources.tables import read_table
 
@@ -158,7 +159,7 @@ def top_changed_residents(spark: SparkSession, tables_dir: str, top: int = 20) -
 def change_volume_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes per UTC hour of change time and operation."""
     ch = unique_changes(messages(spark, tables_dir))
-    hour = F.date_trunc("hour", F.timestamp_millis("seq"))
+    hour = utc_hour_start(F.timestamp_millis("seq"))
     return ch.groupBy(hour.alias("hour"), "op").agg(F.count(F.lit(1)).alias("changes"))
 
 
@@ -167,7 +168,7 @@ def cdc_lag_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10
     ch = unique_changes(messages(spark, tables_dir))
     lag = (F.unix_millis("timestamp") - F.col("seq")).alias("lag_ms")
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
-    return (ch.select(F.to_date("timestamp").alias("day"), lag)
+    return (ch.select(utc_date(F.col("timestamp")).alias("day"), lag)
             .groupBy("day").agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
             .select("day", "messages", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
@@ -177,7 +178,7 @@ def distinct_changed_residents_daily(spark: SparkSession, tables_dir: str,
                                      rsd: float = 0.01) -> DataFrame:
     """Changes per UTC day of change time and an estimate of distinct ids (HyperLogLog++)."""
     ch = unique_changes(messages(spark, tables_dir))
-    day = F.to_date(F.timestamp_millis("seq"))
+    day = utc_date_of_millis(F.col("seq"))
     return ch.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
