@@ -48,14 +48,15 @@ def _in_range(c: Column, bounds) -> Column:
     return F.when(c.between(bounds[0], bounds[1]), c)
 
 
-def classify_readings(messages: DataFrame) -> DataFrame:
+def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct message (by topic, partition, offset) with its reading or the reason it
-    has none: ``no_device``, ``no_value``, ``bad_json`` or ``bad_time``.
+    has none: ``no_device``, ``no_value``, ``bad_json`` or ``bad_time``.  With
+    ``dedupe=False`` exact duplicate messages are kept (streams that absorb them later).
 
     Columns: device, reading_ts, arrival, temp, humd, partition, offset, value (bytes),
     key_text, value_text, reason (null for good readings).
     """
-    m = messages.dropDuplicates(["topic", "partition", "offset"])
+    m = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
     text = F.col("value").cast("string")
     r = F.from_json(text, _READING)
     is_object = F.json_object_keys(text).isNotNull()

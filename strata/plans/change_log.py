@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from strata.operators.changes import change_envelopes, parse_after_image
+from strata.operators.changes import (
+    change_envelopes, decode_change_events as decode_events, decode_keyless_changes as decode_keyless,
+    parse_after_image, quarantine_change_messages,
+)
 from strata.operators.ordering import ordered_within_key, prefix_max_before
 from strata.operators.residents import to_raw
 from strata.operators.versions import latest_per_key
@@ -39,6 +42,21 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_messages")
 
 
+def decode_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed change event per decodable change message (duplicates kept)."""
+    return decode_events(messages(spark, tables_dir))
+
+
+def decode_keyless_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events decoded from the value alone; deletes cannot be identified and drop."""
+    return decode_keyless(messages(spark, tables_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change messages with a value that cannot be decoded, with the reason."""
+    return quarantine_change_messages(messages(spark, tables_dir))
+
+
 def unique_changes(msgs: DataFrame) -> DataFrame:
     """Decoded changes (without document fields), exact duplicate messages counted once."""
     return change_envelopes(msgs).dropDuplicates(["topic", "partition", "offset"])

@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (else the warehouse folder).
 
     Jobs that need somewhere to put tables or streaming checkpoints and are not given a
     location use this folder, which on a cluster must be on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; give the job a location or set it "
-                         "to a folder on shared storage")
+        # Without a checkpoint folder, use the session's table warehouse, which a cluster
+        # also keeps on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/strata-work"
     return root.rstrip("/")
 
 

@@ -10,3 +10,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``.
+
+    File streams need a folder or a glob, not a single file; the one-character class
+    ``[.]`` makes the table's own name a glob that matches it whether it is one Parquet file
+    or a folder of them.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
