@@ -27,18 +27,21 @@ def drain(query: StreamingQuery, trigger: str | None) -> None:
         raise query.exception()
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to end; if one fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, queries: Sequence[StreamingQuery],
+              poll_seconds: float = 0.5) -> None:
+    """Wait for every query to end; if one fails, stop the others and raise its error.
+
+    Only these queries are watched, so earlier queries of the session cannot interfere.
+    """
     pending = list(queries)
-    while any(q.isActive for q in pending):
-        try:
-            spark.streams.awaitAnyTermination()
-        except Exception:
+    while True:
+        failed = [q for q in pending if not q.isActive and q.exception() is not None]
+        if failed:
             for q in pending:
                 if q.isActive:
                     q.stop()
-            raise
-        spark.streams.resetTerminated()
-    for q in pending:
-        if q.exception() is not None:
-            raise q.exception()
+            raise failed[0].exception()
+        active = [q for q in pending if q.isActive]
+        if not active:
+            return
+        active[0].awaitTermination(poll_seconds)
