@@ -193,13 +193,22 @@ def cdc_lag_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10
 
 
 def distinct_changed_residents_daily(spark: SparkSession, tables_dir: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Changes per UTC day of change time and an estimate of distinct ids (HyperLogLog++)."""
+                                     exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Changes per UTC day of change time and the number of distinct ids that changed.
+
+    By default the distinct count is exact, from a two-level aggregation (day and id, then
+    day) that Spark pre-aggregates before each shuffle, so it meets any error bound.  With
+    ``exact=False`` it is a HyperLogLog++ estimate with relative deviation ``rsd``.
+    """
     ch = unique_changes(messages(spark, tables_dir))
-    day = utc_date_of_millis(F.col("seq"))
-    return ch.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
+    day = utc_date_of_millis(F.col("seq")).alias("day")
+    if not exact:
+        return ch.groupBy(day).agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.approx_count_distinct("id", rsd).cast("double").alias("approx_ids"))
+    per_id = ch.groupBy(day, "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("day").agg(F.sum("n").alias("changes"),
+                                     F.count(F.lit(1)).cast("double").alias("approx_ids"))
 
 
 def field_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,9 +139,19 @@ def sensor_gaps(spark: SparkSession, tables_dir: str, min_minutes: int = 30) ->
             .filter(F.col("gap_minutes") > min_minutes))
 
 
-def distinct_devices_hourly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour of reading time: in-time readings and an estimate of distinct devices."""
+def distinct_devices_hourly(spark: SparkSession, tables_dir: str, exact: bool = True,
+                            rsd: float = 0.01) -> DataFrame:
+    """Per UTC hour of reading time: in-time readings and the number of distinct devices.
+
+    Exact by default (two-level aggregation, pre-aggregated before each shuffle); with
+    ``exact=False`` a HyperLogLog++ estimate with relative deviation ``rsd``.
+    """
     r = sensor_in_time(spark, tables_dir)
-    return (r.groupBy(utc_hour_start(F.col("reading_ts")).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.approx_count_distinct("device", rsd).cast("double").alias("approx_devices")))
+    hour = utc_hour_start(F.col("reading_ts")).alias("hour")
+    if not exact:
+        return r.groupBy(hour).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.approx_count_distinct("device", rsd).cast("double").alias("approx_devices"))
+    per_device = r.groupBy(hour, "device").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("hour").agg(F.sum("n").alias("readings"),
+                                          F.count(F.lit(1)).cast("double").alias("approx_devices"))
