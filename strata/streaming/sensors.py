@@ -57,18 +57,24 @@ def minute_window_batch(out_path: str):
 def start_minute_window_stream(spark: SparkSession, source: str, out_path: str,
                                checkpoint: str, fmt: str = "parquet",
                                options: dict | None = None, trigger: str | None = None,
-                               watermark: str = WINDOW_WATERMARK):
+                               watermark: str | None = WINDOW_WATERMARK):
     """One-minute tumbling windows per device over in-time readings, kept current.
 
     Each window holds the set of its distinct readings (by value bytes), so a reading
     delivered twice, in one batch or in two, counts once, and there is only one stateful
-    operator, which lets the query emit updated windows every batch.  The watermark bounds
-    the state to open windows.
+    operator, which lets the query emit updated windows every batch.
+
+    The watermark (newest reading time seen minus ``watermark``) bounds the state to open
+    windows.  Messages arrive in offset order per partition; as long as no partition lags the
+    others by more than the watermark, every in-time reading reaches its window before the
+    window closes.  ``watermark=None`` keeps every window open, which is exact for any
+    arrival order at the price of state that grows with the number of windows.
     """
     stream = read_topic_stream(spark, source, fmt, options)
     good = in_time(classify_readings(stream, dedupe=False).filter(F.col("reason").isNull()))
-    sets = (good.withWatermark("reading_ts", watermark)
-            .groupBy("device", F.window("reading_ts", "1 minute").alias("w"))
+    if watermark is not None:
+        good = good.withWatermark("reading_ts", watermark)
+    sets = (good.groupBy("device", F.window("reading_ts", "1 minute").alias("w"))
             .agg(F.collect_set(F.struct("value", "temp", "humd")).alias("readings_set")))
     writer = (sets.writeStream.outputMode("update").foreachBatch(minute_window_batch(out_path))
               .option("checkpointLocation", checkpoint))
