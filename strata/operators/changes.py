@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from strata.operators.columns import evaluate_once
 from strata.schemas import RESIDENT_DOCUMENT, RESIDENT_FIELDS
 
 _KEY = T.StructType([T.StructField("payload", T.StructType([T.StructField("id", T.StringType())]))])
@@ -62,18 +63,15 @@ def change_envelopes(messages: DataFrame) -> DataFrame:
     has an object ``payload`` with an integer ``ts_ms`` (the change sequence).  Other
     messages give no row; see ``quarantine_change_messages``.
     """
-    env = envelope(F.col("value"))
-    return (messages
-            .filter(F.col("value").isNotNull())
-            .select(change_key_id(F.col("key")).alias("id"),
-                    env["after"].alias("after"),
-                    env["updateDescription"].alias("update_description"),
-                    env["ts_ms"].alias("seq"),
-                    "topic", "partition", "offset", "timestamp")
-            .filter(F.col("id").isNotNull() & F.col("seq").isNotNull())
-            .select("id", classify_op(F.col("after"), F.col("update_description")).alias("op"),
-                    "seq", "topic", "partition", "offset", "timestamp", "after",
-                    "update_description"))
+    parsed = evaluate_once(
+        messages.filter(F.col("value").isNotNull()),
+        change_key_id(F.col("key")).alias("id"), envelope(F.col("value")).alias("p"),
+        "topic", "partition", "offset", "timestamp")
+    return (parsed.filter(F.col("id").isNotNull() & F.col("p.ts_ms").isNotNull())
+            .select("id", classify_op(F.col("p.after"), F.col("p.updateDescription")).alias("op"),
+                    F.col("p.ts_ms").alias("seq"), "topic", "partition", "offset", "timestamp",
+                    F.col("p.after").alias("after"),
+                    F.col("p.updateDescription").alias("update_description")))
 
 
 def decode_change_events(messages: DataFrame) -> DataFrame:
@@ -95,15 +93,15 @@ def decode_keyless_changes(messages: DataFrame) -> DataFrame:
     messages with a malformed key still decode.  Columns: ``id``, the 37 fields,
     ``timestamp`` (the sequence), ``transaction`` ('insert' or 'update'), partition, offset.
     """
-    env = envelope(F.col("value"))
-    base = (messages.filter(F.col("value").isNotNull())
-            .select(env.alias("p"), "partition", "offset")
-            .filter(F.col("p.ts_ms").isNotNull() & F.col("p.after").isNotNull())
-            .select(F.from_json(F.col("p.after"), _AFTER_WITH_ID).alias("doc"),
-                    F.col("p.ts_ms").alias("timestamp"),
-                    F.when(F.col("p.updateDescription").isNotNull(), F.lit("update"))
-                    .otherwise(F.lit("insert")).alias("transaction"),
-                    "partition", "offset"))
+    parsed = evaluate_once(messages.filter(F.col("value").isNotNull()),
+                           envelope(F.col("value")).alias("p"), "partition", "offset")
+    base = evaluate_once(
+        parsed.filter(F.col("p.ts_ms").isNotNull() & F.col("p.after").isNotNull()),
+        F.from_json(F.col("p.after"), _AFTER_WITH_ID).alias("doc"),
+        F.col("p.ts_ms").alias("timestamp"),
+        F.when(F.col("p.updateDescription").isNotNull(), F.lit("update"))
+        .otherwise(F.lit("insert")).alias("transaction"),
+        "partition", "offset")
     return (base.filter(F.col("doc._id.$oid").isNotNull())
             .select(F.col("doc._id.$oid").alias("id"),
                     *[F.col("doc")[f].alias(f) for f in RESIDENT_FIELDS],
@@ -122,7 +120,7 @@ def quarantine_change_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(change_key_id(F.col("key")).isNull(), F.lit("bad_key"))
               .when(~is_object, F.lit("bad_value"))
               .when(envelope(F.col("value"))["ts_ms"].isNull(), F.lit("no_payload")))
-    return (messages.filter(F.col("value").isNotNull())
-            .select(F.col("key").cast("string").alias("key"), value_text.alias("value"),
-                    "partition", "offset", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    rows = evaluate_once(messages.filter(F.col("value").isNotNull()),
+                         F.col("key").cast("string").alias("key"), value_text.alias("value"),
+                         "partition", "offset", reason.alias("reason"))
+    return rows.filter(F.col("reason").isNotNull())

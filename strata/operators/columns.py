@@ -37,3 +37,14 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols).to(schema)
+
+
+def evaluate_once(df: DataFrame, *cols) -> DataFrame:
+    """Select ``cols`` so that each expression runs once per row.
+
+    Catalyst pushes a later filter below the projection that defines its columns and copies
+    the expressions into it, so an expensive expression such as JSON parsing would run once
+    in the filter and again in the projection.  Projecting through a one-element ``inline``
+    stops that: filters on its output stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from strata.operators.columns import evaluate_once
+
 _READING = T.StructType([T.StructField("temp", T.DoubleType()),
                          T.StructField("humd", T.DoubleType()),
                          T.StructField("time_stamp", T.StringType())])
@@ -65,13 +67,13 @@ def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
               .when(F.col("value").isNull(), F.lit("no_value"))
               .when(~is_object, F.lit("bad_json"))
               .when(ts.isNull(), F.lit("bad_time")))
-    return m.select(F.col("key").cast("string").alias("device"), ts.alias("reading_ts"),
-                    F.col("timestamp").alias("arrival"),
-                    _in_range(r["temp"], TEMP_RANGE).alias("temp"),
-                    _in_range(r["humd"], HUMD_RANGE).alias("humd"),
-                    "partition", "offset", "value",
-                    F.col("key").cast("string").alias("key_text"), text.alias("value_text"),
-                    reason.alias("reason"))
+    return evaluate_once(m, F.col("key").cast("string").alias("device"), ts.alias("reading_ts"),
+                         F.col("timestamp").alias("arrival"),
+                         _in_range(r["temp"], TEMP_RANGE).alias("temp"),
+                         _in_range(r["humd"], HUMD_RANGE).alias("humd"),
+                         "partition", "offset", "value",
+                         F.col("key").cast("string").alias("key_text"), text.alias("value_text"),
+                         reason.alias("reason"))
 
 
 READING_COLUMNS = ["device", "reading_ts", "arrival", "temp", "humd", "partition", "offset"]

@@ -57,9 +57,18 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_change_messages(messages(spark, tables_dir))
 
 
-def unique_changes(msgs: DataFrame) -> DataFrame:
-    """Decoded changes (without document fields), exact duplicate messages counted once."""
-    return change_envelopes(msgs).dropDuplicates(["topic", "partition", "offset"])
+NARROW = ("id", "op", "seq", "topic", "partition", "offset", "timestamp")
+
+
+def unique_changes(msgs: DataFrame, columns=NARROW) -> DataFrame:
+    """Decoded changes, exact duplicate messages counted once.
+
+    Only ``columns`` are kept, and they are chosen before the de-duplication so its shuffle
+    carries narrow rows, not after-images.  Messages equal in (topic, partition, offset) are
+    copies and decode to equal rows, so a plain ``distinct`` removes them; it runs as a hash
+    aggregate, partially before the shuffle.
+    """
+    return change_envelopes(msgs).select(*columns).distinct()
 
 
 def _doc_versions(docs: DataFrame, msgs: DataFrame, upto: int | None = None) -> DataFrame:
@@ -213,7 +222,8 @@ def distinct_changed_residents_daily(spark: SparkSession, tables_dir: str,
 
 def field_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each field is named as updated in the update descriptions."""
-    ch = unique_changes(messages(spark, tables_dir)).filter(F.col("op") == "update")
+    ch = (unique_changes(messages(spark, tables_dir), NARROW + ("update_description",))
+          .filter(F.col("op") == "update"))
     updated = F.from_json("update_description", "updatedFields string")["updatedFields"]
     keys = F.array_distinct(F.json_object_keys(updated))
     return (ch.select(F.explode(keys).alias("field"))
@@ -259,12 +269,18 @@ def resident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = docs.select(F.col("_id").alias("id"), F.lit(SNAPSHOT_SEQ).cast("bigint").alias("seq"),
                        F.lit(-1).cast("bigint").alias("offset"), F.lit("snapshot").alias("op"),
                        "userId", "Phone", "Email", "ResidenceStatus")
-    doc = F.from_json("after", "userId string, Phone string, Email string, ResidenceStatus string")
+    # Versions equal in (id, seq, op, after-image) are one version.  They are grouped by a
+    # SHA-256 digest of the after-image, so the shuffle carries 32 bytes instead of the
+    # document; equal digests mean equal text, and equal text means equal fields.
+    fields = ["userId", "Phone", "Email", "ResidenceStatus"]
+    doc = F.from_json("after", ", ".join(f"{f} string" for f in fields))
     chg = (change_envelopes(messages(spark, tables_dir))
-           .groupBy("id", "seq", "op", "after").agg(F.min("offset").alias("offset"))
-           .select("id", "seq", "offset", "op", doc["userId"].alias("userId"),
-                   doc["Phone"].alias("Phone"), doc["Email"].alias("Email"),
-                   doc["ResidenceStatus"].alias("ResidenceStatus")))
+           .select("id", "seq", "op", "offset", F.sha2("after", 256).alias("image"),
+                   *[doc[f].alias(f) for f in fields])
+           .groupBy("id", "seq", "op", "image")
+           .agg(F.min_by(F.struct(*fields, "offset"), F.col("offset")).alias("v"))
+           .select("id", "seq", F.col("v.offset").alias("offset"), "op",
+                   *[F.col(f"v.{f}").alias(f) for f in fields]))
     versions = snap.unionByName(chg)
     ordered = ordered_within_key(versions, ["id"], ["seq", "offset"],
                                  F.floor(F.col("seq") / SEQ_CHUNK_MS), lead_cols=["seq"],
