@@ -6,6 +6,9 @@ never decreases along the order (for example the hour of a timestamp), so a hot
 over many tasks.  A per-``(key, chunk)`` summary, at most one row per chunk, then stitches the
 chunks together: counts before the chunk, the last row of the previous chunk and the first
 row of the next one.  Keys and order columns must not be null.
+
+The input is evaluated twice: in full for the windows and narrowed to keys and order
+columns for the summary.  Callers whose input is expensive can persist it first.
 """
 
 from __future__ import annotations
@@ -35,11 +38,13 @@ def ordered_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for c in lead_cols:
         d = d.withColumn(f"_lead_{c}", F.lead(c).over(w))
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # The summary is computed from the window's output (through _rn), so it reuses the
+    # window's shuffle: the input is read once and the summary needs no exchange of its own.
+    aggs = [F.max("_rn").alias("_n")]
     if lag_cols:
-        aggs.append(F.max_by(F.struct(*lag_cols), F.struct(*order_cols)).alias("_last"))
+        aggs.append(F.max_by(F.struct(*lag_cols), F.col("_rn")).alias("_last"))
     if lead_cols:
-        aggs.append(F.min_by(F.struct(*lead_cols), F.struct(*order_cols)).alias("_first"))
+        aggs.append(F.min_by(F.struct(*lead_cols), F.col("_rn")).alias("_first"))
     summ = d.groupBy(*keys, _CH).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(_CH)
     sel = [*keys, _CH, "_n",
@@ -74,7 +79,8 @@ def prefix_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     w = (Window.partitionBy(*keys, _CH).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("_pm_local", F.max(value).over(w))
-    summ = d.groupBy(*keys, _CH).agg(F.max(value).alias("_cmax"))
+    # Built from the window's output so that both share one shuffle of the input.
+    summ = d.groupBy(*keys, _CH).agg(F.max(F.greatest(F.col(value), F.col("_pm_local"))).alias("_cmax"))
     ws = Window.partitionBy(*keys).orderBy(_CH).rowsBetween(Window.unboundedPreceding, -1)
     summ = summ.select(*keys, _CH, F.max("_cmax").over(ws).alias("_pm_before"))
     j = d.join(summ, [*keys, _CH])
