@@ -44,7 +44,10 @@ def evaluate_once(df: DataFrame, *cols) -> DataFrame:
 
     Catalyst pushes a later filter below the projection that defines its columns and copies
     the expressions into it, so an expensive expression such as JSON parsing would run once
-    in the filter and again in the projection.  Projecting through a one-element ``inline``
-    stops that: filters on its output stay above it.
+    in the filter and again in the projection.  Here the expressions are computed in one
+    plain projection (where Spark shares common subexpressions) and passed through a
+    one-element ``inline`` of column references: filters on the result stay above it.
     """
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    projected = df.select(*cols)
+    refs = [F.col(f"`{c}`") for c in projected.columns]
+    return projected.select(F.inline(F.array(F.struct(*refs))))

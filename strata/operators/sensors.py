@@ -58,7 +58,9 @@ def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: device, reading_ts, arrival, temp, humd, partition, offset, value (bytes),
     key_text, value_text, reason (null for good readings).
     """
-    m = messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
+    # Messages equal in (topic, partition, offset) are copies, so ``distinct`` removes them;
+    # it runs as a hash aggregate, partially before the shuffle.
+    m = messages.distinct() if dedupe else messages
     text = F.col("value").cast("string")
     r = F.from_json(text, _READING)
     is_object = F.json_object_keys(text).isNotNull()
@@ -79,10 +81,11 @@ def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 READING_COLUMNS = ["device", "reading_ts", "arrival", "temp", "humd", "partition", "offset"]
 
 
-def clean_readings(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+def clean_readings(messages: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
     """Validated readings, one per distinct message that has a device, a JSON object value
-    and a parseable reading time.  Out-of-range temp or humidity becomes null."""
-    c = classify_readings(messages).filter(F.col("reason").isNull())
+    and a parseable reading time.  Out-of-range temp or humidity becomes null.  With
+    ``dedupe=False`` exact copies of a message stay (for callers that drop resends anyway)."""
+    c = classify_readings(messages, dedupe=dedupe).filter(F.col("reason").isNull())
     return c.select(*READING_COLUMNS, *(["value"] if keep_value else []))
 
 

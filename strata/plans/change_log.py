@@ -22,7 +22,7 @@ from strata.operators.versions import latest_per_key
 from strata.functions import parse_lenient_date, trim_ws
 from strata.functions.dates import utc_date, utc_date_of_millis, utc_hour_start
 from strata.schemas import BRONZE_COLUMNS, RESIDENT_DOCUMENT, RESIDENT_FIELDS, SNAPSHOT_SEQ
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread
 
 # Sequence chunk (one day, in ms) and offset chunk used to spread a hot id over tasks in
 # ordered scans; see strata.operators.ordering.
@@ -39,7 +39,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "change_messages")
+    return spread(read_table(spark, tables_dir, "change_messages"))
 
 
 def decode_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.functions.dates import utc_date, utc_hour_start
-from strata.operators.ordering import ordered_within_key, prefix_max_before
+from strata.operators.ordering import ordered_within_key
 from strata.operators.sensors import (
     LATE_AFTER, clean_readings, dedup_readings, in_time, parse_readings, quarantine_readings,
 )
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread
 
 # Chunk width (one hour, in seconds) that spreads a busy device over tasks in ordered scans.
 HOUR_S = 3600
 
 
 def sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_messages")
+    return spread(read_table(spark, tables_dir, "sensor_messages"))
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,8 +35,13 @@ def sensor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings without resends (first delivery of each identical reading kept)."""
-    return dedup_readings(clean_readings(sensor_messages(spark, tables_dir), keep_value=True))
+    """Clean readings without resends (first delivery of each identical reading kept).
+
+    Exact copies of a message (same offset) are resends too, so one grouping by device and
+    value bytes removes both; no separate de-duplication by offset is needed.
+    """
+    msgs = sensor_messages(spark, tables_dir)
+    return dedup_readings(clean_readings(msgs, keep_value=True, dedupe=False))
 
 
 def sensor_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,21 +92,30 @@ def sensor_sliding_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 10) -> DataFrame:
-    """Activity sessions per device, split by silences of ``gap_minutes`` or more."""
+    """Activity sessions per device, split by silences of ``gap_minutes`` or more.
+
+    One ordered scan over the readings marks session starts (gap to the previous reading)
+    and ends (gap to the next one) and numbers the rows.  Starts and ends alternate, so a
+    second scan over just those few rows pairs each end with its start; the reading count is
+    the difference of their row numbers.
+    """
     r = sensor_in_time(spark, tables_dir).select("device", "reading_ts", "offset")
-    chunk = F.floor(F.unix_seconds("reading_ts") / HOUR_S)
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    o = ordered_within_key(r, ["device"], ["reading_ts", "offset"], chunk,
-                           lag_cols=["reading_ts"], row_no=None)
-    starts = o.withColumn("start_ts", F.when(
-        F.col("prev_reading_ts").isNull() | (F.col("reading_ts") >= F.col("prev_reading_ts") + gap),
-        F.col("reading_ts")))
-    p = prefix_max_before(starts, ["device"], ["reading_ts", "offset"], chunk, "start_ts", "prev_start")
-    sess = p.withColumn("session_start", F.coalesce("start_ts", "prev_start"))
-    return (sess.groupBy("device", "session_start")
-            .agg(F.count(F.lit(1)).alias("readings"), F.max("reading_ts").alias("last_ts"))
-            .select("device", "session_start", (F.col("last_ts") + gap).alias("session_end"),
-                    "readings"))
+    o = ordered_within_key(r, ["device"], ["reading_ts", "offset"],
+                           F.floor(F.unix_seconds("reading_ts") / HOUR_S),
+                           lag_cols=["reading_ts"], lead_cols=["reading_ts"])
+    is_start = F.col("prev_reading_ts").isNull() | (F.col("reading_ts") >= F.col("prev_reading_ts") + gap)
+    is_end = F.col("next_reading_ts").isNull() | (F.col("next_reading_ts") >= F.col("reading_ts") + gap)
+    marks = o.select("device", "reading_ts", "row_no", is_start.alias("s"), is_end.alias("e"))
+    bounds = (marks.filter("s").select("device", "reading_ts", "row_no", F.lit(0).alias("kind"))
+              .unionByName(marks.filter("e").select("device", "reading_ts", "row_no", F.lit(1).alias("kind"))))
+    paired = ordered_within_key(bounds, ["device"], ["row_no", "kind"],
+                                F.floor(F.col("row_no") / 100_000),
+                                lag_cols=["reading_ts", "row_no"], row_no=None)
+    ends = paired.filter(F.col("kind") == 1)
+    return ends.select("device", F.col("prev_reading_ts").alias("session_start"),
+                       (F.col("reading_ts") + gap).alias("session_end"),
+                       (F.col("row_no") - F.col("prev_row_no") + 1).cast("bigint").alias("readings"))
 
 
 def sensor_daily_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
