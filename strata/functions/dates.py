@@ -36,6 +36,11 @@ def parse_iso_date(c: Column) -> Column:
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_dates_pattern(c: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """Text to a date with an explicit pattern; text that does not match gives null."""
+    return F.try_to_date(c, pattern)
+
+
 def derive_age(birthday: Column, as_of: str) -> Column:
     """Calendar-year difference between ``as_of`` and the birthday; month and day are ignored."""
     return (F.year(F.lit(as_of).cast("date")) - F.year(birthday)).cast("int")

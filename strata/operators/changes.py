@@ -55,6 +55,12 @@ def parse_after_image(after: Column) -> Column:
     return F.from_json(after, RESIDENT_DOCUMENT)
 
 
+def drop_empty_messages(messages: DataFrame) -> DataFrame:
+    """Keep messages that carry a change: a value (tombstones have none) and a key whose
+    ``payload.id`` holds an ObjectId."""
+    return messages.filter(F.col("value").isNotNull() & change_key_id(F.col("key")).isNotNull())
+
+
 def change_envelopes(messages: DataFrame) -> DataFrame:
     """Decodable change messages as ``id, op, seq, partition, offset, after`` (after as text),
     plus the message columns ``topic`` and ``timestamp``.

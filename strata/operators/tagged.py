@@ -128,3 +128,85 @@ def flatten_pending_resident_items(items: DataFrame, item_col: str = "item") ->
                     F.struct(*[pending.getItem("AppToken")["M"].getItem(f)["S"].alias(f)
                                for f in ["OS", "Token"]]).alias("AppToken"),
                     F.transform(pending.getItem("FaceID")["L"], lambda x: x["S"]).alias("FaceID")))
+
+
+def attribute_tags(profile: DataFrame) -> dict[str, set[str]]:
+    """Attribute -> set of tags, from a tag profile ``(attribute, tag, ...)``.
+
+    The profile has one row per distinct (attribute, tag) pair, so it is bounded by the
+    number of attribute names, not by the data, and is small enough to read on the driver.
+    """
+    tags: dict[str, set[str]] = {}
+    for row in profile.select("attribute", "tag").collect():
+        tags.setdefault(row["attribute"], set()).add(row["tag"])
+    return tags
+
+
+def coalesce_tags(tag: Column, tags: set[str]) -> Column:
+    """The first non-null of a mixed scalar column's ``S`` and ``N`` values, as text."""
+    return F.coalesce(*[tag[t] for t in ("S", "N") if t in tags]) if tags & {"S", "N"} else F.lit(None).cast("string")
+
+
+def unwrap_column(tag: Column, name: str, tags: set[str], text_numbers=(),
+                  number_type: str = "bigint") -> Column | None:
+    """The conversion a column's tags call for, or None when it must stay as it is.
+
+    Only ``NULL``: null.  ``S`` (with ``NULL``): text.  ``N`` (with ``NULL``): ``number_type``,
+    but text for names containing ``Time`` and for ``text_numbers``.  ``S`` and ``N``
+    mixed: the present value as text.  ``BOOL`` (with ``NULL``): boolean.  Lists, maps and
+    other mixtures are left for the caller.
+    """
+    scalar = tags - {"NULL"}
+    if not scalar:
+        return F.lit(None).cast("string")
+    if scalar == {"S"}:
+        return unwrap_string(tag)
+    if scalar == {"N"}:
+        if "Time" in name or name in text_numbers:
+            return tag["N"]
+        return unwrap_number(tag, number_type)
+    if scalar == {"S", "N"}:
+        return coalesce_tags(tag, scalar)
+    if scalar == {"BOOL"}:
+        return unwrap_flag(tag)
+    return None
+
+
+def drop_colliding_columns(names, survivors=()) -> list[str]:
+    """Names to keep among names that differ only by case.
+
+    For each group of such names exactly one must be listed in ``survivors``; it is kept
+    and the others are dropped.  A collision without a named survivor raises.
+    """
+    groups: dict[str, list[str]] = {}
+    for n in names:
+        groups.setdefault(n.lower(), []).append(n)
+    keep = []
+    for group in groups.values():
+        if len(group) == 1:
+            keep.append(group[0])
+            continue
+        chosen = [n for n in group if n in survivors]
+        if len(chosen) != 1:
+            raise ValueError(f"names differ only by case and no single survivor is named: {sorted(group)}")
+        keep.append(chosen[0])
+    return [n for n in names if n in keep]
+
+
+def unwrap_table(items: DataFrame, tags: dict[str, set[str]], survivors=(), exclude=(),
+                 text_numbers=(), number_type: str = "bigint", item_col: str = "item") -> DataFrame:
+    """One column per attribute of the tag profile, each unwrapped by ``unwrap_column``.
+
+    Attributes in ``exclude`` are skipped; attributes whose tags call for no scalar
+    conversion (lists, maps, mixtures with ``BOOL``) keep their tag struct.  Names that
+    differ only by case keep the spelling listed in ``survivors``.  The whole table is one
+    projection.
+    """
+    it = F.col(item_col)
+    names = drop_colliding_columns(sorted(a for a in tags if a not in exclude), survivors)
+    cols = []
+    for name in names:
+        tag = attr(it, name)
+        conv = unwrap_column(tag, name, tags[name], text_numbers, number_type)
+        cols.append((tag if conv is None else conv).alias(name))
+    return items.select(*cols)

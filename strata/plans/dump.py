@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.functions import band_age_50, derive_age, normalize_sex_bilingual, parse_iso_date, translate_status
-from strata.operators.tagged import flatten_pending_resident_items, flatten_resident_items
+from strata.operators.tagged import (
+    attribute_tags, flatten_pending_resident_items, flatten_resident_items, unwrap_table,
+)
 from strata.schemas import SILVER_AS_OF
 from strata.session import new_run_dir
 from strata.sources.item_dump import read_item_dump, read_item_pages, read_item_tags
@@ -81,3 +83,18 @@ def reconcile_dump_with_documents(spark: SparkSession, tables_dir: str) -> DataF
     return (j.select("userId", F.coalesce("in_dump", F.lit(False)).alias("in_dump"),
                      F.coalesce("in_documents", F.lit(False)).alias("in_documents"))
             .filter(F.col("in_dump") != F.col("in_documents")))
+
+
+def unwrap_dump_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten the dump generically: profile the tags of every attribute, then unwrap each
+    attribute by the conversion its tags call for.
+
+    This is the schema-driven counterpart of ``flatten_items`` for dumps whose layout is not
+    known in advance.  The case-colliding names keep their lower-camel spelling; the pending
+    information and its dotted status stay out, as in ``flatten_items``.
+    """
+    tags = attribute_tags(dump_tag_profile(spark, tables_dir))
+    return unwrap_table(dump_items(spark, tables_dir), tags,
+                        survivors=("isResident", "roomInfo"),
+                        exclude=("pendingInformation", "pendingInformation.ApproveStatus"),
+                        text_numbers=("AuthyID", "effectiveDate"))

@@ -173,7 +173,7 @@ def stage_changes(spark: SparkSession, tables_dir: str, lake_dir: str | None = N
     q = cdc.start_stage_stream(spark, _changes_source(tables_dir), f"{lake}/staged",
                                f"{lake}/_checkpoints/stage", trigger=trigger)
     drain(q, trigger)
-    return cdc.read_staged(spark, f"{lake}/staged")
+    return cdc.read_staged_changes(spark, f"{lake}/staged")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:

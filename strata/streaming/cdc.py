@@ -107,7 +107,7 @@ def start_stage_stream(spark: SparkSession, source: str, staging: str, checkpoin
     return with_trigger(writer, trigger).start()
 
 
-def read_staged(spark: SparkSession, staging: str) -> DataFrame:
+def read_staged_changes(spark: SparkSession, staging: str) -> DataFrame:
     """All staged folders as one DataFrame (the batch id column dropped)."""
     return spark.read.parquet(staging).drop("batch_id")
 

@@ -14,6 +14,15 @@ from strata.streaming.runner import with_trigger
 WINDOW_WATERMARK = "15 minutes"
 
 
+def append_stream(rows: DataFrame, out_path: str, checkpoint: str, out_format: str = "parquet",
+                  trigger: str | None = None):
+    """Append every row of a stream to files at ``out_path``; the checkpoint makes the file
+    sink exactly once across restarts."""
+    writer = (rows.writeStream.format(out_format).outputMode("append")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
+
+
 def start_ingest_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                         fmt: str = "parquet", options: dict | None = None,
                         trigger: str | None = None, raw: bool = False):
@@ -25,9 +34,7 @@ def start_ingest_stream(spark: SparkSession, source: str, out_path: str, checkpo
                              "topic", "partition", "offset", "timestamp", "timestampType")
     else:
         rows = parse_readings(stream)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    return append_stream(rows, out_path, checkpoint, trigger=trigger)
 
 
 def _mean(values: Column) -> Column:

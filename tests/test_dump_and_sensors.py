@@ -107,3 +107,25 @@ def test_sensor_reasons_ranges_and_resends(spark):
                                               "partition", "offset", "value")
     kept = sorted(r.offset for r in dedup_readings(clean).collect())
     assert kept == [0, 6, 7, 8]
+
+
+def test_unwrap_table_follows_tags(spark):
+    import pytest
+    from strata.operators.tagged import attribute_tags, unwrap_table
+    pages = _pages(spark, True)
+    items = read_item_dump(pages)
+    tags_df = (read_item_tags(pages).select(F.explode("item").alias("attribute", "t"))
+               .select("attribute", F.explode(F.map_keys("t")).alias("tag")).distinct())
+    tags = attribute_tags(tags_df)
+    with pytest.raises(ValueError):
+        unwrap_table(items, tags)
+    out = unwrap_table(items, tags, survivors=("isResident", "roomInfo"),
+                       exclude=("pendingInformation",), text_numbers=("AuthyID",))
+    assert "IsResident" not in out.columns and "RoomInfo" not in out.columns
+    rows = {r.userId: r for r in out.collect()}
+    a, b = rows["u1"], rows["u2"]
+    assert a.Phone is None and a.CreatedTime == "1704067200000" and a.AuthyID == "123"
+    assert a.FaceIdCount == 2 and a.isResident is True and a.Floor == "12" and b.Floor == "7"
+    assert a.effectiveDate is None
+    # SubAccount mixes BOOL and S tags, so it keeps its tag struct for a specific rule.
+    assert a.SubAccount.S == "có" and b.SubAccount.BOOL is False

@@ -69,6 +69,8 @@ JOBS = {
     "sensor_late_arrivals": sensors.sensor_late_arrivals,
     "sensor_latest_per_device": sensors.sensor_latest_per_device,
     "sensor_minute_windows": streams.sensor_minute_windows,
+    "sensor_minute_windows_batch": sensors.sensor_minute_windows_batch,
+    "sensor_readings": sensors.sensor_readings,
     "sensor_sliding_hour": sensors.sensor_sliding_hour,
     "sensor_sessions": sensors.sensor_sessions,
     "sensor_outliers": sensors.sensor_outliers,

@@ -96,7 +96,7 @@ def test_staged_batches_union_to_keyless_decoding(spark, tables, work_dir):
     drain(cdc.start_stage_stream(spark, src + "/*", staging, cp, options=ONE_FILE_PER_BATCH,
                                  trigger=None), None)
     assert len([p for p in os.listdir(staging) if p.startswith("batch_id=")]) == 5
-    got = cdc.read_staged(spark, staging).collect()
+    got = cdc.read_staged_changes(spark, staging).collect()
     want = change_log.decode_keyless_changes(spark, tables).collect()
     assert canon(got) == canon(want)
 
