@@ -167,7 +167,7 @@ def verify_silver_matches_bronze(spark: SparkSession, tables_dir: str,
 # --- staged batch upserts -------------------------------------------------------------------
 
 def stage_changes(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
-                  trigger: str | None = None) -> DataFrame:
+                  trigger: str | None = cdc.STAGE_TRIGGER) -> DataFrame:
     """Stage each micro-batch of keyless-decoded changes in its own folder; all staged rows."""
     lake = _lake(spark, lake_dir, "staging")
     q = cdc.start_stage_stream(spark, _changes_source(tables_dir), f"{lake}/staged",
