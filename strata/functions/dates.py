@@ -26,11 +26,6 @@ def parse_lenient_date(c: Column) -> Column:
     return F.when(ok, F.try_to_date(text, "yyyy-M-d"))
 
 
-def parse_dates(c: Column) -> Column:
-    """Alias of the bronze Birthday rule, for callers that parse other ISO-like date text."""
-    return parse_lenient_date(c)
-
-
 def parse_iso_date(c: Column) -> Column:
     """Strict ``yyyy-MM-dd`` (whole text, real date) to a date; anything else null."""
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))

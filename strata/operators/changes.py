@@ -31,13 +31,13 @@ def decode_messages(df: DataFrame) -> DataFrame:
         "value", F.col("value").cast("string"))
 
 
-def change_key_id(key: Column) -> Column:
+def extract_change_key(key: Column) -> Column:
     """The ObjectId text held in ``payload.id`` of a message key; null when absent or bare."""
     k = F.from_json(key.cast("string"), _KEY)
     return F.from_json(k["payload"]["id"], _OID)["$oid"]
 
 
-def envelope(value: Column) -> Column:
+def extract_envelope(value: Column) -> Column:
     """``payload`` of a message value with ``after`` and ``updateDescription`` as JSON text."""
     return F.from_json(value.cast("string"), _ENVELOPE)["payload"]
 
@@ -58,7 +58,7 @@ def parse_after_image(after: Column) -> Column:
 def drop_empty_messages(messages: DataFrame) -> DataFrame:
     """Keep messages that carry a change: a value (tombstones have none) and a key whose
     ``payload.id`` holds an ObjectId."""
-    return messages.filter(F.col("value").isNotNull() & change_key_id(F.col("key")).isNotNull())
+    return messages.filter(F.col("value").isNotNull() & extract_change_key(F.col("key")).isNotNull())
 
 
 def change_envelopes(messages: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def change_envelopes(messages: DataFrame) -> DataFrame:
     """
     parsed = evaluate_once(
         messages.filter(F.col("value").isNotNull()),
-        change_key_id(F.col("key")).alias("id"), envelope(F.col("value")).alias("p"),
+        extract_change_key(F.col("key")).alias("id"), extract_envelope(F.col("value")).alias("p"),
         "topic", "partition", "offset", "timestamp")
     return (parsed.filter(F.col("id").isNotNull() & F.col("p.ts_ms").isNotNull())
             .select("id", classify_op(F.col("p.after"), F.col("p.updateDescription")).alias("op"),
@@ -100,7 +100,7 @@ def decode_keyless_changes(messages: DataFrame) -> DataFrame:
     ``timestamp`` (the sequence), ``transaction`` ('insert' or 'update'), partition, offset.
     """
     parsed = evaluate_once(messages.filter(F.col("value").isNotNull()),
-                           envelope(F.col("value")).alias("p"), "partition", "offset")
+                           extract_envelope(F.col("value")).alias("p"), "partition", "offset")
     base = evaluate_once(
         parsed.filter(F.col("p.ts_ms").isNotNull() & F.col("p.after").isNotNull()),
         F.from_json(F.col("p.after"), _AFTER_WITH_ID).alias("doc"),
@@ -123,9 +123,9 @@ def quarantine_change_messages(messages: DataFrame) -> DataFrame:
     """
     value_text = F.col("value").cast("string")
     is_object = F.expr("json_object_keys(CAST(value AS STRING))").isNotNull()
-    reason = (F.when(change_key_id(F.col("key")).isNull(), F.lit("bad_key"))
+    reason = (F.when(extract_change_key(F.col("key")).isNull(), F.lit("bad_key"))
               .when(~is_object, F.lit("bad_value"))
-              .when(envelope(F.col("value"))["ts_ms"].isNull(), F.lit("no_payload")))
+              .when(extract_envelope(F.col("value"))["ts_ms"].isNull(), F.lit("no_payload")))
     rows = evaluate_once(messages.filter(F.col("value").isNotNull()),
                          F.col("key").cast("string").alias("key"), value_text.alias("value"),
                          "partition", "offset", reason.alias("reason"))

@@ -17,7 +17,9 @@ from strata.plans.change_log import PURGE_HORIZON, bronze_state, documents, mess
 from strata.plans.residents import full_load
 from strata.schemas import BRONZE_COLUMNS, SILVER_AS_OF, SILVER_COLUMNS, SNAPSHOT_SEQ
 from strata.session import ensure_checkpoint_dir, new_run_dir
-from strata.sources.layers import read_layer, read_layer_versions, resolve_layer, write_layer
+from strata.sources.layers import (
+    compact_layer, read_layer, read_layer_versions, resolve_layer, write_layer,
+)
 from strata.sources.tables import table_stream_path
 from strata.streaming import cdc, sensors as sensor_streams
 from strata.streaming.runner import await_all, drain
@@ -126,6 +128,22 @@ def recover_after_crash(spark: SparkSession, tables_dir: str, lake_dir: str | No
 
 # --- layer maintenance --------------------------------------------------------------------
 
+def compact_resident_layers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
+                            trigger: str | None = None) -> DataFrame:
+    """Apply the change stream to freshly loaded layers, then fold each layer's versions
+    into one (delete markers kept), so reads stop paying for the accumulated batches.
+    Returns the silver rows, which compaction leaves unchanged."""
+    lake = _lake(spark, lake_dir, "cdc")
+    full_load(spark, tables_dir, lake)
+    q = cdc.start_apply_stream(spark, _changes_source(tables_dir), f"{lake}/bronze",
+                               f"{lake}/silver", f"{lake}/_checkpoints/apply", trigger=trigger)
+    drain(q, trigger)
+    ensure_checkpoint_dir(spark)
+    compact_layer(spark, f"{lake}/bronze")
+    compact_layer(spark, f"{lake}/silver")
+    return read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS)
+
+
 def purge_delete_markers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                          horizon: int = PURGE_HORIZON) -> DataFrame:
     """Bronze after the change log keeps a delete marker per deleted id.  Rewrite bronze

@@ -25,6 +25,7 @@ JOBS = {
     "quarantine_bad_messages": change_log.quarantine_bad_messages,
     "apply_change_log": change_log.apply_change_log,
     "apply_change_stream": streams.apply_change_stream,
+    "compact_resident_layers": streams.compact_resident_layers,
     "decode_keyless_changes": change_log.decode_keyless_changes,
     "stage_changes": streams.stage_changes,
     "upsert_staged_changes": streams.upsert_staged_changes,
