@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.functions.dates import utc_date, utc_hour_start
 from strata.operators.ordering import ordered_within_key
 from strata.operators.sensors import (
-    LATE_AFTER, clean_readings, dedup_readings, in_time, parse_readings, quarantine_readings,
+    LATE_AFTER, classify_readings, clean_readings, dedup_readings, in_time, parse_readings,
+    quarantine_readings,
 )
 from strata.sources.tables import read_table, spread
 
@@ -169,3 +170,21 @@ def distinct_devices_hourly(spark: SparkSession, tables_dir: str, exact: bool =
     per_device = r.groupBy(hour, "device").agg(F.count(F.lit(1)).alias("n"))
     return per_device.groupBy("hour").agg(F.sum("n").alias("readings"),
                                           F.count(F.lit(1)).cast("double").alias("approx_devices"))
+
+
+def sensor_device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC day of arrival: messages, how many could not become readings and
+    how many readings arrived late, with their shares, to flag failing sensors.
+
+    Messages are counted once per (topic, partition, offset); messages without a device
+    cannot be attributed and are left out.
+    """
+    c = classify_readings(sensor_messages(spark, tables_dir)).filter(F.col("device").isNotNull())
+    late = F.col("reason").isNull() & (F.col("arrival") > F.col("reading_ts") + F.expr(LATE_AFTER))
+    per_day = (c.groupBy("device", utc_date(F.col("arrival")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("messages"),
+                    F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+                    F.count_if(late).alias("late")))
+    return per_day.select("device", "day", "messages", "quarantined", "late",
+                          (F.col("quarantined") / F.col("messages")).alias("quarantined_share"),
+                          (F.col("late") / F.col("messages")).alias("late_share"))

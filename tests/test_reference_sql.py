@@ -72,6 +72,7 @@ JOBS = {
     "sensor_minute_windows": streams.sensor_minute_windows,
     "sensor_minute_windows_batch": sensors.sensor_minute_windows_batch,
     "sensor_readings": sensors.sensor_readings,
+    "sensor_device_health": sensors.sensor_device_health,
     "sensor_sliding_hour": sensors.sensor_sliding_hour,
     "sensor_sessions": sensors.sensor_sessions,
     "sensor_outliers": sensors.sensor_outliers,
