@@ -10,5 +10,3 @@ The package is organised by role:
 * ``strata.plans``     - end-to-end batch jobs and reports, each ``(spark, tables_dir) -> DataFrame``.
 * ``strata.streaming`` - Structured Streaming jobs with checkpoints.
 """
-
-__all__ = ["schemas"]

@@ -14,8 +14,8 @@ from strata.functions import parse_lenient_date
 from strata.operators.residents import silver_columns
 from strata.operators.versions import latest_per_key, upsert_newer
 from strata.plans.change_log import PURGE_HORIZON, bronze_state, documents, messages
-from strata.plans.residents import full_load
-from strata.schemas import BRONZE_COLUMNS, SILVER_AS_OF, SILVER_COLUMNS, SNAPSHOT_SEQ
+from strata.plans.residents import full_load, silver_rows
+from strata.schemas import BRONZE_COLUMNS, SILVER_AS_OF, SILVER_COLUMNS
 from strata.session import ensure_checkpoint_dir, new_run_dir
 from strata.sources.layers import (
     compact_layer, read_layer, read_layer_versions, resolve_layer, write_layer,
@@ -168,7 +168,6 @@ def verify_silver_matches_bronze(spark: SparkSession, tables_dir: str,
     missed every change.  Issues: ``missing_in_silver``, ``extra_in_silver`` and
     ``stale_in_silver`` (a column differs; null equals null, lists compare in order).
     """
-    from strata.plans.residents import silver_rows
     bronze = bronze_state(documents(spark, tables_dir), messages(spark, tables_dir))
     expected = silver_columns(bronze.filter(F.col("transaction") != "delete").select(*BRONZE_COLUMNS), as_of)
     stored = silver_rows(spark, tables_dir, as_of)

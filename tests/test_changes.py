@@ -4,7 +4,6 @@ import json
 
 from plan_text import physical_plan
 
-from pyspark.sql import functions as F
 
 from strata.operators.changes import (
     decode_change_events, decode_keyless_changes, quarantine_change_messages,

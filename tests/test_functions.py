@@ -59,7 +59,8 @@ def test_sex_vocabularies(spark):
     assert _one(spark, vals, normalize_sex) == [
         "Male", "Male", None, None, "Other", None, None, None, None, None, None, None, None]
     # The decomposed spelling of 'nữ' (u + combining marks) is not normalised and gives null.
-    decomposed = "nữ"
+    decomposed = unicodedata.normalize("NFD", "n\u1eef")
+    assert decomposed != "n\u1eef"
     assert _one(spark, ["nam", "nữ", decomposed, "NU", "khác", "other"], normalize_sex_bilingual) == [
         "Male", "Female", None, "Female", "Other", "Other"]
 
