@@ -129,3 +129,27 @@ def test_minute_windows_without_watermark_accept_any_order(spark, tables, work_d
     got = sensor_streams.read_minute_windows(spark, out).collect()
     want = sensors.sensor_minute_windows_batch(spark, tables).collect()
     assert canon(got, digits=6) == canon(want, digits=6)
+
+
+def test_crash_between_commits_is_repaired_by_replay(spark, tables, work_dir):
+    lake, src = f"{work_dir}/lake", f"{work_dir}/topic"
+    residents.full_load(spark, tables, lake)
+    _copy_parts(spark, tables, "change_messages", src, range(5))
+    cp = f"{lake}/_cp"
+
+    def crash(batch_id):
+        if batch_id == 2:
+            raise RuntimeError("stopped between the bronze and silver commits")
+
+    q = cdc.start_apply_stream(spark, src + "/*", f"{lake}/bronze", f"{lake}/silver", cp,
+                               options=ONE_FILE_PER_BATCH, trigger=None, after_bronze=crash)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    bronze_versions = {r.version for r in read_layer_versions(spark, f"{lake}/bronze").select("version").distinct().collect()}
+    silver_versions = {r.version for r in read_layer_versions(spark, f"{lake}/silver").select("version").distinct().collect()}
+    assert 3 in bronze_versions and 3 not in silver_versions
+    q = cdc.start_apply_stream(spark, src + "/*", f"{lake}/bronze", f"{lake}/silver", cp,
+                               options=ONE_FILE_PER_BATCH, trigger=None)
+    drain(q, None)
+    got = read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS).collect()
+    assert canon(got) == canon(_expected_silver(spark, tables))
