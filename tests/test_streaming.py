@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import canon
 from strata.operators.residents import silver_columns
 from strata.plans import change_log, residents, sensors
-from strata.schemas import SILVER_COLUMNS
+from strata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from strata.sources.layers import read_layer, read_layer_versions
 from strata.streaming import cdc
 from strata.streaming import sensors as sensor_streams
@@ -153,3 +153,22 @@ def test_crash_between_commits_is_repaired_by_replay(spark, tables, work_dir):
     drain(q, None)
     got = read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS).collect()
     assert canon(got) == canon(_expected_silver(spark, tables))
+
+
+@pytest.mark.parametrize("seed", [3, 8])
+def test_batches_in_any_order_with_replays_give_the_same_layers(spark, tables, work_dir, seed):
+    import random
+    lake = f"{work_dir}/lake"
+    residents.full_load(spark, tables, lake)
+    msgs = spark.read.parquet(f"{tables}/change_messages.parquet").withColumn("_b", (F.rand(seed) * 4).cast("int"))
+    order = [0, 1, 2, 3]
+    random.Random(seed).shuffle(order)
+    order.append(order[1])  # replay one batch under its own id
+    run = cdc.apply_batch(f"{lake}/bronze", f"{lake}/silver")
+    for pos, b in enumerate(order):
+        batch_id = pos if pos < 4 else 1
+        run(msgs.filter(F.col("_b") == b).drop("_b"), batch_id)
+    bronze = read_layer(spark, f"{lake}/bronze").select(*BRONZE_COLUMNS).collect()
+    assert canon(bronze) == canon(change_log.apply_change_log(spark, tables).collect())
+    silver = read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS).collect()
+    assert canon(silver) == canon(_expected_silver(spark, tables))
