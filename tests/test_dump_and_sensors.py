@@ -129,3 +129,15 @@ def test_unwrap_table_follows_tags(spark):
     assert a.effectiveDate is None
     # SubAccount mixes BOOL and S tags, so it keeps its tag struct for a specific rule.
     assert a.SubAccount.S == "có" and b.SubAccount.BOOL is False
+
+
+def test_generic_unwrap_agrees_with_fixed_layout(spark):
+    import os
+    from compare import canon
+    from strata.plans import dump
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    generic = dump.unwrap_dump_items(spark, tables)
+    fixed = dump.flattened_items(spark, tables)
+    shared = ["userId", "FullName", "Phone", "Sex", "Birthday", "CreatedTime", "ApprovedTime",
+              "AuthyID", "Floor", "FaceIdCount", "isResident", "roomInfo", "ResidentStatus"]
+    assert canon(generic.select(*shared).collect()) == canon(fixed.select(*shared).collect())
