@@ -21,9 +21,12 @@ def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr
     for _ in range(max_rounds):
         attr_min = e.join(labels, "n").groupBy("a").agg(F.min("c").alias("c"))
         pulled = e.join(attr_min, "a").groupBy("n").agg(F.min("c").alias("c2"))
-        new = (labels.join(pulled, "n", "left")
-               .select("n", F.least("c", F.coalesce("c2", "c")).alias("c"),
-                       (F.col("c2") < F.col("c")).alias("changed"))
+        step = (labels.join(pulled, "n", "left")
+                .select("n", F.col("c").alias("old"), F.least("c", F.coalesce("c2", "c")).alias("c")))
+        parent = step.select(F.col("n").alias("p"), F.col("c").alias("pc"))
+        new = (step.join(parent, step["c"] == parent["p"], "left")
+               .select("n", F.least("c", F.coalesce("pc", "c")).alias("c"), "old")
+               .withColumn("changed", F.col("c") < F.col("old"))
                .checkpoint())
         changed = new.filter("changed").limit(1).count()
         labels = new.select("n", "c")

@@ -112,3 +112,10 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "node string, attr string")).collect()}
     assert got == _union_find(edges)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # Records n0..n119 linked pairwise in a chain; propagation alone would need ~120 rounds.
+    edges = [(f"n{i:03d}", f"a{i}") for i in range(120)] + [(f"n{i + 1:03d}", f"a{i}") for i in range(119)]
+    got = connected_components(spark.createDataFrame(edges, "node string, attr string"), max_rounds=30)
+    assert {r.component for r in got.collect()} == {"n000"}
