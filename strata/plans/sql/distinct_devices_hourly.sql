@@ -1,7 +1,7 @@
 -- In-time readings and distinct devices per UTC hour of reading time.
 WITH m AS (
     SELECT DISTINCT ON (topic, "partition", "offset") "key", "value", "partition" AS p,
-           "offset" AS o, "timestamp" AS arrival
+           "offset" AS o, timezone('UTC', "timestamp") AS arrival
     FROM sensor_messages
 ),
 j AS (
@@ -20,7 +20,7 @@ t AS (
 ),
 c AS (
     SELECT t.*,
-           CASE WHEN regexp_matches(ts_text, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+           timezone('UTC', CASE WHEN regexp_matches(ts_text, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
                      THEN try_strptime(ts_text || '+00:00', '%Y-%m-%d %H:%M:%S%z')
                 WHEN regexp_matches(ts_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$')
                      THEN try_strptime(replace(ts_text, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')
@@ -28,7 +28,7 @@ c AS (
                      THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S%z')
                 WHEN regexp_matches(ts_text, '^[0-9]+$') AND length(ts_text) <= 12
                      THEN to_timestamp(CAST(ts_text AS BIGINT))
-           END AS reading_ts
+           END) AS reading_ts
     FROM t
 ),
 classified AS (
