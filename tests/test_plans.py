@@ -68,3 +68,23 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
     assert "ResidenceRole" not in read_schema and "areaPolicy" not in read_schema
     counts = physical_plan(change_log.change_counts_per_resident(spark, tables))
     assert "timestampType" not in counts.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+
+
+TIME_JOBS = [change_log.cdc_lag_percentiles, change_log.distinct_changed_residents_daily,
+             change_log.change_volume_per_hour, medications.medication_cost_by_payer_year,
+             medications.active_medications_as_of, sensors.sensor_daily_quantiles,
+             sensors.sensor_outliers, sensors.distinct_devices_hourly, sensors.sensor_device_health,
+             sensors.sensor_clean_readings, sensors.sensor_sliding_hour,
+             residents.created_time_to_timestamp]
+
+
+@pytest.mark.parametrize("job", TIME_JOBS, ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables, job):
+    from compare import canon
+    utc = canon(job(spark, tables).collect())
+    try:
+        for tz in ("Asia/Ho_Chi_Minh", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert canon(job(spark, tables).collect()) == utc, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
