@@ -1,5 +1,8 @@
 """Date and time parsing rules for resident fields."""
 
+import functools
+import sys
+
 from pyspark.sql import Column, functions as F
 
 from strata.functions.text import trim_ws
@@ -49,21 +52,31 @@ def keep_epoch_digits(c: Column) -> Column:
 _ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z$"
 
 
+@functools.lru_cache(maxsize=1)
+def _decimal_digits() -> tuple[str, str]:
+    """Every non-ASCII Unicode decimal digit and its ASCII value, built from the Unicode
+    database so epoch text written in any script's digits can be cast."""
+    src = [chr(cp) for cp in range(128, sys.maxunicode + 1) if chr(cp).isdecimal()]
+    return "".join(src), "".join(str(int(ch)) for ch in src)
+
+
 def epoch_text_to_timestamp(c: Column, ms_min_digits: int = 13) -> Column:
     """Mixed creation-time text to a timestamp.
 
-    All-digit text is epoch time: ``ms_min_digits`` or more digits are milliseconds, fewer
-    are seconds.  ``yyyy-MM-ddTHH:mm:ss[.SSS]Z`` is that UTC instant.  Anything else, and
-    epoch values too large for a timestamp, give null.
+    Text made only of Unicode decimal digits is epoch time: ``ms_min_digits`` or more digits
+    are milliseconds, fewer are seconds.  ``yyyy-MM-ddTHH:mm:ss[.SSS]Z`` is that UTC instant.
+    Anything else (white space, signs, other zones), and epoch values too large for a
+    timestamp, give null.
     """
-    n = c.try_cast("bigint")
+    src, dst = _decimal_digits()
+    n = F.translate(c, src, dst).try_cast("bigint")
     length = F.length(c)
     from_epoch = (F.when(length >= ms_min_digits,
                          F.when(length <= 15, F.timestamp_millis(n)))
                   .otherwise(F.when(length <= 12, F.timestamp_seconds(n))))
     iso = F.try_to_timestamp(F.regexp_replace(c, "Z$", "+00:00"),
                              F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
-    return (F.when(c.rlike(r"^[0-9]+$"), from_epoch)
+    return (F.when(c.rlike(r"^\p{Nd}+$"), from_epoch)
             .when(c.rlike(_ISO_Z), iso))
 
 

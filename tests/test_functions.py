@@ -79,6 +79,9 @@ def test_epoch_and_iso_times(spark):
     want = [dt.datetime(2024, 1, 1, tzinfo=utc)] * 3 + [dt.datetime(2024, 1, 1, 0, 0, 0, 500000, tzinfo=utc)]
     assert [g.replace(tzinfo=utc) if g else None for g in got[:4]] == want
     assert got[4:] == [None] * 6
+    # Epoch seconds written in Arabic-Indic and full-width digits.
+    other_scripts = _one(spark, ["١٧٠٤٠٦٧٢٠٠", "１７０４０６７２００"], epoch_text_to_timestamp)
+    assert [g.replace(tzinfo=utc) for g in other_scripts] == [dt.datetime(2024, 1, 1, tzinfo=utc)] * 2
 
 
 def test_keep_epoch_digits(spark):
