@@ -64,3 +64,14 @@ def test_write_layer_requires_nothing_beyond_bronze_columns(spark, tables, work_
     bronze = change_log.apply_change_log(spark, tables)
     write_layer(bronze, f"{work_dir}/b")
     assert canon(read_layer(spark, f"{work_dir}/b").select(*BRONZE_COLUMNS).collect()) == canon(bronze.collect())
+
+
+def test_load_or_merge_creates_then_upserts(spark, tables, work_dir):
+    from strata.plans.streams import load_or_merge, staged_source
+    staged = change_log.decode_keyless_changes(spark, tables)
+    source = staged_source(staged)
+    first = load_or_merge(spark, source, f"{work_dir}/target").select(*BRONZE_COLUMNS).collect()
+    assert canon(first) == canon(source.collect())
+    # Upserting the same rows again changes nothing: no source row is strictly newer.
+    again = load_or_merge(spark, source, f"{work_dir}/target").select(*BRONZE_COLUMNS).collect()
+    assert canon(again) == canon(first)
