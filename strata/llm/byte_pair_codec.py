@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata.llm.arrow_text import byte_pair_words, distinct, joined_text, pieces, ragged
+from strata.llm.bound_columns import bind
 from strata.llm.digests import sha256_hex
 
 #: Documents encoded together, in bytes of text.
@@ -51,19 +52,14 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(groups)), "array<map<string,int>>")
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def encode_words(words: Column, table: Column) -> Column:
     """Ids of each word in an array of binary words, by ranked merges."""
-    return _with(table, lambda ranks: F.transform(words, lambda w: _with(F.decode(w, "ISO-8859-1"), lambda text: _encode(text, ranks))))
+    return bind(table, lambda ranks: F.transform(words, lambda w: bind(F.decode(w, "ISO-8859-1"), lambda text: _encode(text, ranks))))
 
 
 def _encode(word: Column, ranks: Column) -> Column:
     def rank(start: Column, end: Column) -> Column:
-        return _with(F.substring(word, start + 1, end - start), lambda part: F.coalesce(
+        return bind(F.substring(word, start + 1, end - start), lambda part: F.coalesce(
             F.try_element_at(F.get(ranks, F.pmod(F.hash(part), F.lit(_GROUPS))), part), F.lit(_NO_MERGE)))
 
     def joint(cuts: Column, i: Column) -> Column:
@@ -71,14 +67,14 @@ def _encode(word: Column, ranks: Column) -> Column:
         return rank(F.coalesce(F.get(cuts, i - 1).c, F.lit(0)), F.coalesce(F.get(cuts, i + 1).c, F.length(word)))
 
     def merge(cuts: Column, _step: Column) -> Column:
-        return _with(F.array_min(cuts), lambda best: F.when(
+        return bind(F.array_min(cuts), lambda best: F.when(
             F.coalesce(best.r, F.lit(_NO_MERGE)) == _NO_MERGE, cuts
-        ).otherwise(_with(F.struct(F.array_remove(cuts, best).alias("left"), F.array_position(cuts, best).cast("int").alias("at")), lambda s: F.transform(
+        ).otherwise(bind(F.struct(F.array_remove(cuts, best).alias("left"), F.array_position(cuts, best).cast("int").alias("at")), lambda s: F.transform(
             s["left"], lambda x, i: F.when((i == s["at"] - 2) | (i == s["at"] - 1), F.struct(joint(s["left"], i).alias("r"), x.c.alias("c"))).otherwise(x)))))
 
     steps = F.when(F.length(word) > 1, F.sequence(F.lit(1), F.length(word) - 1)).otherwise(F.expr("cast(array() as array<int>)"))
     first = F.transform(steps, lambda c: F.struct(rank(c - 1, c + 1).alias("r"), c.alias("c")))
-    return _with(F.aggregate(steps, first, merge), lambda cuts: F.transform(
+    return bind(F.aggregate(steps, first, merge), lambda cuts: F.transform(
         F.concat(F.transform(cuts, lambda x: x.c), F.array(F.length(word))),
         lambda end, i: rank(F.coalesce(F.get(cuts, i - 1).c, F.lit(0)), end)))
 
