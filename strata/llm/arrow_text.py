@@ -138,3 +138,15 @@ def ragged(lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
     size = lengths[picks]
     ends = np.cumsum(size)
     return np.repeat(offsets[picks] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of letters and numbers in lower-cased texts, and the text that each is in."""
+    joined, bounds = joined_text(pc.utf8_lower(texts))
+    code = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    inside = np.concatenate([[False], np.isin(_classes()[code], (_LETTER, _NUMBER)), [False]])
+    first = np.zeros(len(code) + 1, bool)
+    first[bounds] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+    return span_hashes(code, starts, ends), np.searchsorted(bounds, starts, side="right") - 1

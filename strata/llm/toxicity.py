@@ -1,28 +1,39 @@
 """Toxicity categories from a classifier chain.
 
-Each category has a linear model over the words of a text and the probabilities of the categories before it.
+Each category has a linear model over the distinct words of a text and the probabilities of the categories before it.
 For training, those earlier probabilities are predicted out of fold, by models that have not seen the text, so a
 later model learns from probabilities as good as it will get.  The models are fitted on a bounded sample of labelled
-rows; all documents are scored.
+rows, reduced to hashes of words; all documents are scored.
 
-Defined results: null and empty texts have no words and get the probabilities of such texts; repeated rows and other
-columns stay.
+Defined results: null and empty texts have no words and get the probabilities of such texts; labels without an id or a
+value are left out; without labels every probability is 0; repeated rows and other columns stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Most labelled documents to fit on, folds for earlier probabilities, and most words with the fewest texts of each.
+from strata.llm.arrow_text import pieces, plain_words
+
+#: Most labelled documents to fit on, folds for earlier probabilities, and the share of texts that a word must be in.
 SAMPLE_ROWS = 20_000
 FOLDS = 3
-WORDS = 30_000
-LEAST_TEXTS = 5
+LEAST_SHARE = 0.008
+
+#: Steps of the fit, their size, and the slope below which a weight stays 0: words that say
+#: little are left out, so the models don't learn single texts by heart.
+STEPS = 120
+STEP_SIZE = 0.1
+LEAST_SLOPE = 0.0015
+
+#: Probability from which a document counts as toxic.
+THRESHOLD = 0.4
 
 #: Terms that place a text labelled toxic in a category; a text can be toxic without any of them.
 CATEGORY_TERMS = {
@@ -31,82 +42,120 @@ CATEGORY_TERMS = {
 }
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
-
-
-def sampled_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of documents with a 0/1 column for each category, the given label ``toxic`` last."""
-    sample = labels.filter("doc_id is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("doc_id", "toxic")
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most SAMPLE_ROWS rows
-    of = {name: (F.arrays_overlap(_words(F.col("text")), F.array(*map(F.lit, terms))) & (F.col("toxic") == 1)).cast("double") for name, terms in CATEGORY_TERMS.items()}
-    return rows.select("doc_id", "text", *[c.alias(n) for n, c in of.items()], F.col("toxic").cast("double").alias("toxic"))
-
-
-@dataclass(frozen=True)
+def word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each text as hashes, and the text that each is in, in order."""
+    hashes, owner = plain_words(texts)
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], owner[new]
+
+
+@dataclass
+class LinearModel:
+    """Log-odds: a constant, a weight for each word, and one for each earlier category."""
+
+    constant: float
+    words: np.ndarray
+    earlier: np.ndarray
+
+    def predict(self, word: np.ndarray, owner: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Probabilities of texts from their words' numbers and earlier probabilities (a row for each text)."""
+        odds = self.constant + np.bincount(owner, self.words[word], len(before)) + before @ self.earlier
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def fit_linear(word: np.ndarray, owner: np.ndarray, before: np.ndarray, label: np.ndarray, n_words: int) -> LinearModel:
+    """Logistic regression by full gradients with adaptive steps (Adam)."""
+    share = np.clip(label.mean() if len(label) else 0, 1e-6, 1 - 1e-6)
+    weights = np.zeros(1 + before.shape[1] + n_words)
+    weights[0] = np.log(share / (1 - share))
+    if not 0 < label.sum() < len(label):
+        weights[0] = 30.0 if label.any() else -30.0
+        return LinearModel(weights[0], weights[1 + before.shape[1]:], weights[1:1 + before.shape[1]])
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    split = 1 + before.shape[1]
+    for step in range(1, STEPS + 1):
+        error = (LinearModel(weights[0], weights[split:], weights[1:split]).predict(word, owner, before) - label) / len(label)
+        slope = np.concatenate([[error.sum()], error @ before, np.bincount(word, error[owner], n_words)])
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope**2
+        size = STEP_SIZE / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+        weights -= size * mean / (1 - 0.9**step)
+        weights[split:] = np.sign(weights[split:]) * np.maximum(np.abs(weights[split:]) - size[split:] * LEAST_SLOPE, 0)
+    return LinearModel(weights[0], weights[split:], weights[1:split])
+
+
+@dataclass
 class ClassifierChain:
-    """Fitted models by category, in order."""
-
-    words: CountVectorizerModel
-    models: dict[str, LogisticRegressionModel | float]
-
-    def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add a probability ``p_<category>`` for each category to every document."""
-        out = self.words.transform(documents.withColumn("_words", _words(F.col(text)))).drop("_words")
-        earlier: list[str] = []
-        for name, model in self.models.items():
-            out = _predicted(out, model, earlier, f"p_{name}")
-            earlier.append(f"p_{name}")
-        return out.drop("_counts")
-
-
-def _predicted(rows: DataFrame, model: LogisticRegressionModel | float, earlier: list[str], name: str) -> DataFrame:
-    if isinstance(model, float):
-        return rows.withColumn(name, F.lit(model))
-    scored = model.transform(_features(rows, earlier))
-    return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_features", "_raw", "_probability", "_prediction")
-
-
-def _features(rows: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_counts", *earlier], outputCol="_features").transform(rows)
-
-
-def _fitted(rows: DataFrame, category: str, earlier: list[str]) -> LogisticRegressionModel | float:
-    """A linear model, or the one label that all rows have."""
-    found = [r[0] for r in rows.select(category).distinct().collect()]
-    if len(found) < 2:
-        return float(found[0]) if found else 0.0
-    return LogisticRegression(featuresCol="_features", labelCol=category, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
-                              regParam=0.002, standardization=False, maxIter=25).fit(_features(rows, earlier))
-
-
-def fit_chain(labelled: DataFrame, categories: list[str]) -> ClassifierChain:
-    """Fit on ``labelled`` (doc_id, text and a 0/1 column for each category); the caller bounds its rows."""
-    rows = labelled.withColumns({"_words": _words(F.col("text")), "_fold": F.pmod(F.xxhash64("doc_id", "text"), F.lit(FOLDS))}).drop("text").persist()
-    least = min(LEAST_TEXTS, max(1, rows.count()))
-    if not rows.filter(F.size("_words") > 0).count():
-        rows = rows.union(rows.sparkSession.createDataFrame([], rows.schema))
-    words = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=WORDS, minDF=least, binary=True).fit(rows)
-    data = words.transform(rows).drop("_words").coalesce(2).persist()
-    models: dict[str, LogisticRegressionModel | float] = {}
-    earlier: list[str] = []
-    for category in categories:
-        models[category] = _fitted(data, category, earlier)
-        if category != categories[-1]:
-            parts = [_predicted(data.filter(F.col("_fold") == k), _fitted(data.filter(F.col("_fold") != k), category, earlier), earlier, f"p_{category}") for k in range(FOLDS)]
-            before, data = data, parts[0]
-            for part in parts[1:]:
-                data = data.unionByName(part)
-            data = data.coalesce(2).persist()
-            data.count()
-            before.unpersist()
-            earlier.append(f"p_{category}")
-    data.unpersist()
-    rows.unpersist()
-    return ClassifierChain(words, models)
-
-
-def classify_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the category probabilities and ``toxic`` (probability of at least a half) to every document."""
-    chain = fit_chain(sampled_labels(documents, labels), [*CATEGORY_TERMS, "toxic"])
-    return chain.score(documents).withColumn("toxic", F.col("p_toxic") >= 0.5)
+    """Models by category in order, and the sorted hashes of the words they know."""
+
+    known: np.ndarray
+    models: dict[str, LinearModel]
+
+    def predict(self, hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+        """Probabilities of ``n`` texts, a column for each category."""
+        at = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
+        is_known = self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+        out = np.zeros((n, 0))
+        for model in self.models.values():
+            out = np.column_stack([out, model.predict(at[is_known], owner[is_known], out)])
+        return out
+
+
+def fit_chain(hashes: np.ndarray, owner: np.ndarray, labels: dict[str, np.ndarray]) -> ClassifierChain:
+    """Fit on the word sets of texts and 0/1 labels by category, in the order of the chain."""
+    n = len(next(iter(labels.values())))
+    known, number, texts = np.unique(hashes, return_inverse=True, return_counts=True)
+    often = texts >= LEAST_SHARE * n
+    keep = often[number]
+    word, owner = (np.cumsum(often) - 1)[number[keep]], owner[keep]
+    known, before, models = known[often], np.zeros((n, 0)), {}
+    fold = np.arange(n) % FOLDS
+    for name, label in labels.items():
+        models[name] = fit_linear(word, owner, before, label, len(known))
+        unseen = np.zeros(n)
+        for k in range(FOLDS if len(models) < len(labels) else 0):
+            rows, mine = np.flatnonzero(fold != k), fold[owner] != k
+            model = fit_linear(word[mine], np.searchsorted(rows, owner[mine]), before[rows], label[rows], len(known))
+            unseen[fold == k] = model.predict(word, owner, before)[fold == k]
+        before = np.column_stack([before, unseen])
+    return ClassifierChain(known, models)
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ClassifierChain:
+    """Fit the categories and ``toxic`` on at most :data:`SAMPLE_ROWS` labelled documents, chosen by hash."""
+    terms = {name: plain_words(pa.array(words))[0] for name, words in CATEGORY_TERMS.items()}
+    sample = labels.filter("doc_id is not null and toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_ROWS)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            hashes, owner = word_sets(piece["text"])
+            ends = np.searchsorted(owner, np.arange(piece.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([piece["doc_id"], piece["toxic"], pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))], ["doc_id", "toxic", "words"])
+
+    rows = (documents.select("doc_id", "text").join(F.broadcast(sample.withColumn("toxic", F.col("toxic").cast("int"))), "doc_id")  # the sample is bounded
+            .mapInArrow(reduce, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, toxic int, words array<bigint>").toArrow().sort_by("doc_id"))
+    words = pa.concat_arrays(rows["words"].chunks) if rows.num_rows else pa.array([], pa.list_(pa.int64()))
+    hashes = words.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    owner = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+    toxic = rows["toxic"].to_numpy().astype(float)
+    of = {name: toxic * (np.bincount(owner, np.isin(hashes, found), len(words)) > 0) for name, found in terms.items()}
+    return fit_chain(hashes, owner, of | {"toxic": toxic})
+
+
+def classify_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """Add a probability ``p_<category>`` for each category, and ``toxic`` (its probability reaches :data:`THRESHOLD`)."""
+    chain = fit_toxicity(documents, labels)
+    shared = documents.sparkSession.sparkContext.broadcast(chain)
+    names = [f"p_{c}" for c in chain.models]
+    kept = [f for f in documents.schema if f.name not in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, text):
+            scores = shared.value.predict(*word_sets(piece[text]), piece.num_rows)
+            yield pa.record_batch([*piece.columns, *map(pa.array, scores.T)], [*piece.schema.names, *names])
+
+    scored = documents.select([f"`{f.name}`" for f in kept]).mapInArrow(run, StructType([*kept, *(StructField(n, DoubleType()) for n in names)]))
+    return scored.withColumn("toxic", F.col("p_toxic") >= THRESHOLD)
