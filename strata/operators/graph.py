@@ -1,37 +1,38 @@
-"""Grouping records that share attribute values, transitively (connected components).
+"""Grouping records that are linked, directly or through others (connected components).
 
-Records and attribute values form a bipartite graph: record ``r`` links to value ``v`` when
-it carries it.  No pair of records is ever emitted, so a value shared by a huge number of
-records costs one edge per record, not a quadratic number of pairs.  Labels (the smallest
-record id of a component) are propagated record -> value -> record with grouped minimums
-until nothing changes; each round is checkpointed to cut the lineage.
+Every round replaces links by links to smaller records: first each record hands its smallest neighbour to its
+larger ones, then to its smaller ones.  Links turn into stars around the smallest record of each group within a few
+rounds, also for long chains.  No round makes more links than there were, and each is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from strata.session import ensure_checkpoint_dir
 
-def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr",
-                         max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr") -> DataFrame:
     """``edges(node, attr)`` -> ``(node, component)`` where ``component`` is the smallest
     ``node`` reachable through shared ``attr`` values.  Nodes without edges are absent."""
-    e = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("c", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        attr_min = e.join(labels, "n").groupBy("a").agg(F.min("c").alias("c"))
-        pulled = e.join(attr_min, "a").groupBy("n").agg(F.min("c").alias("c2"))
-        step = (labels.join(pulled, "n", "left")
-                .select("n", F.col("c").alias("old"), F.least("c", F.coalesce("c2", "c")).alias("c")))
-        parent = step.select(F.col("n").alias("p"), F.col("c").alias("pc"))
-        new = (step.join(parent, step["c"] == parent["p"], "left")
-               .select("n", F.least("c", F.coalesce("pc", "c")).alias("c"), "old")
-               .withColumn("changed", F.col("c") < F.col("old"))
-               .checkpoint())
-        changed = new.filter("changed").limit(1).count()
-        labels = new.select("n", "c")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select(F.col(node).alias("u"), F.col(attr).alias("a")).filter("u is not null and a is not null").distinct().checkpoint()
+    leaders = e.groupBy("a").agg(F.min("u").alias("v"))
+    stars = linked_components(e.join(leaders, "a").select("u", "v"))
+    return e.select("u").distinct().join(stars, "u", "left").select(F.col("u").alias(node), F.coalesce("component", "u").alias("component"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links(u, v)`` -> ``(u, component)`` for every record but the smallest of each group."""
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct().checkpoint()
+    state = None
+    while (now := tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())) != state:
+        state = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        links = (larger.join(smallest, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))
+                 .select("x.*").filter("u <> v").distinct().checkpoint())
+    return links.select("u", F.col("v").alias("component"))
