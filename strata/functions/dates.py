@@ -46,10 +46,13 @@ def derive_age(birthday: Column, as_of: str) -> Column:
 
 def keep_epoch_digits(c: Column) -> Column:
     """Keep text made only of decimal digits (non-empty); anything else becomes null."""
-    return F.when(c.rlike(r"^\p{Nd}+$"), c)
+    return F.when(c.rlike(r"\A\p{Nd}+\z"), c)
 
 
-_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z$"
+# The latest instant that a timestamp can hold, in microseconds.
+_MOST_MICROS = 2**63 - 1
+
+_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?Z\z"
 
 
 @functools.lru_cache(maxsize=1)
@@ -72,11 +75,11 @@ def epoch_text_to_timestamp(c: Column, ms_min_digits: int = 13) -> Column:
     n = F.translate(c, src, dst).try_cast("bigint")
     length = F.length(c)
     from_epoch = (F.when(length >= ms_min_digits,
-                         F.when(length <= 15, F.timestamp_millis(n)))
-                  .otherwise(F.when(length <= 12, F.timestamp_seconds(n))))
+                         F.when(n <= _MOST_MICROS // 1000, F.timestamp_millis(n)))
+                  .otherwise(F.timestamp_seconds(n)))
     iso = F.try_to_timestamp(F.regexp_replace(c, "Z$", "+00:00"),
                              F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"))
-    return (F.when(c.rlike(r"^\p{Nd}+$"), from_epoch)
+    return (F.when(c.rlike(r"\A\p{Nd}+\z"), from_epoch)
             .when(c.rlike(_ISO_Z), iso))
 
 

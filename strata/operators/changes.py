@@ -34,7 +34,8 @@ def decode_messages(df: DataFrame) -> DataFrame:
 def extract_change_key(key: Column) -> Column:
     """The ObjectId text held in ``payload.id`` of a message key; null when absent or bare."""
     k = F.from_json(key.cast("string"), _KEY)
-    return F.from_json(k["payload"]["id"], _OID)["$oid"]
+    id_text = k["payload"]["id"]
+    return F.when(id_text.rlike(r'"\$oid"\s*:\s*"'), F.from_json(id_text, _OID)["$oid"])
 
 
 def extract_envelope(value: Column) -> Column:
@@ -102,7 +103,8 @@ def decode_keyless_changes(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(messages.filter(F.col("value").isNotNull()),
                            extract_envelope(F.col("value")).alias("p"), "partition", "offset")
     base = evaluate_once(
-        parsed.filter(F.col("p.ts_ms").isNotNull() & F.col("p.after").isNotNull()),
+        parsed.filter(F.col("p.ts_ms").isNotNull()
+                      & F.col("p.after").rlike(r'"_id"\s*:\s*\{\s*"\$oid"\s*:\s*"')),
         F.from_json(F.col("p.after"), _AFTER_WITH_ID).alias("doc"),
         F.col("p.ts_ms").alias("timestamp"),
         F.when(F.col("p.updateDescription").isNotNull(), F.lit("update"))

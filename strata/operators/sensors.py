@@ -12,6 +12,8 @@ from strata.operators.columns import evaluate_once
 _READING = T.StructType([T.StructField("temp", T.DoubleType()),
                          T.StructField("humd", T.DoubleType()),
                          T.StructField("time_stamp", T.StringType())])
+# The latest instant that a timestamp can hold, in seconds.
+_MOST_SECONDS = (2**63 - 1) // 1_000_000
 # Plausible ranges, bounds included.
 TEMP_RANGE = (-40.0, 85.0)
 HUMD_RANGE = (0.0, 100.0)
@@ -19,11 +21,20 @@ HUMD_RANGE = (0.0, 100.0)
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
 
+def _reading(text: Column) -> Column:
+    """The JSON object of a message value.  Numbers in quotes and times without them are null."""
+    r = F.from_json(text, _READING)
+    quoted = lambda name: text.rlike(rf'"{name}"\s*:\s*"')
+    return F.when(r.isNotNull(), F.struct(
+        F.when(~quoted("temp"), r["temp"]).alias("temp"), F.when(~quoted("humd"), r["humd"]).alias("humd"),
+        F.when(quoted("time_stamp"), r["time_stamp"]).alias("time_stamp")))
+
+
 def parse_readings(messages: DataFrame) -> DataFrame:
     """``temp, humd`` (JSON numbers as double, else null) and ``time_stamp`` (JSON text) of
     every message, with its partition and offset.  Values that are not JSON objects give
     nulls; every message gives a row."""
-    r = F.from_json(F.col("value").cast("string"), _READING)
+    r = _reading(F.col("value").cast("string"))
     return messages.select(r["temp"].alias("temp"), r["humd"].alias("humd"),
                            r["time_stamp"].alias("time_stamp"), "partition", "offset")
 
@@ -39,11 +50,12 @@ def parse_reading_time(t: Column) -> Column:
     space_utc = F.try_to_timestamp(F.concat(F.regexp_replace(t, " ", "T"), F.lit("+00:00")), F.lit(pat))
     zulu = F.try_to_timestamp(F.regexp_replace(t, "Z$", "+00:00"), F.lit(pat))
     offset = F.try_to_timestamp(t, F.lit(pat))
-    epoch = F.when(F.length(t) <= 12, F.timestamp_seconds(t.try_cast("bigint")))
-    return (F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), space_utc)
-            .when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"), zulu)
-            .when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"), offset)
-            .when(t.rlike(r"^[0-9]+$"), epoch))
+    seconds = t.try_cast("bigint")
+    epoch = F.when(seconds <= _MOST_SECONDS, F.timestamp_seconds(seconds))
+    return (F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), space_utc)
+            .when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"), zulu)
+            .when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"), offset)
+            .when(t.rlike(r"\A[0-9]+\z"), epoch))
 
 
 def _in_range(c: Column, bounds) -> Column:
@@ -62,7 +74,7 @@ def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     # it runs as a hash aggregate, partially before the shuffle.
     m = messages.distinct() if dedupe else messages
     text = F.col("value").cast("string")
-    r = F.from_json(text, _READING)
+    r = _reading(text)
     is_object = F.json_object_keys(text).isNotNull()
     ts = parse_reading_time(r["time_stamp"])
     reason = (F.when(F.col("key").isNull(), F.lit("no_device"))

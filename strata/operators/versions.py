@@ -36,25 +36,13 @@ def apply_changes(target_versions: DataFrame, changes: DataFrame, key: str,
     return winners.filter(F.col(op_col).isNull() | (F.col(op_col) != "delete"))
 
 
-def upsert_newer(target: DataFrame, source: DataFrame, key: str, seq: str,
-                 broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def upsert_newer(target: DataFrame, source: DataFrame, key: str, seq: str) -> DataFrame:
     """Insert source rows whose key is absent; replace target rows whose ``seq`` is strictly
     older than the source's; keep every other target row.  Nothing is deleted.
 
-    ``source`` must hold one row per key.  When it holds at most ``broadcast_max_rows`` rows
-    (counted, so the bound is proven) it is broadcast and the target is streamed through
-    without a shuffle; otherwise both sides are shuffled on the key.
+    Both sides must hold one row per key.  They are merged by one grouped maximum, in which
+    the target wins a tie.
     """
-    cols = target.columns
-    src = source.select(*cols)
-    small = src.count() <= broadcast_max_rows
-    s = src.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    s_side = F.broadcast(s) if small else s
-    joined = target.join(s_side, F.col(key) == F.col(f"_s_{key}"), "left")
-    take_src = F.col(f"_s_{key}").isNotNull() & (F.col(f"_s_{seq}") > F.col(seq))
-    kept = joined.select(*[F.when(take_src, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-                           for c in cols])
-    matched = target.select(key).join(s_side.select(F.col(f"_s_{key}").alias(key)), key, "left_semi")
-    m_side = F.broadcast(matched) if small else matched
-    inserts = src.join(m_side, key, "left_anti")
-    return kept.unionByName(inserts)
+    sides = target.withColumn("_stored", F.lit(True)).unionByName(
+        source.select(*target.columns).withColumn("_stored", F.lit(False)))
+    return latest_per_key(sides, [key], [seq, "_stored"]).select(*target.columns)

@@ -44,6 +44,29 @@ def rewrite_layer(spark: SparkSession, df: DataFrame, path: str) -> None:
     write_layer(df.checkpoint(eager=True), path)
 
 
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    """Whether there is something to read at ``path``."""
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return False
+        raise
+
+
+def _load_before_stream(spark: SparkSession, tables_dir: str, lake: str) -> str:
+    """Load the layers in full unless the change application has already started on them.
+
+    Its checkpoint skips the changes it has read, so loading the snapshot again would lose
+    them.  Returns the checkpoint's path.
+    """
+    checkpoint = f"{lake}/_checkpoints/apply"
+    if not _exists(spark, f"{checkpoint}/metadata", "text"):
+        full_load(spark, tables_dir, lake)
+    return checkpoint
+
+
 # --- change application -------------------------------------------------------------------
 
 def apply_change_stream(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
@@ -55,9 +78,9 @@ def apply_change_stream(spark: SparkSession, tables_dir: str, lake_dir: str | No
     committed batch.
     """
     lake = _lake(spark, lake_dir, "cdc")
-    full_load(spark, tables_dir, lake)
+    checkpoint = _load_before_stream(spark, tables_dir, lake)
     q = cdc.start_apply_stream(spark, _changes_source(tables_dir), f"{lake}/bronze",
-                               f"{lake}/silver", f"{lake}/_checkpoints/apply", trigger=trigger)
+                               f"{lake}/silver", checkpoint, trigger=trigger)
     drain(q, trigger)
     return read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS)
 
@@ -86,12 +109,12 @@ def archive_and_apply(spark: SparkSession, tables_dir: str, lake_dir: str | None
     """Run the JSON archive and the change application as two consumers of one stream,
     each with its own checkpoint; if either fails the other is stopped.  The archive rows."""
     lake = _lake(spark, lake_dir, "cdc")
-    full_load(spark, tables_dir, lake)
+    checkpoint = _load_before_stream(spark, tables_dir, lake)
     src = _changes_source(tables_dir)
     archive = cdc.start_archive_stream(spark, src, f"{lake}/archive_json",
                                        f"{lake}/_checkpoints/archive_json", "json", trigger=None)
     apply = cdc.start_apply_stream(spark, src, f"{lake}/bronze", f"{lake}/silver",
-                                   f"{lake}/_checkpoints/apply", trigger=None)
+                                   checkpoint, trigger=None)
     await_all(spark, [archive, apply])
     return cdc.read_archive(spark, f"{lake}/archive_json", "json")
 
@@ -107,8 +130,8 @@ def recover_after_crash(spark: SparkSession, tables_dir: str, lake_dir: str | No
     batch, which rewrites the same bronze partition and then commits silver.  Returns the
     repaired silver rows, which equal an uninterrupted run's."""
     lake = _lake(spark, lake_dir, "cdc")
-    full_load(spark, tables_dir, lake)
-    src, cp = _changes_source(tables_dir), f"{lake}/_checkpoints/apply"
+    cp = _load_before_stream(spark, tables_dir, lake)
+    src = _changes_source(tables_dir)
 
     def crash(batch_id: int) -> None:
         if batch_id == crash_batch:
@@ -134,9 +157,9 @@ def compact_resident_layers(spark: SparkSession, tables_dir: str, lake_dir: str
     into one (delete markers kept), so reads stop paying for the accumulated batches.
     Returns the silver rows, which compaction leaves unchanged."""
     lake = _lake(spark, lake_dir, "cdc")
-    full_load(spark, tables_dir, lake)
+    checkpoint = _load_before_stream(spark, tables_dir, lake)
     q = cdc.start_apply_stream(spark, _changes_source(tables_dir), f"{lake}/bronze",
-                               f"{lake}/silver", f"{lake}/_checkpoints/apply", trigger=trigger)
+                               f"{lake}/silver", checkpoint, trigger=trigger)
     drain(q, trigger)
     ensure_checkpoint_dir(spark)
     compact_layer(spark, f"{lake}/bronze")
@@ -193,16 +216,6 @@ def stage_changes(spark: SparkSession, tables_dir: str, lake_dir: str | None = N
     return cdc.read_staged_changes(spark, f"{lake}/staged")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
-
-
 def staged_source(staged: DataFrame) -> DataFrame:
     """Staged rows as bronze rows, reduced per id to the greatest (timestamp, offset)."""
     rows = staged.withColumn("Birthday", parse_lenient_date(F.col("Birthday")))
@@ -212,11 +225,14 @@ def staged_source(staged: DataFrame) -> DataFrame:
 
 def load_or_merge(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
     """Write ``source`` as the target when none exists; otherwise upsert it, replacing only
-    rows it is strictly newer than and never deleting.  Returns the target afterwards."""
-    if not _table_exists(spark, target_path):
+    rows it is strictly newer than and never deleting.  Delete markers and offsets stay, so
+    changes older than a deletion are still recognised.  Returns the target afterwards."""
+    if not _exists(spark, target_path, "parquet"):
         write_layer(source, target_path)
     else:
-        target = read_layer(spark, target_path).select(*source.columns)
+        target = latest_per_key(read_layer_versions(spark, target_path), ["id"],
+                                ["timestamp", "seq_offset", "version"]).drop("version")
+        source = source.withColumn("seq_offset", F.lit(-1).cast("bigint"))
         rewrite_layer(spark, upsert_newer(target, source, "id", "timestamp"), target_path)
     return read_layer(spark, target_path)
 
@@ -224,7 +240,8 @@ def load_or_merge(spark: SparkSession, source: DataFrame, target_path: str) -> D
 def upsert_staged_changes(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Bronze from a full load, then the staged changes upserted into it (newer only)."""
     lake = _lake(spark, lake_dir, "staging")
-    full_load(spark, tables_dir, lake)
+    if not _exists(spark, f"{lake}/bronze", "parquet"):
+        full_load(spark, tables_dir, lake)
     staged = stage_changes(spark, tables_dir, lake)
     return load_or_merge(spark, staged_source(staged), f"{lake}/bronze").select(*BRONZE_COLUMNS)
 

@@ -9,10 +9,6 @@ from strata.operators.versions import latest_per_key
 from strata.sources.messages import read_topic_stream
 from strata.streaming.runner import with_trigger
 
-# How far behind the newest reading time a one-minute window stays open.  It bounds the
-# window state; readings arriving more than ten minutes late are excluded anyway.
-WINDOW_WATERMARK = "15 minutes"
-
 
 def append_stream(rows: DataFrame, out_path: str, checkpoint: str, out_format: str = "parquet",
                   trigger: str | None = None):
@@ -64,18 +60,17 @@ def minute_window_batch(out_path: str):
 def start_minute_window_stream(spark: SparkSession, source: str, out_path: str,
                                checkpoint: str, fmt: str = "parquet",
                                options: dict | None = None, trigger: str | None = None,
-                               watermark: str | None = WINDOW_WATERMARK):
+                               watermark: str | None = None):
     """One-minute tumbling windows per device over in-time readings, kept current.
 
     Each window holds the set of its distinct readings (by value bytes), so a reading
     delivered twice, in one batch or in two, counts once, and there is only one stateful
     operator, which lets the query emit updated windows every batch.
 
-    The watermark (newest reading time seen minus ``watermark``) bounds the state to open
-    windows.  Messages arrive in offset order per partition; as long as no partition lags the
-    others by more than the watermark, every in-time reading reaches its window before the
-    window closes.  ``watermark=None`` keeps every window open, which is exact for any
-    arrival order at the price of state that grows with the number of windows.
+    By default every window stays open, which is exact for any arrival order; the state grows
+    with the number of windows.  A ``watermark`` (as "15 minutes") closes windows that far behind
+    the newest reading time; use it only where no device's clock runs ahead and no partition
+    lags, since both would drop valid readings.
     """
     stream = read_topic_stream(spark, source, fmt, options)
     good = in_time(classify_readings(stream, dedupe=False).filter(F.col("reason").isNull()))

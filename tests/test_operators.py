@@ -72,9 +72,8 @@ def test_upsert_newer_replaces_only_strictly_newer(spark):
     target = spark.createDataFrame([("a", 10, "t-a"), ("b", 10, "t-b"), ("c", 10, "t-c")], schema)
     source = spark.createDataFrame([("a", 11, "s-a"), ("b", 10, "s-b-tie"), ("c", 9, "s-c-old"),
                                     ("d", 1, "s-d")], schema)
-    for limit in (10, 0):  # broadcast path and shuffled path
-        got = {(r.id, r.doc) for r in upsert_newer(target, source, "id", "ts", limit).collect()}
-        assert got == {("a", "s-a"), ("b", "t-b"), ("c", "t-c"), ("d", "s-d")}
+    got = {(r.id, r.doc) for r in upsert_newer(target, source, "id", "ts").collect()}
+    assert got == {("a", "s-a"), ("b", "t-b"), ("c", "t-c"), ("d", "s-d")}
 
 
 def _union_find(edges):
@@ -114,8 +113,27 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
-def test_long_chain_settles_in_few_rounds(spark):
-    # Records n0..n119 linked pairwise in a chain; propagation alone would need ~120 rounds.
-    edges = [(f"n{i:03d}", f"a{i}") for i in range(120)] + [(f"n{i + 1:03d}", f"a{i}") for i in range(119)]
-    got = connected_components(spark.createDataFrame(edges, "node string, attr string"), max_rounds=30)
-    assert {r.component for r in got.collect()} == {"n000"}
+def test_long_chains_settle_in_any_order(spark):
+    names = [f"n{i:04d}" for i in range(600)]
+    random.Random(3).shuffle(names)
+    ends_first = ["n0000", *[f"n{i:04d}" for i in range(2, 300)], "n0001"]
+    for chain in (names, ends_first):
+        edges = [(n, f"a{i}") for i, n in enumerate(chain)] + [(n, f"a{i}") for i, n in enumerate(chain[1:])]
+        got = connected_components(spark.createDataFrame(edges, "node string, attr string")).collect()
+        assert {r.node: r.component for r in got} == dict.fromkeys(chain, "n0000")
+
+
+def test_epoch_text_and_json_types(spark):
+    from strata.functions.dates import epoch_text_to_timestamp, keep_epoch_digits
+    from strata.operators.changes import extract_change_key
+    from strata.operators.sensors import parse_reading_time, parse_readings
+
+    texts = ["0001717200000", "1717200000", "1717200000\n", "0000001717200000"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        F.unix_seconds(parse_reading_time(F.col("t"))), F.unix_seconds(epoch_text_to_timestamp(F.col("t"))), keep_epoch_digits(F.col("t")).isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(1717200000, 1717200, True), (1717200000, 1717200000, True), (None, None, False), (1717200000, 1717200, True)]
+    values = ['{"temp": "NaN", "humd": 1.5, "time_stamp": 1717200000}', '{"temp": 2.5, "humd": "1", "time_stamp": "1717200000"}']
+    messages = spark.createDataFrame([(v, 0, i) for i, v in enumerate(values)], "value string, partition int, offset long")
+    assert [tuple(r)[:3] for r in parse_readings(messages).collect()] == [(None, 1.5, None), (2.5, None, "1717200000")]
+    keys = ['{"payload": {"id": "{\\"$oid\\": 12}"}}', '{"payload": {"id": "{\\"$oid\\": \\"12\\"}"}}']
+    assert [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(extract_change_key(F.col("k"))).collect()] == [None, "12"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from compare import canon
 from strata.operators.residents import silver_columns
-from strata.plans import change_log, residents, sensors
+from strata.operators.versions import latest_per_key
+from strata.plans import change_log, residents, sensors, streams
 from strata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from strata.sources.layers import read_layer, read_layer_versions
 from strata.streaming import cdc
@@ -44,6 +45,25 @@ def _expected_silver(spark, tables):
     return silver_columns(change_log.apply_change_log(spark, tables)).collect()
 
 
+def test_jobs_resume_on_their_own_folder(spark, tables, work_dir):
+    inputs, lake = f"{work_dir}/inputs", f"{work_dir}/lake"
+    spark.read.parquet(f"{tables}/resident_docs.parquet").write.parquet(f"{inputs}/resident_docs.parquet")
+    changes = spark.read.parquet(f"{tables}/change_messages.parquet")
+    changes.filter("offset % 2 = 0").write.mode("append").parquet(f"{inputs}/change_messages.parquet")
+    streams.apply_change_stream(spark, inputs, lake, trigger=None)
+    changes.filter("offset % 2 = 1").write.mode("append").parquet(f"{inputs}/change_messages.parquet")
+    got = streams.apply_change_stream(spark, inputs, lake, trigger=None)
+    expected = canon(_expected_silver(spark, tables))
+    assert canon(got.collect()) == expected
+    streams.archive_and_apply(spark, inputs, lake)
+    assert canon(read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS).collect()) == expected
+    # Upserting stored rows changes nothing: delete markers and offsets stay.
+    deleted = latest_per_key(read_layer_versions(spark, f"{lake}/bronze"), ["id"], ["timestamp", "seq_offset", "version"]).filter("transaction = 'delete'").count()
+    streams.load_or_merge(spark, read_layer(spark, f"{lake}/bronze").limit(1).select(*BRONZE_COLUMNS), f"{lake}/bronze")
+    assert deleted > 0
+    assert read_layer_versions(spark, f"{lake}/bronze").filter("transaction = 'delete'").count() == deleted
+
+
 def test_apply_stream_with_restart_equals_batch(spark, tables, work_dir):
     lake, src = f"{work_dir}/lake", f"{work_dir}/topic"
     residents.full_load(spark, tables, lake)
