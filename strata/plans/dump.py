@@ -10,13 +10,18 @@ from strata.operators.tagged import (
 )
 from strata.schemas import SILVER_AS_OF
 from strata.session import new_run_dir
-from strata.sources.item_dump import read_item_dump, read_item_pages, read_item_tags
+from strata.sources.item_dump import read_item_dump, read_item_pages, read_item_tags, unreadable_pages
 from strata.sources.layers import write_table
-from strata.sources.tables import read_table, spread
+from strata.sources.tables import read_table
 
 
 def dump_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_item_dump(spread(read_item_pages(spark, tables_dir)))
+    return read_item_dump(read_item_pages(spark, tables_dir))
+
+
+def unreadable_dump_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump pages that give no items because their body cannot be read, with the reason."""
+    return unreadable_pages(read_item_pages(spark, tables_dir))
 
 
 def flattened_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def translate_resident_status(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dump_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which type tags each top-level attribute carries, and in how many items."""
-    items = read_item_tags(spread(read_item_pages(spark, tables_dir)))
+    items = read_item_tags(read_item_pages(spark, tables_dir))
     pairs = items.select(F.explode("item").alias("attribute", "tags"))
     return (pairs.select("attribute", F.explode(F.map_keys("tags")).alias("tag"))
             .groupBy("attribute", "tag").agg(F.count(F.lit(1)).alias("items")))

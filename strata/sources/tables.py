@@ -20,15 +20,3 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     or a folder of them.
     """
     return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs come in many files and are returned unchanged; a small extract stored as
-    one file would otherwise run its CPU-heavy decoding in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

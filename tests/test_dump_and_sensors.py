@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.operators.sensors import classify_readings, dedup_readings, parse_reading_time
 from strata.operators.tagged import flatten_pending_resident_items, flatten_resident_items
 from strata.schemas import MESSAGE
-from strata.sources.item_dump import read_item_dump, read_item_tags
+from strata.sources.item_dump import read_item_dump, read_item_tags, unreadable_pages
 
 # Made-up resident items for the test.
 ITEM_A = {
@@ -141,3 +141,13 @@ def test_generic_unwrap_agrees_with_fixed_layout(spark):
     shared = ["userId", "FullName", "Phone", "Sex", "Birthday", "CreatedTime", "ApprovedTime",
               "AuthyID", "Floor", "FaceIdCount", "isResident", "roomInfo", "ResidentStatus"]
     assert canon(generic.select(*shared).collect()) == canon(fixed.select(*shared).collect())
+
+
+def test_nothing_of_the_dump_is_lost_silently(spark):
+    deep = {"a": {"M": {"b": {"L": [{"M": {"c": {"M": {"d": {"S": "deep"}}}}}]}}}}
+    bodies = [json.dumps({"Items": [deep]}), '{"Items": [{"userId": {"S": "cut', "{}", " ", None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
+    assert [(r.page_id, r.reason) for r in unreadable_pages(pages).orderBy("page_id").collect()] == [
+        (1, "invalid json"), (2, "no items"), (3, "empty"), (4, "empty")]
+    item = read_item_dump(pages.filter("page_id = 0")).first()["item"]
+    assert json.loads(item["a"]["M"]["b"]["L"][0]["M"]["c"]["M"]) == {"d": {"S": "deep"}}
