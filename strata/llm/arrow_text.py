@@ -72,7 +72,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """A 64-bit hash of ``values[start:end]`` for each span, from one running sum over all values."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(16, int(len(values)).bit_length()))
+    up, down = _powers(1 << max(PIECE_BYTES.bit_length(), len(values).bit_length()))  # one size for all but very long texts
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -144,7 +144,8 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of letters and numbers in lower-cased texts, and the text that each is in."""
     joined, bounds = joined_text(pc.utf8_lower(texts))
     code = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    inside = np.concatenate([[False], np.isin(_classes()[code], (_LETTER, _NUMBER)), [False]])
+    kind = _classes()[code]
+    inside = np.concatenate([[False], (kind == _LETTER) | (kind == _NUMBER), [False]])
     first = np.zeros(len(code) + 1, bool)
     first[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from strata.llm.arrow_text import mixed, pieces, plain_words, span_hashes
+from strata.llm.arrow_text import mixed, pieces, plain_words, ragged, span_hashes
 from strata.llm.edit_distance import edit_distance
 from strata.llm.linking import sorted_groups, spanning_links, tiled
 from strata.operators.graph import linked_components
@@ -47,6 +47,15 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text, place, span_hashes(words, edges[:-1], edges[1:]).view(np.int64), words, edges
 
 
+def _bit_counts(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many hashes of each group have each bit, with several counters added at once in a 64-bit number."""
+    width = next(w for w in (8, 16, 32) if np.diff(edges).max() < 1 << w)  # bits of a counter
+    lanes = 64 // width
+    spread = np.array([sum((v >> k & 1) << k * width for k in range(lanes)) for v in range(1 << lanes)], np.uint64)
+    parts = [np.add.reduceat(spread[(hashes >> np.uint64(bit) & np.uint64((1 << lanes) - 1)).astype(np.intp)], edges[:-1]) for bit in range(0, 64, lanes)]
+    return np.concatenate([p.view(f"u{width // 8}").reshape(-1, lanes) for p in parts], axis=1).astype(np.int64)
+
+
 def fingerprints(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """SimHash of each line as two 64-bit numbers: every distinct word votes on every bit."""
     owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
@@ -56,8 +65,7 @@ def fingerprints(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
     words, edges = words[new], np.searchsorted(owner[new], np.arange(len(edges)))
     out = []
     for salt in (1, 2):
-        hashes = mixed(words * np.uint64(2) + np.uint64(salt))
-        votes = np.add.reduceat(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), edges[:-1], axis=0, dtype=np.int32)
+        votes = _bit_counts(mixed(words * np.uint64(2) + np.uint64(salt)), edges)
         out.append(np.packbits(2 * votes > np.diff(edges)[:, None], axis=1).view(np.uint64).ravel())
     return np.stack(out, axis=1)
 
@@ -127,10 +135,11 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
         seen: set[int] = set()  # a task sends equal lines once
         for piece in pieces(batches):
             _, _, line, words, edges = line_words(piece["text"])
-            if not len(line):
+            new = np.flatnonzero([n not in seen and not seen.add(n) for n in line.tolist()])
+            if not len(new):
                 continue
-            new = np.array([n not in seen and not seen.add(n) for n in line.tolist()])
-            prints, line = fingerprints(words, edges)[new], line[new]
+            sizes, line = np.diff(edges), line[new]
+            prints = fingerprints(words[ragged(sizes, new)], np.concatenate([[0], np.cumsum(sizes[new])]))
             yield pa.record_batch([pa.array(_blocks(prints).ravel()), pa.array(np.repeat(line, BLOCKS)), *(pa.array(np.repeat(p, BLOCKS).view(np.int64)) for p in prints.T)], ["key", "line", "a", "b"])
 
     at = new_run_dir(spark, "line-dedup")
