@@ -36,13 +36,14 @@ def crc32c(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     starts = first[1:] * _BLOCK - lengths  # zeros before a string leave its checksum as it is
     padded = np.zeros(first[-1] * _BLOCK, np.uint8)
     ends = np.cumsum(lengths)
-    padded[np.repeat(starts - (ends - lengths), lengths) + np.arange(len(data))] = data
+    unit = 1 if (lengths % 4).any() else 4  # bytes moved at once
+    padded.view(f"u{unit}")[np.repeat((starts - (ends - lengths)) // unit, lengths // unit) + np.arange(len(data) // unit)] = data.view(f"u{unit}")
     for i in range(4):
         padded[starts + i] ^= 0xFF
-    rows = padded.reshape(-1, _BLOCK)
-    sums = np.zeros(len(rows), np.uint32)
-    for i in range(_BLOCK):
-        sums ^= place[i][rows[:, i]]
+    columns = np.ascontiguousarray(padded.reshape(-1, _BLOCK).T)
+    sums = np.zeros(first[-1], np.uint32)
+    for values, column in zip(place, columns, strict=True):
+        sums ^= values[column]
     out = np.zeros(len(lengths), np.uint32)
     order = np.argsort(-blocks, kind="stable")
     active = np.searchsorted(-blocks[order], -np.arange(blocks.max(initial=0)), side="left")

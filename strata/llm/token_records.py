@@ -15,9 +15,11 @@ equal ids are ordered by text; other columns are left out.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from strata.llm.vocabulary import NOTHING, Vocabulary, special_hash, vocabulary_
 REMEMBERED_WORDS = 600_000
 READ_BYTES = 8_000_000
 
-_HEAD, _FOOT = 12, 4
+_HEAD, _FOOT = 3, 1  # in units of 32 bits
 
 
 class WordEncoder:
@@ -46,7 +48,9 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots = {int(NOTHING): 0} | {int(special_hash(i)): k for k, i in enumerate(self.specials.values(), 1)}
+        hashes = np.array([NOTHING, *map(special_hash, self.specials.values())], np.uint64)
+        self.slots = np.argsort(hashes)  # the place of each known word in ``lengths``
+        self.known = hashes[self.slots]
         self.lengths = np.array([0] + [1] * len(self.specials), np.int64)
         self.ids = np.array(list(self.specials.values()), np.uint32)
 
@@ -56,13 +60,19 @@ class WordEncoder:
         codes, unique, where = distinct(hashes)
         if len(self.slots) > REMEMBERED_WORDS:
             self.forget()
-        slots = np.array([self.slots.get(h, -1) for h in unique.tolist()], np.int64)
-        new = np.flatnonzero(slots < 0)
-        found = [e.ids for e in self.tokenizer.encode_batch([joined[edges[i]:edges[i + 1]] for i in where[new]], add_special_tokens=False)]
+        order = np.argsort(unique)
+        at = np.searchsorted(self.known, unique[order])
+        is_new = self.known[np.minimum(at, len(self.known) - 1)] != unique[order]
+        new = order[is_new]
+        texts = [joined[a:b] for a, b in zip(edges[where[new]].tolist(), edges[where[new] + 1].tolist(), strict=True)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        slots = np.empty(len(unique), np.int64)
+        slots[order[~is_new]] = self.slots[at[~is_new]]
         slots[new] = np.arange(len(self.lengths), len(self.lengths) + len(new))
-        self.slots.update(zip(unique[new].tolist(), slots[new].tolist(), strict=True))
-        self.lengths = np.concatenate([self.lengths, np.array(list(map(len, found)), np.int64)])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        self.known = np.insert(self.known, at[is_new], unique[new])
+        self.slots = np.insert(self.slots, at[is_new], slots[new])
+        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         words = slots[codes]
         before = np.concatenate([[0], np.cumsum(self.lengths[words])])[ends]
         return np.diff(before) + 1, np.insert(self.ids[ragged(self.lengths, words)], before[1:], np.uint32(end))
@@ -70,40 +80,36 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary_json: str) -> WordEncoder:
-    """This worker's WordEncoder."""
+    """This worker's WordEncoder; Spark runs a task on each core, so the tokenizer starts no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(vocabulary_json)
 
 
 def framed(lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the records of consecutive id lists, and the size of each record."""
-    size = lengths * 4
-    heads = size.astype("<u8")
-    ends = np.cumsum(size + _HEAD + _FOOT)
-    starts = ends - (size + _HEAD + _FOOT)
-    out = np.empty(ends[-1] if len(ends) else 0, np.uint8)
-    data = ids.astype("<u4", copy=False).view(np.uint8)
-    head_sums = masked(crc32c(heads.view(np.uint8), np.full(len(size), 8))).astype("<u4")
-    data_sums = masked(crc32c(data, size)).astype("<u4")
-    out[starts[:, None] + np.arange(8)] = heads.view(np.uint8).reshape(-1, 8)
-    out[starts[:, None] + np.arange(8, _HEAD)] = head_sums.view(np.uint8).reshape(-1, 4)
-    out[np.repeat(starts + _HEAD - (np.cumsum(size) - size), size) + np.arange(len(data))] = data
-    out[(ends - _FOOT)[:, None] + np.arange(4)] = data_sums.view(np.uint8).reshape(-1, 4)
-    return out, size + _HEAD + _FOOT
+    ends = np.cumsum(lengths + _HEAD + _FOOT)
+    starts = ends - (lengths + _HEAD + _FOOT)
+    heads, data = (lengths * 4).astype("<u8"), ids.astype("<u4", copy=False)
+    out = np.empty(ends[-1] if len(ends) else 0, "<u4")
+    out[starts[:, None] + np.arange(2)] = heads.view("<u4").reshape(-1, 2)
+    out[starts + 2] = masked(crc32c(heads.view(np.uint8), np.full(len(heads), 8)))
+    out[np.repeat(starts + _HEAD - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(data))] = data
+    out[ends - 1] = masked(crc32c(data.view(np.uint8), lengths * 4))
+    return out.view(np.uint8), (ends - starts) * 4
 
 
 def unframed(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of ids in each of consecutive records, and all ids; a damaged record is an error."""
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    heads = np.ascontiguousarray(data[starts[:, None] + np.arange(8)])
-    size = heads.view("<u8").ravel().astype(np.int64)
-    sums = lambda at: np.ascontiguousarray(data[at[:, None] + np.arange(4)]).view("<u4").ravel()
-    if (size + _HEAD + _FOOT != sizes).any() or (masked(crc32c(heads.ravel(), np.full(len(size), 8))) != sums(starts + 8)).any():
+    values, ends = data.view("<u4"), np.cumsum(sizes // 4)
+    starts = ends - sizes // 4
+    heads = values[starts[:, None] + np.arange(2)].view("<u8").ravel()
+    if (heads != sizes - 4 * (_HEAD + _FOOT)).any() or (masked(crc32c(heads.view(np.uint8), np.full(len(heads), 8))) != values[starts + 2]).any():
         raise ValueError("a record's length is damaged")
-    body = data[np.repeat(starts + _HEAD - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-    if (masked(crc32c(body, size)) != sums(ends - _FOOT)).any():
+    lengths = heads.astype(np.int64) // 4
+    ids = values[np.repeat(starts + _HEAD - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())]
+    if (masked(crc32c(ids.view(np.uint8), lengths * 4)) != values[ends - 1]).any():
         raise ValueError("a record's data are damaged")
-    return size // 4, body.view("<u4")
+    return lengths, ids
 
 
 def write_records(documents: DataFrame, vocabulary_json: str, folder: str, end: int = 0, text: str = "text") -> DataFrame:
