@@ -20,8 +20,6 @@ def _tag(inner: T.DataType | None) -> T.StructType:
     if inner is not None:
         fields += [T.StructField("L", T.ArrayType(inner)),
                    T.StructField("M", T.MapType(T.StringType(), inner))]
-    else:  # whatever lies deeper stays as JSON text
-        fields += [T.StructField("L", T.StringType()), T.StructField("M", T.StringType())]
     return T.StructType(fields)
 
 
@@ -49,17 +47,6 @@ def read_item_dump(pages: DataFrame) -> DataFrame:
     return parsed.select("page_id", F.posexplode("items").alias("item_no", "item"))
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that :func:`read_item_dump` gets no list of items from: ``page_id``, ``reason``, ``body``.
-
-    The reason is ``empty`` (no body), ``invalid json`` (for example a page cut off) or ``no items``.
-    """
-    items = F.from_json("body", _PAGE)["Items"]
-    reason = (F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty")
-              .when(F.try_parse_json("body").isNull(), "invalid json").otherwise("no items"))
-    return pages.filter(items.isNull()).select("page_id", reason.alias("reason"), "body")
-
-
 def read_item_tags(pages: DataFrame) -> DataFrame:
     """One row per item: ``item`` as ``map<attribute, map<tag, raw JSON text>>``."""
     parsed = pages.select("page_id", F.from_json("body", _PAGE_TAGS)["Items"].alias("items"))
