@@ -140,8 +140,11 @@ def ragged(lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return np.repeat(offsets[picks] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of letters and numbers in lower-cased texts, and the text that each is in."""
+def plain_words(texts: pa.Array, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of letters and numbers in lower-cased texts, and the text that each is in.
+
+    After the words come their first ``n`` characters, hashed apart from words, for each ``n`` in ``beginnings``.
+    """
     joined, bounds = joined_text(pc.utf8_lower(texts))
     code = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     kind = _classes()[code]
@@ -150,4 +153,9 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
-    return span_hashes(code, starts, ends), np.searchsorted(bounds, starts, side="right") - 1
+    hashes, owner = span_hashes(code, starts, ends), np.searchsorted(bounds, starts, side="right") - 1
+    if not beginnings:
+        return hashes, owner
+    long = [ends - starts >= n for n in beginnings]
+    parts = [mixed(span_hashes(code, starts[at], starts[at] + n) + np.uint64(n)) for n, at in zip(beginnings, long, strict=True)]
+    return np.concatenate([hashes, *parts]), np.concatenate([owner, *(owner[at] for at in long)])

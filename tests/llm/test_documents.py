@@ -116,6 +116,15 @@ def test_toxic_documents_are_told_from_clean_ones(spark):
     assert not any(r.toxic for r in classify_toxicity(documents, labels.limit(0)).collect())
 
 
+def test_toxic_words_are_known_by_their_beginnings(spark):
+    random.seed(8)
+    ending = lambda: "".join(random.choices("aeinrst", k=6))
+    texts = [" ".join([ending() for _ in range(30)] + (["zorgl" + ending()] if i % 5 == 0 else [])) for i in range(600)]  # a made-up insult
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = classify_toxicity(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), labels).filter("doc_id >= 400").collect()
+    assert sum(r.toxic == (r.doc_id % 5 == 0) for r in found) / len(found) > 0.95
+
+
 @pytest.mark.parametrize("job", [deduplicate_lines, group_similar, judge_quality])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
