@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their lower-cased words.  Equal lines count as one.  Each distinct line has a SimHash fingerprint
-over its distinct words, cut into :data:`BLOCKS` blocks: lines that differ in fewer bits than there are blocks share a block for sure, and
-lines that share a block are candidates if they differ in at most :data:`MOST_BITS` bits.  Candidates are verified by the edit
+over its distinct words, cut into :data:`BLOCKS` blocks: lines that differ in fewer bits than there are blocks share a block for sure.
+In ordinary lines one other word changes more bits, but leaves the first or the second half of the words as it is.
+Lines that share a block or a half are candidates if they differ in at most :data:`MOST_BITS` bits.  Candidates are verified by the edit
 similarity of their texts.  Of each group of linked lines only the first occurrence stays, by document id and line number.
 
 Defined results: null texts stay null; lines without letters and numbers stay; a document may be left with an empty
@@ -76,8 +77,23 @@ def _blocks(prints: np.ndarray) -> np.ndarray:
     return mixed(parts + (np.arange(BLOCKS, dtype=np.uint64) << np.uint64(BLOCK_BITS))).view(np.int64)
 
 
+def _halves(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for the first and the last half of the words of each line of four or more, and the line that each is of.
+
+    Lines with an even number of words also get the halves of a line with one word less, so that a word more or less
+    leaves a shared key too.
+    """
+    sizes = np.diff(edges)
+    every, even = np.flatnonzero(sizes >= 4), np.flatnonzero((sizes > 4) & (sizes % 2 == 0))
+    line = np.concatenate([every, even])
+    half = np.concatenate([sizes[every] // 2, sizes[even] // 2 - 1])
+    first, last = edges[:-1][line], edges[1:][line]
+    keys = [mixed(span_hashes(words, first, first + half) + np.uint64(1)), mixed(span_hashes(words, last - half, last) + np.uint64(2))]
+    return np.concatenate(keys).view(np.int64), np.tile(line, 2)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between lines that share a block, from rows in the order of the block's key."""
+    """Links between lines that share a key, from rows in the order of the key."""
     rest = np.zeros((0, 4), np.int64)
     for batch in batches:
         rows = np.concatenate([rest, np.stack([batch[c].to_numpy() for c in ("key", "line", "a", "b")], axis=1)])
@@ -131,7 +147,7 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
             rows = pa.array(owner)
             yield pa.record_batch([pa.array(line), piece["doc_id"].take(rows), piece["copy"].take(rows), pa.array(place.astype(np.int32))], ["line", "doc_id", "copy", "place"])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a task sends equal lines once
         for piece in pieces(batches):
             _, _, line, words, edges = line_words(piece["text"])
@@ -139,14 +155,17 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
             if not len(new):
                 continue
             sizes, line = np.diff(edges), line[new]
-            prints = fingerprints(words[ragged(sizes, new)], np.concatenate([[0], np.cumsum(sizes[new])]))
-            yield pa.record_batch([pa.array(_blocks(prints).ravel()), pa.array(np.repeat(line, BLOCKS)), *(pa.array(np.repeat(p, BLOCKS).view(np.int64)) for p in prints.T)], ["key", "line", "a", "b"])
+            words, edges = words[ragged(sizes, new)], np.concatenate([[0], np.cumsum(sizes[new])])
+            prints = fingerprints(words, edges)
+            halves, half_of = _halves(words, edges)
+            of = np.concatenate([np.repeat(np.arange(len(line)), BLOCKS), half_of])
+            yield pa.record_batch([pa.array(np.concatenate([_blocks(prints).ravel(), halves])), pa.array(line[of]), *(pa.array(p[of].view(np.int64)) for p in prints.T)], ["key", "line", "a", "b"])
 
     at = new_run_dir(spark, "line-dedup")
     (source.mapInArrow(occurrences, f"line bigint, doc_id {id_type}, copy bigint, place int")
      .groupBy("line").agg(F.min(F.struct("doc_id", "copy", "place")).alias("first")).write.parquet(at))
     first = spark.read.parquet(at)
-    keyed = source.select("text").mapInArrow(blocks, "key bigint, line bigint, a bigint, b bigint").repartition("key").sortWithinPartitions("key")
+    keyed = source.select("text").mapInArrow(keys, "key bigint, line bigint, a bigint, b bigint").repartition("key").sortWithinPartitions("key")
     clusters = linked_components(keyed.mapInArrow(_candidates, "u bigint, v bigint"))
     members = clusters.unionByName(clusters.select(F.col("component").alias("u"), "component").distinct()).withColumnRenamed("u", "line")
     placed = tiled(members.join(first, "line"), "component", "line").select("tile", "line", F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"), F.col("first.place").alias("place"))

@@ -103,6 +103,21 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
         3: ("", 2, 2), 1: (rows[1][1], 2, 0), None: (None, 0, 0), 5: ("", 0, 0), 6: ("", 1, 1), 7: ("new words", 2, 1)}
 
 
+@pytest.mark.parametrize("change", ["replaced", "added"])
+def test_lines_with_a_changed_word_are_found_at_any_length(spark, change):
+    random.seed(9)
+    word = lambda: "".join(random.choices("abcdefghijklmnop", k=5))
+    rows, sizes = [], (8, 9, 12, 20, 30, 50)
+    for size in sizes:
+        for _ in range(50):
+            line = [word() for _ in range(size)]
+            at = random.randrange(size)
+            rows += [(len(rows), size, " ".join(line)), (len(rows) + 1, size, " ".join([*line[:at], word(), *line[at + (change == "replaced"):]]))]
+    alike = Counter(a[1] for a, b in zip(rows[::2], rows[1::2], strict=True) if 100 * edit_distance(a[2], b[2]) <= 20 * max(len(a[2]), len(b[2])))
+    removed = Counter(r.size for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, size int, text string")).filter("n_removed = 1").collect())
+    assert all(removed[n] >= 0.95 * alike[n] > 0 for n in sizes), (removed, alike)
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark):
     random.seed(6)
     plain = [f"word{i}" for i in range(60)]
