@@ -25,7 +25,7 @@ from strata.operators.graph import linked_components
 from strata.session import new_run_dir
 
 _BITS = 2048
-#: Largest set of the smallest band, below which similar sets differ in one member at most; growth of the bands.
+#: Largest set of the smallest band, at most, and growth of the bands.
 _SMALL, _GROWTH = 12, 1.25
 _FOLDED = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if 9 <= b <= 13 else b for b in range(256))
 
@@ -53,10 +53,11 @@ def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if their similarity reaches ``percent``."""
     n, keys = len(members), []
     spread = mixed(members)
-    if n <= _SMALL:  # one member more or less: the whole set, and the set without each member
+    small = min(_SMALL, 199 // max(100 - percent, 1))  # a similar set of this size or less has no two members more
+    if n <= small:  # one member more or less: the whole set, and the set without each member
         total = spread.sum()
         keys.append(mixed(np.append(total - spread, total)))
-    top = float(_SMALL)
+    top = float(small)
     band = 0
     while top * _GROWTH < n:
         top, band = top * _GROWTH, band + 1

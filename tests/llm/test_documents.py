@@ -31,7 +31,8 @@ def test_quality_measures(spark):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize(("run", "percent"), [(4, 85), (5, 80)])
+def test_similar_documents_equal_brute_force(spark, run, percent):
     random.seed(5)
     rows: list[tuple[int | None, str | None]] = []
     for size in (1, 3, 4, 5, 8, 12, 15, 16, 20, 30, 60, 200):
@@ -41,18 +42,21 @@ def test_similar_documents_equal_brute_force(spark):
             for _ in range(random.randint(0, 3)):
                 words.insert(random.randint(0, len(words)), random.choice("xyz"))
             rows.append((len(rows), " ".join(words)))
+    for size in (12, 13):  # two words more at the end
+        words = [f"w{size}x{k}" for k in range(size + 2)]
+        rows += [(len(rows), " ".join(words[:size])), (len(rows) + 1, " ".join(words))]
     rows += [(900, None), (901, " ")]
     sets = {}
     for i, text in rows:
         words = (text or "").split()
-        sets[i] = {tuple(words[k:k + 4]) for k in range(len(words) - 3)} if len(words) > 3 else {tuple(words)} if words else set()
+        sets[i] = {tuple(words[k:k + run]) for k in range(len(words) - run + 1)} if len(words) >= run else {tuple(words)} if words else set()
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect()
+    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string"), words=run, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
