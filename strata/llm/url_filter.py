@@ -3,7 +3,8 @@
 URLs that a rule accepts or rejects are the training data.  For each of the two groups a variable-order Markov
 model gives the probability of every byte after up to :data:`ORDER` preceding ones; longer contexts are smoothed with
 shorter ones.  The score is the difference of the log-likelihoods a byte.  The threshold is the one that separates
-URLs best which the counts leave out.  Counts come from all URLs, are summed by Spark, and are kept by hash in tables of fixed size.
+URLs best which the counts leave out.  Counts come from all URLs and are summed by
+Spark; every context keeps its own, so the model grows with the distinct contexts of the input.
 
 Defined results: null URLs and those without ``://`` have an empty host and path; without training data for both groups
 the score is compared with 0, and a score of 0 is accepted; repeated rows and other columns stay.
@@ -20,17 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from strata.llm.arrow_text import mixed, pieces
+from strata.llm.arrow_text import pieces
 
-#: Longest context in bytes, places in the count table of each length, and weight of the next shorter context.
+#: Longest context in bytes, and weight of the next shorter context.
 ORDER = 4
-PLACES = 1 << 17
 SHORTER_WEIGHT = 2.0
 
 #: One URL in so many is left out of the counts and calibrates the threshold, at steps of this score.
 HELD_OUT = 5
 STEP = 0.01
 
+#: URLs counted at once, in bytes: each byte has two contexts of every length.
+COUNTED_BYTES = 250_000
+
 
 @dataclass(frozen=True)
 class HostRule:
@@ -58,8 +61,11 @@ def fitting_rule(host: Column, path: Column, rules: list[HostRule]) -> Column:
     return F.coalesce(*fits)
 
 
-def _places(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each length of context and byte: the places of the context and of context and byte; the URL of each byte."""
+def _contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each length of context and byte: a number for the context and one for context and byte; the URL of each byte.
+
+    The numbers spell out the bytes and the length, so different contexts never share one.
+    """
     data = pc.fill_null(urls, "").cast(pa.binary())
     lengths = pc.binary_length(data).to_numpy(zero_copy_only=False).astype(np.int64)
     owner = np.repeat(np.arange(len(urls)), lengths)
@@ -70,26 +76,35 @@ def _places(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if n:
             earlier = np.concatenate([np.zeros(n, np.uint64), code[:-n]])[: len(code)]
             context = context * np.uint64(257) + np.where(position >= n, earlier, np.uint64(0))
-        before.append(mixed(context * np.uint64(8) + np.uint64(n)) % np.uint64(PLACES))
-        pair.append(mixed((context * np.uint64(257) + code) * np.uint64(8) + np.uint64(n)) % np.uint64(PLACES))
+        before.append(context * np.uint64(16) + np.uint64(2 * n))
+        pair.append((context * np.uint64(257) + code) * np.uint64(16) + np.uint64(2 * n + 1))
     return np.array(before, np.int64), np.array(pair, np.int64), owner
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts by group (rejected, accepted), kind (context, context and byte), length and place; and the threshold."""
+    """The numbers of all contexts in order, their counts by group (rejected, accepted), and the threshold."""
 
+    contexts: np.ndarray
     counts: np.ndarray
     threshold: float = 0.0
 
+    def _find(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the counts of contexts are; those of unknown ones are the zeros at the end."""
+        at = np.searchsorted(self.contexts, contexts)
+        known = np.append(self.contexts, -1)[at] == contexts
+        return np.where(known, at, len(self.contexts))
+
     def scores(self, urls: pa.Array) -> np.ndarray:
         """Log-likelihood a byte under the accepted URLs, less that under the rejected ones."""
-        before, pair, owner = _places(urls)
+        before, pair, owner = _contexts(urls)
         total = np.zeros(before.shape[1])
-        for sign, (context, follows) in zip((-1, 1), self.counts, strict=True):
+        before_at, pair_at = self._find(before), self._find(pair)
+        for sign, counts in zip((-1, 1), self.counts, strict=True):
+            context, follows = counts[before_at], counts[pair_at]
             p = np.full(before.shape[1], 1 / 256)
             for n in range(ORDER + 1):
-                p = (np.minimum(follows[n][pair[n]], context[n][before[n]]) + SHORTER_WEIGHT * p) / (context[n][before[n]] + SHORTER_WEIGHT)
+                p = (follows[n] + SHORTER_WEIGHT * p) / (context[n] + SHORTER_WEIGHT)
             total += sign * np.log(p)
         return np.bincount(owner, total, len(urls)) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
 
@@ -109,26 +124,20 @@ def add_scores(urls: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
 def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Fit on all rows of ``labelled`` (url, accepted boolean)."""
     held = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    shape = (2, 2, ORDER + 1, PLACES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int64)
-        for piece in pieces(batches, "url"):
+        for piece in pieces(batches, "url", COUNTED_BYTES):
             accepted = piece["accepted"].to_numpy(zero_copy_only=False).astype(bool)
-            before, pair, owner = _places(piece["url"])
-            for group in (0, 1):
-                mine = accepted[owner] == group
-                for kind, places in enumerate((before, pair)):
-                    for n in range(ORDER + 1):
-                        sums[group, kind, n] += np.bincount(places[n][mine], minlength=PLACES)
-        at = np.flatnonzero(sums)
-        for part in np.array_split(at, len(at) // 100_000 + 1):
-            yield pa.record_batch([pa.array(part), pa.array(sums.ravel()[part])], ["place", "n"])
-
-    summed = labelled.filter(~held).select("url", "accepted").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, np.float32)
-    counts.ravel()[summed["place"].to_numpy()] = summed["n"].to_numpy()
-    model = UrlModel(counts)
+            before, pair, owner = _contexts(piece["url"])
+            found, number = np.unique(np.concatenate([before, pair]), return_inverse=True)
+            good = np.bincount(number.ravel(), np.tile(accepted[owner], 2 * (ORDER + 1)), len(found)).astype(np.int64)
+            yield pa.record_batch([pa.array(found), pa.array(np.bincount(number.ravel(), minlength=len(found)) - good), pa.array(good)], ["context", "rejected", "accepted"])
+
+    summed = (labelled.filter(~held).select("url", "accepted").mapInArrow(count, "context bigint, rejected bigint, accepted bigint")
+              .groupBy("context").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toArrow().sort_by("context"))
+    contexts = summed["context"].to_numpy()
+    counts = np.stack([np.append(summed[group].to_numpy(), 0).astype(np.float32) for group in ("rejected", "accepted")])
+    model = UrlModel(contexts, counts)
     # A row for each step of the score: few, whatever the number of URLs.
     steps = add_scores(labelled.filter(held).select("url", "accepted"), model).groupBy(F.floor(F.col("score") / STEP).alias("step")).agg(
         F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")).orderBy("step").collect()
@@ -140,7 +149,7 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
         if (now := left_good / good + left_bad / bad) > right:
             best, right = r.step * STEP, now
         left_good, left_bad = left_good - r.accepted, left_bad + r.rejected
-    return UrlModel(counts, best)
+    return UrlModel(contexts, counts, best)
 
 
 def judge_urls(pages: DataFrame, rules: list[HostRule], url: str = "url") -> DataFrame:

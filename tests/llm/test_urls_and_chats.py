@@ -1,12 +1,16 @@
 """URL verdicts and formatted conversations on made-up rows."""
 
+import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from strata.llm.chat_formatting import CHAT_TEMPLATE, digest_conversations, escape, escape_line, format_conversations, read_turns, unescape
 from strata.llm.digests import sha256_hex
 from strata.llm.templates import Node, TemplateError, compile_template, fold, parse
-from strata.llm.url_filter import HostRule, judge_urls
+from strata.llm.url_filter import HELD_OUT, ORDER, SHORTER_WEIGHT, HostRule, fit_url_model, judge_urls
 
 FILTERS = {"escape": escape, "escape_line": escape_line}
 
@@ -22,6 +26,30 @@ def test_rules_and_model(spark):
     assert [r.verdict for r in rows[-2:]] == ["allow", "block"]
 
 
+def test_every_context_keeps_its_own_counts(spark):
+    random.seed(7)
+    rows = [("".join(random.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)), i % 2 == 0) for i in range(4000)]
+    labelled = spark.createDataFrame(rows, "url string, accepted boolean")
+    seen = {True: Counter(), False: Counter()}
+    for url, accepted in labelled.filter(F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) != 0).collect():
+        for k in range(len(url)):
+            for n in range(ORDER + 1):
+                context = (" " * n + url)[k:k + n]
+                seen[accepted].update([(context, ""), (context, url[k])])
+    urls = [u for u, _ in rows[:50]]
+    scores = fit_url_model(labelled).scores(pa.array(urls))
+    for url, score in zip(urls, scores, strict=True):
+        total = 0.0
+        for accepted, count in seen.items():
+            for k in range(len(url)):
+                p = 1 / 256
+                for n in range(ORDER + 1):
+                    context = (" " * n + url)[k:k + n]
+                    p = (count[context, url[k]] + SHORTER_WEIGHT * p) / (count[context, ""] + SHORTER_WEIGHT)
+                total += math.log(p) if accepted else -math.log(p)
+        assert score == pytest.approx(total / len(url), abs=1e-5)
+
+
 def test_turns_are_read_back(spark):
     random.seed(2)
     parts = ["\\", "<|", "|>", "</s>", "[INST]", "[/INST]", "<", "a\n", "é", "<|end|>\n", "-", "\\-", "n"]
