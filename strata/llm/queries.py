@@ -14,8 +14,9 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import byte_pair_codec, decontamination, line_dedup, quality_rules, similar_documents, token_counts, token_records, toxicity, url_filter
+from strata.llm import byte_pair_codec, decontamination, hard_negatives as hard_negative_mining, line_dedup, packing, quality_rules, similar_documents, token_counts, token_records, toxicity, url_filter
 from strata.llm.chat_formatting import digest_conversations, format_conversations
+from strata.llm.collocations import mine_collocations
 from strata.llm.url_filter import HostRule
 from strata.session import new_run_dir
 
@@ -92,3 +93,23 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge_quality(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has another label than it came with."""
+    rows = _table(spark, tables_dir, "embeddings").filter("label is not null and embedding is not null").filter(
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    return hard_negative_mining.mine_hard_negatives(rows.select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector")), "id % 100 = 0")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens."""
+    parts = packing.token_pieces(_table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json").read_text(), capacity=4096, end=1)
+    return packing.pack(packing.digest_ids(parts), capacity=4096)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return mine_collocations(_table(spark, tables_dir, "documents"))

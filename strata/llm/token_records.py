@@ -54,9 +54,13 @@ class WordEncoder:
         self.lengths = np.array([0] + [1] * len(self.specials), np.int64)
         self.ids = np.array(list(self.specials.values()), np.uint32)
 
+    def split(self, texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+        """The joined texts, where each word that is encoded alone begins, its hash, and the number of words before each text."""
+        return vocabulary_words(texts, self.specials)
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text and all ids, with ``end`` after each text."""
-        joined, edges, hashes, ends = vocabulary_words(texts, self.specials)
+        joined, edges, hashes, ends = self.split(texts)
         codes, unique, where = distinct(hashes)
         if len(self.slots) > REMEMBERED_WORDS:
             self.forget()
