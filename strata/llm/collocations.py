@@ -29,9 +29,10 @@ from strata.session import new_run_dir
 #: Shards, a power of two, and the bits of the table of phrases, of which there are 64 to a number.
 SHARDS = 4
 TABLE_BITS = 1 << 27
-#: Text cut into words at once, and phrases combined before they are sent, at least.
-TEXT_BYTES = 4_000_000
-COMBINED = 4_000_000
+#: Text cut into words at once, phrases combined before they are sent, at least, and rows sent together.
+TEXT_BYTES = 2_000_000
+COMBINED = 2_000_000
+SENT_ROWS = 100_000
 
 _SCALE = 2_000_000
 _END, _BLANK = 0x0A, 0x20
@@ -99,9 +100,10 @@ def _mine(texts: DataFrame, size: int, support: int, shorter: np.ndarray | None)
         waiting: list[np.ndarray] = []
         held = 0
 
-        def combined() -> pa.RecordBatch:
+        def combined() -> Iterator[pa.RecordBatch]:
             found, counts = np.unique(np.concatenate([*waiting, np.zeros(0, np.uint64)]), return_counts=True)
-            return pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["h", "n"])
+            for i in range(0, len(found), SENT_ROWS):
+                yield pa.record_batch([pa.array(found[i:i + SENT_ROWS].view(np.int64)), pa.array(counts[i:i + SENT_ROWS])], ["h", "n"])
 
         for piece in pieces(batches, "text", TEXT_BYTES):
             phrases = Phrases(piece["text"], piece["lang"])
@@ -113,9 +115,9 @@ def _mine(texts: DataFrame, size: int, support: int, shorter: np.ndarray | None)
             waiting.append(hashes[whole] & ~low | shard)  # the lowest bits name the shard
             held += len(shard)
             if held >= COMBINED:
-                yield combined()
+                yield from combined()
                 waiting, held = [], 0
-        yield combined()
+        yield from combined()
 
     lowered = -(-support // SHARDS)
     return _table(texts.mapInArrow(run, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= lowered))
