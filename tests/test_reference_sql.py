@@ -7,10 +7,16 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows
-from strata.plans import change_log, dump, medications, residents, sensors, streams
+from strata.plans import change_log, dump, medications, resident_history, residents, sensors, streams
 from strata.plans.reference_sql import reference_sql
 
 JOBS = {
+    "medication_episodes": medications.medication_episodes,
+    "load_medications_silver": medications.load_medications_silver,
+    "apartment_stays": resident_history.apartment_stays,
+    "daily_resident_balance": resident_history.daily_resident_balance,
+    "resident_changes_by_field_owner": resident_history.resident_changes_by_field_owner,
+    "document_schema_drift": resident_history.document_schema_drift,
     "latest_change_per_key": change_log.latest_change_per_key,
     "late_change_report": change_log.late_change_report,
     "duplicate_change_report": change_log.duplicate_change_report,
