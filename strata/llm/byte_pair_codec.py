@@ -1,13 +1,14 @@
 """Byte-level BPE encoding and decoding of documents with ranked merges.
 
-Texts are split into words and every distinct word of a block of documents is encoded once, by Spark
-higher-order functions: a fold over the positions where the word's bytes are cut removes, step by
-step, the cut whose merge has the lowest rank.  The ranks are a literal inside the expression.
-Frequent words are encoded beforehand and handed to the tasks as a small table of bounded size; it saves
-work and changes no result, since words it lacks are encoded in place.  Nothing is shuffled.
-
-Defined results: null and empty texts have no ids and decode to nothing; repeated rows and other
-columns are kept as they are.
+Texts are split into words, and every distinct word of the corpus is encoded once, by Spark higher-order functions: a fold
+over the positions where the word's bytes are cut removes, step by step, the cut whose merge has the lowest rank.  The ranks
+are a literal inside the expression.  The fold takes time with the square of a word's length, so the rare words longer than
+:data:`LONGEST_FOLDED` are merged with a heap instead.
+
+The ids are then brought back to the documents: those of frequent words in a table of bounded size that every task has,
+those of the other words with the document they occur in.
+
+Defined results: null and empty texts have no ids and decode to nothing; repeated rows and other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata.llm.arrow_text import byte_pair_words, distinct, joined_text, pieces, ragged
-from strata.llm.bound_columns import bind
+from strata.llm.bound_columns import bind, unused
 from strata.llm.digests import sha256_hex
+from strata.llm.token_counts import count_merges
+from strata.session import new_run_dir
 
-#: Documents encoded together, in bytes of text.
-BLOCK_BYTES = 24_000_000
-#: Most words encoded beforehand, and the share of documents they are looked for in.
-FREQUENT_WORDS = 600_000
-FREQUENT_SHARE = 0.1
+#: Words whose ids every task has, and the bytes of the longest word that is folded.
+FREQUENT_WORDS = 400_000
+LONGEST_FOLDED = 256
+#: Distinct words that a task holds before it sends them.
+HELD_WORDS = 500_000
 
 _GROUPS = 8192
 _NO_MERGE = 2**31 - 1
@@ -79,35 +82,6 @@ def _encode(word: Column, ranks: Column) -> Column:
         lambda end, i: rank(F.coalesce(F.get(cuts, i - 1).c, F.lit(0)), end)))
 
 
-def _ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths and joined values of an array of lists."""
-    return np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-
-
-def frequent_words(documents: DataFrame, table: Column, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of frequent words in order, the lengths of their id lists, and the joined ids."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text, BLOCK_BYTES // 4):
-            joined, bounds = joined_text(piece[text])
-            edges, hashes, _ = byte_pair_words(joined, bounds)
-            codes, unique, where = distinct(hashes)
-            often = np.flatnonzero(np.bincount(codes, minlength=len(unique)) > 1)
-            words = [joined[edges[i]:edges[i + 1]].encode() for i in where[often]]
-            yield pa.record_batch([pa.array(unique[often].view(np.int64)), pa.array(words, pa.binary()), pa.array(np.bincount(codes, minlength=len(unique))[often])], ["h", "word", "n"])
-
-    found = (documents.select(text).sample(FREQUENT_SHARE, seed=1).mapInArrow(count, "h bigint, word binary, n bigint")
-             .groupBy("h").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
-             .orderBy(F.desc("n"), "h").limit(FREQUENT_WORDS).repartition(documents.sparkSession.sparkContext.defaultParallelism, "h"))
-    rows = found.select("h", F.get(encode_words(F.array("word"), table), F.lit(0)).alias("ids")).toArrow().combine_chunks()
-    if not rows.num_rows:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-    hashes = rows["h"].combine_chunks().to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    lengths, ids = _ids(pa.concat_arrays(rows["ids"].chunks))
-    return hashes[order], lengths[order], ids[ragged(lengths, order)]
-
-
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids`` (array of int), ``decoded`` (binary, from the ids) to every document."""
     return _encoded(documents, ranks, text, [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())],
@@ -122,60 +96,129 @@ def digest_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
                                           pa.array(map(sha256_hex, decoded), pa.string())])
 
 
+class _JoinedRanks(dict):
+    """Ranks of byte strings (a character a byte), looked up by the two parts that a merge joins."""
+
+    def get(self, pair: tuple[str, str], default: int | None = None) -> int | None:
+        return super().get(pair[0] + pair[1], default)
+
+
+def _merge_long(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Ids of long words, merged with a heap; the columns of ``words`` with ``ids`` for ``word``."""
+    shared = words.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = None
+        for batch in batches:
+            joined = joined or _JoinedRanks((k.decode("latin-1"), v) for k, v in shared.value.items())
+            ids = []
+            for word in batch["word"].to_pylist():
+                symbols = list(word.decode("latin-1"))
+                count_merges(symbols, joined)
+                ids.append([joined[x] for x in symbols if x])
+            yield pa.record_batch([batch["h"], batch["n"], pa.array(ids, pa.list_(pa.int32()))], ["h", "n", "ids"])
+
+    return words.mapInArrow(run, "h bigint, n bigint, ids array<int>")
+
+
+def encoded_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Every distinct word of ``text``, stored: its hash ``h``, how often it occurs (``n``) and its ``ids``."""
+    spark = texts.sparkSession
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(np.array(list(held), np.uint64).view(np.int64)), pa.array([w for w, _ in held.values()], pa.binary()), pa.array([n for _, n in held.values()], pa.int64())], ["h", "word", "n"])
+
+        for piece in pieces(batches):
+            joined, bounds = joined_text(piece["text"])
+            edges, hashes, _ = byte_pair_words(joined, bounds)
+            codes, unique, where = distinct(hashes)
+            for h, i, n in zip(unique.tolist(), where.tolist(), np.bincount(codes, minlength=len(unique)).tolist(), strict=True):
+                if h in held:
+                    held[h][1] += n
+                else:
+                    held[h] = [joined[edges[i]:edges[i + 1]].encode(), n]
+            if len(held) > HELD_WORDS:
+                yield counted()
+                held.clear()
+        yield counted()
+
+    at = new_run_dir(spark, "words")
+    texts.select("text").mapInArrow(count, "h bigint, word binary, n bigint").groupBy("h").agg(F.sum("n").alias("n"), F.min("word").alias("word")).write.parquet(f"{at}/words")
+    words = spark.read.parquet(f"{at}/words")
+    # Folding takes long for its few bytes, so words are dealt by number, not by size.
+    short = words.filter(F.length("word") <= LONGEST_FOLDED).repartition(4 * spark.sparkContext.defaultParallelism, "h")
+    folded = short.select("h", "n", F.get(encode_words(F.array("word"), rank_table(spark, ranks)), F.lit(0)).alias("ids"))
+    folded.unionByName(_merge_long(words.filter(F.length("word") > LONGEST_FOLDED), ranks)).write.parquet(f"{at}/encoded")
+    return spark.read.parquet(f"{at}/encoded")
+
+
+def _table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of words in order, the lengths of their id lists, and the joined ids."""
+    hashes = rows["h"].to_numpy().view(np.uint64)
+    lists = pa.concat_arrays([pa.array([], rows["ids"].type), *rows["ids"].chunks])
+    lengths, ids = np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+    hashes, first = np.unique(hashes, return_index=True)
+    return hashes, lengths[first], ids[ragged(lengths, first)]
+
+
 def _encoded(documents: DataFrame, ranks: dict[bytes, int], text: str, added: list[StructField], columns) -> DataFrame:
     spark = documents.sparkSession
-    table = rank_table(spark, ranks)
-    frequent = spark.sparkContext.broadcast(frequent_words(documents, table, text))
-    tokens = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
     new = [f.name for f in added]
     kept = StructType([f for f in documents.schema if f.name not in new])
+    texts = documents.select(F.col(text).alias("text"))
+    words = encoded_words(texts, ranks)
+    frequent = _table(words.orderBy(F.desc("n"), "h").limit(FREQUENT_WORDS).select("h", "ids").toArrow())
+    known = spark.sparkContext.broadcast(frequent)
+    tokens = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each block: its documents, their words by number, and the words not yet encoded."""
-        known = frequent.value[0]
-        for piece in pieces(batches, text, BLOCK_BYTES):
-            codes, offset, lasts, words, seen = [], 0, [], [], {}
-            for part in pieces(iter([piece]), text):
-                joined, bounds = joined_text(part[text])
-                edges, hashes, ends = byte_pair_words(joined, bounds)
-                local, unique, where = distinct(hashes)
-                at = np.searchsorted(known, unique)
-                is_known = known[np.minimum(at, len(known) - 1)] == unique if len(known) else np.zeros(len(unique), bool)
-                for k in np.flatnonzero(~is_known):
-                    h = int(unique[k])
-                    if h not in seen:
-                        seen[h] = len(words)
-                        words.append(joined[edges[where[k]]:edges[where[k] + 1]].encode())
-                    at[k] = len(known) + seen[h]
-                codes.append(at[local].astype(np.int32))
-                lasts.append(ends[1:] + offset)
-                offset += len(hashes)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, piece.select(kept.names).schema) as writer:
-                writer.write_batch(piece.select(kept.names))
-            yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([np.concatenate(codes).tobytes()], pa.binary()),
-                                   pa.array([np.concatenate(lasts).astype(np.int64).tobytes()], pa.binary()), pa.array([words], pa.list_(pa.binary()))], ["rows", "codes", "ends", "words"])
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words of each text that tasks do not know."""
+        hashes_known = known.value[0]
+        for piece in pieces(batches):
+            joined, bounds = joined_text(piece["text"])
+            _, hashes, ends = byte_pair_words(joined, bounds)
+            codes, unique, _ = distinct(hashes)
+            at = np.searchsorted(hashes_known, unique)
+            is_new = hashes_known[np.minimum(at, len(hashes_known) - 1)] != unique if len(hashes_known) else np.ones(len(unique), bool)
+            where = np.flatnonzero(is_new[codes])
+            pairs = np.unique(np.stack([np.searchsorted(ends, where, side="right") - 1, codes[where]]), axis=1)
+            yield pa.record_batch([piece["copy"].take(pa.array(pairs[0])), pa.array(unique[pairs[1]].view(np.int64))], ["copy", "h"])
+
+    # A document's rare words depend on its text alone, so copies share them; a text that shares another's hash just gets more words.
+    needed = texts.select("text", F.xxhash64("text").alias("copy")).mapInArrow(rare, "copy bigint, h bigint").distinct()
+    copy, others = unused("copy", kept.names), unused("words", kept.names)
+    lists = needed.join(words.select("h", "ids"), "h").groupBy(F.col("copy").alias(copy)).agg(F.collect_list(F.struct("h", "ids")).alias(others))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known_lengths, known_ids = frequent.value
-        for batch in batches:
-            for i in range(batch.num_rows):
-                rows = pa.ipc.open_stream(batch["rows"][i].as_buffer()).read_next_batch()
-                codes = np.frombuffer(batch["codes"][i].as_buffer(), np.int32)
-                ends = np.frombuffer(batch["ends"][i].as_buffer(), np.int64)
-                lengths, ids = _ids(batch["encoded"][i].values)
-                lengths, ids = np.concatenate([known_lengths, lengths]), np.concatenate([known_ids, ids])
-                start = 0
-                for part in pieces(iter([rows.append_column("row", pa.array(range(rows.num_rows)))]), text):
-                    last = ends[part["row"].to_numpy()]
-                    mine = codes[start:last[-1]]
-                    flat = ids[ragged(lengths, mine)]
-                    before = np.concatenate([[0], np.cumsum(lengths[mine])])[np.concatenate([[0], last - start])]
-                    start = last[-1]
-                    lists = [flat[a:b] for a, b in zip(before, before[1:], strict=False)]
-                    decoded = [b"".join(map(tokens.value.__getitem__, x.tolist())) for x in lists]
-                    yield pa.record_batch([*part.select(kept.names).columns, *columns(lists, decoded)], [*kept.names, *new])
-
-    blocks = documents.select(*[F.col(f"`{c}`") for c in kept.names]).mapInArrow(split, "rows binary, codes binary, ends binary, words array<binary>")
-    encoded = blocks.select("rows", "codes", "ends", encode_words(F.col("words"), table).alias("encoded"))
-    return encoded.mapInArrow(assemble, StructType([*kept.fields, *added]))
+        hashes_known, lengths_known, ids_known = known.value
+        for piece in pieces(batches, text):
+            flat = piece[others].flatten()
+            more = _table(pa.table({"h": flat.field("h"), "ids": flat.field("ids")}))
+            joined, bounds = joined_text(piece[text])
+            _, hashes, ends = byte_pair_words(joined, bounds)
+            codes, unique, _ = distinct(hashes)
+            lengths, ids = np.zeros(len(unique), np.int64), []
+            places = np.zeros(len(unique), np.int64)  # of each word's first id in ``ids``
+            found = 0
+            for names, sizes, values in ((hashes_known, lengths_known, ids_known), more):
+                at = np.searchsorted(names, unique)
+                mine = np.flatnonzero(names[np.minimum(at, len(names) - 1)] == unique) if len(names) else np.zeros(0, np.int64)
+                ids.append(values[ragged(sizes, at[mine])])
+                lengths[mine] = sizes[at[mine]]
+                places[mine] = found + np.cumsum(lengths[mine]) - lengths[mine]
+                found += len(ids[-1])
+            if (lengths == 0).any():
+                raise ValueError("a document changed while it was encoded")
+            size = lengths[codes]
+            ends_of = np.cumsum(size)
+            all_ids = np.concatenate(ids)[np.repeat(places[codes] - (ends_of - size), size) + np.arange(size.sum())]
+            before = np.concatenate([[0], ends_of])[ends]
+            rows = [all_ids[a:b] for a, b in zip(before, before[1:], strict=False)]
+            decoded = [b"".join(map(tokens.value.__getitem__, x.tolist())) for x in rows]
+            yield pa.record_batch([*(piece[n] for n in kept.names), *columns(rows, decoded)], [*kept.names, *new])
+
+    keyed = documents.select(*[F.col(f"`{n}`") for n in kept.names], F.xxhash64(text).alias(copy))
+    return keyed.join(lists, copy, "left").select(*[F.col(f"`{n}`") for n in [*kept.names, others]]).mapInArrow(assemble, StructType([*kept.fields, *added]))

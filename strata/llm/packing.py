@@ -34,6 +34,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from strata.llm.arrow_text import joined_text, pieces, span_hashes
+from strata.llm.bound_columns import unused
 from strata.llm.token_records import WordEncoder
 from strata.session import new_run_dir
 
@@ -206,7 +207,7 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the place of every item, to items of at most ``capacity``."""
     spark = items.sparkSession
     kept = StructType([f for f in items.schema if f.name not in ("sequence_id", "offset")])
-    shard, rank = (next(n for n in (base + "_" * k for k in range(len(kept) + 1)) if n not in kept.names) for base in ("shard", "rank"))
+    shard, rank, earlier = (unused(name, kept.names) for name in ("shard", "rank", "earlier"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The place of each item among those of its length in the task."""
@@ -239,7 +240,7 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         bounds = np.searchsorted(lengths, np.arange(capacity + 2))
         for batch in batches:
             mine = np.maximum(batch[length].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), 0)
-            number = batch[rank].to_numpy() + batch["before"].fill_null(0).to_numpy(zero_copy_only=False)
+            number = batch[rank].to_numpy() + batch[earlier].fill_null(0).to_numpy(zero_copy_only=False)
             run = np.zeros(len(mine), np.int64)
             for n in np.unique(mine[mine > 0]).tolist():
                 at = np.flatnonzero(mine == n)
@@ -251,7 +252,7 @@ def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
                 found = mine, mine
             yield pa.record_batch([*(batch[n] for n in kept.names), *(pa.array(x, pa.int64(), mask=nowhere) for x in found)], [*kept.names, "sequence_id", "offset"])
 
-    earlier = by_shard.select("in_shard", "of_length", before.alias("before"))
-    joined = numbered.join(earlier, (numbered[shard] == earlier["in_shard"]) & (numbered[length] == earlier["of_length"]), "left")
-    return joined.select(*[numbered[f"`{n}`"] for n in kept.names], numbered[rank], "before").mapInArrow(
+    offsets = by_shard.select("in_shard", "of_length", before.alias(earlier))
+    joined = numbered.join(offsets, (numbered[shard] == offsets["in_shard"]) & (numbered[length] == offsets["of_length"]), "left")
+    return joined.select(*[numbered[f"`{n}`"] for n in kept.names], numbered[rank], offsets[earlier]).mapInArrow(
         place, StructType([*kept.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]))

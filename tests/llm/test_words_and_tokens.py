@@ -11,6 +11,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from strata.llm import byte_pair_codec
 from strata.llm.arrow_text import byte_pair_words, joined_text
 from strata.llm.byte_pair_codec import encode_documents, read_ranks
 from strata.llm.crc32c import crc32c
@@ -64,11 +65,15 @@ def test_damaged_records_are_found():
         unframed(data, sizes)
 
 
-def test_rank_fold_matches_the_library_and_decodes(spark):
+@pytest.mark.parametrize("frequent", [400_000, 3, 0])
+def test_rank_fold_matches_the_library_and_decodes(spark, monkeypatch, frequent):
+    monkeypatch.setattr(byte_pair_codec, "FREQUENT_WORDS", frequent)
     ranks = read_ranks(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = [(d, t if t is None else t[:200], i, n) for d, t, i, n in ROWS]
-    for r, (_, text, _, _) in zip(encode_documents(spark.createDataFrame(rows, SCHEMA), ranks).collect(), rows, strict=True):
+    rows = [*ROWS, (7, "x" * 250 + " " + "".join(random.Random(1).choices("abcdefg", k=20_000)), None, None)]
+    clashing = "doc_id long, text string, copy string, words string"
+    key = lambda r: (str(r[0]), r[1] or "")
+    for r, (_, text, _, _) in zip(sorted(encode_documents(spark.createDataFrame(rows, clashing), ranks).collect(), key=key), sorted(rows, key=key), strict=True):
         assert list(r.ids) == library.encode_ordinary(text or "")
         assert bytes(r.decoded).decode() == (text or "")
     assert encode_documents(spark.createDataFrame([], SCHEMA), ranks).count() == 0
