@@ -1,12 +1,11 @@
 """Byte-level BPE encoding and decoding of documents with ranked merges.
 
-Texts are split into words, and every distinct word of the corpus is encoded once, by Spark higher-order functions: a fold
-over the positions where the word's bytes are cut removes, step by step, the cut whose merge has the lowest rank.  The ranks
-are a literal inside the expression.  The fold takes time with the square of a word's length, so the rare words longer than
-:data:`LONGEST_FOLDED` are merged with a heap instead.
-
-The ids are then brought back to the documents: those of frequent words in a table of bounded size that every task has,
-those of the other words with the document they occur in.
+Texts are split into words, and words are encoded by Spark higher-order functions: a fold over the positions where a word's
+bytes are cut removes, step by step, the cut whose merge has the lowest rank.  The ranks are a literal inside the expression.
+The words that occur most often in the corpus are encoded once, and every task has their ids, in a table of bounded size; the
+others are encoded beside the document they occur in, so documents are never shuffled.  The table saves work and changes no
+result.  The fold takes time with the square of a word's length; words longer than :data:`LONGEST_FOLDED` bytes are merged with
+a heap instead.
 
 Defined results: null and empty texts have no ids and decode to nothing; repeated rows and other columns are kept as they are.
 """
@@ -16,17 +15,17 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from strata.llm.arrow_text import byte_pair_words, distinct, joined_text, pieces, ragged
+from strata.llm.arrow_text import byte_pair_words, distinct, joined_text, pieces
 from strata.llm.bound_columns import bind, unused
 from strata.llm.digests import sha256_hex
 from strata.llm.token_counts import count_merges
-from strata.session import new_run_dir
 
 #: Words whose ids every task has, and the bytes of the longest word that is folded.
 FREQUENT_WORDS = 400_000
@@ -56,8 +55,10 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
 
 
 def encode_words(words: Column, table: Column) -> Column:
-    """Ids of each word in an array of binary words, by ranked merges."""
-    return bind(table, lambda ranks: F.transform(words, lambda w: bind(F.decode(w, "ISO-8859-1"), lambda text: _encode(text, ranks))))
+    """Ids of each word in an array of binary words, by ranked merges; none for those too long to fold."""
+    no_ids = F.expr("cast(array() as array<int>)")
+    return bind(table, lambda ranks: F.transform(words, lambda w: F.when(F.length(w) > LONGEST_FOLDED, no_ids).otherwise(
+        bind(F.decode(w, "ISO-8859-1"), lambda text: _encode(text, ranks)))))
 
 
 def _encode(word: Column, ranks: Column) -> Column:
@@ -82,54 +83,37 @@ def _encode(word: Column, ranks: Column) -> Column:
         lambda end, i: rank(F.coalesce(F.get(cuts, i - 1).c, F.lit(0)), end)))
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """Add ``ids`` (array of int), ``decoded`` (binary, from the ids) to every document."""
-    return _encoded(documents, ranks, text, [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())],
-                    lambda ids, decoded: [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())])
-
-
-def digest_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, and SHA-256 digests of the ids (decimal, comma-joined) and of the decoded bytes."""
-    return _encoded(documents, ranks, text, [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())],
-                    lambda ids, decoded: [pa.array(map(len, ids), pa.int64()),
-                                          pa.array([sha256_hex(",".join(map(str, x.tolist())).encode()) for x in ids], pa.string()),
-                                          pa.array(map(sha256_hex, decoded), pa.string())])
-
-
 class _JoinedRanks(dict):
     """Ranks of byte strings (a character a byte), looked up by the two parts that a merge joins."""
 
     def get(self, pair: tuple[str, str], default: int | None = None) -> int | None:
         return super().get(pair[0] + pair[1], default)
 
+    def encode(self, word: bytes) -> list[int]:
+        """Ids of a word, merged with a heap."""
+        symbols = list(word.decode("latin-1"))
+        count_merges(symbols, self)
+        return [self[x] for x in symbols if x]
 
-def _merge_long(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Ids of long words, merged with a heap; the columns of ``words`` with ``ids`` for ``word``."""
-    shared = words.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined = None
-        for batch in batches:
-            joined = joined or _JoinedRanks((k.decode("latin-1"), v) for k, v in shared.value.items())
-            ids = []
-            for word in batch["word"].to_pylist():
-                symbols = list(word.decode("latin-1"))
-                count_merges(symbols, joined)
-                ids.append([joined[x] for x in symbols if x])
-            yield pa.record_batch([batch["h"], batch["n"], pa.array(ids, pa.list_(pa.int32()))], ["h", "n", "ids"])
+class KnownWords(NamedTuple):
+    """Words by ascending hash, with where their ids begin and how many they are."""
 
-    return words.mapInArrow(run, "h bigint, n bigint, ids array<int>")
+    hashes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
 
 
-def encoded_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Every distinct word of ``text``, stored: its hash ``h``, how often it occurs (``n``) and its ``ids``."""
-    spark = texts.sparkSession
+def frequent_words(texts: DataFrame, table: Column) -> KnownWords:
+    """The words that occur most often in ``text``, encoded."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
 
-        def counted() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(np.array(list(held), np.uint64).view(np.int64)), pa.array([w for w, _ in held.values()], pa.binary()), pa.array([n for _, n in held.values()], pa.int64())], ["h", "word", "n"])
+        def repeated() -> pa.RecordBatch:
+            often = [(h, *x) for h, x in held.items() if x[1] > 1]
+            return pa.record_batch([pa.array(np.array([x[0] for x in often], np.uint64).view(np.int64)), pa.array([x[1] for x in often], pa.binary()), pa.array([x[2] for x in often], pa.int64())], ["h", "word", "n"])
 
         for piece in pieces(batches):
             joined, bounds = joined_text(piece["text"])
@@ -141,84 +125,100 @@ def encoded_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 else:
                     held[h] = [joined[edges[i]:edges[i + 1]].encode(), n]
             if len(held) > HELD_WORDS:
-                yield counted()
+                yield repeated()
                 held.clear()
-        yield counted()
+        yield repeated()
 
-    at = new_run_dir(spark, "words")
-    texts.select("text").mapInArrow(count, "h bigint, word binary, n bigint").groupBy("h").agg(F.sum("n").alias("n"), F.min("word").alias("word")).write.parquet(f"{at}/words")
-    words = spark.read.parquet(f"{at}/words")
+    found = (texts.select("text").mapInArrow(count, "h bigint, word binary, n bigint").filter(F.length("word") <= LONGEST_FOLDED)
+             .groupBy("h").agg(F.sum("n").alias("n"), F.min("word").alias("word")).orderBy(F.desc("n"), "h").limit(FREQUENT_WORDS))
     # Folding takes long for its few bytes, so words are dealt by number, not by size.
-    short = words.filter(F.length("word") <= LONGEST_FOLDED).repartition(4 * spark.sparkContext.defaultParallelism, "h")
-    folded = short.select("h", "n", F.get(encode_words(F.array("word"), rank_table(spark, ranks)), F.lit(0)).alias("ids"))
-    folded.unionByName(_merge_long(words.filter(F.length("word") > LONGEST_FOLDED), ranks)).write.parquet(f"{at}/encoded")
-    return spark.read.parquet(f"{at}/encoded")
+    dealt = found.repartition(2 * texts.sparkSession.sparkContext.defaultParallelism, "h")
+    rows = dealt.select("h", F.get(encode_words(F.array("word"), table), F.lit(0)).alias("ids")).toArrow()
+    lists = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(x.cast(pa.list_(pa.int32())) for x in rows["ids"].chunks)])
+    hashes = rows["h"].to_numpy().view(np.uint64)
+    order, offsets = np.argsort(hashes), lists.offsets.to_numpy().astype(np.int64)
+    return KnownWords(hashes[order], offsets[:-1][order], np.diff(offsets)[order], lists.values.to_numpy(zero_copy_only=False).astype(np.int32))
+
+
+class SplitTexts:
+    """The words of some texts, and which of them tasks do not know, by text and hash."""
+
+    def __init__(self, texts: pa.Array, known: KnownWords) -> None:
+        self.joined, bounds = joined_text(texts)
+        self.edges, hashes, self.ends = byte_pair_words(self.joined, bounds)
+        codes, unique, _ = distinct(hashes)
+        at = np.searchsorted(known.hashes, unique)
+        if len(known.hashes):
+            at[known.hashes[np.minimum(at, len(known.hashes) - 1)] != unique] = -1
+        else:
+            at[:] = -1
+        self.place = at[codes]  # of each word among the known ones, or -1
+        self.others = np.flatnonzero(self.place < 0)
+        owner = np.searchsorted(self.ends, self.others, side="right") - 1
+        order = np.lexsort((hashes[self.others], owner))
+        mine, of = hashes[self.others][order], owner[order]
+        is_first = np.concatenate([[True], (mine[1:] != mine[:-1]) | (of[1:] != of[:-1])])[:len(mine)]
+        self.number = np.empty(len(order), np.int64)  # of each unknown word among the distinct ones of all texts
+        self.number[order] = np.cumsum(is_first) - 1
+        self.first = self.others[order[is_first]]
+        self.counts = np.bincount(of[is_first], minlength=len(texts))
+
+    def word(self, i: int) -> bytes:
+        return self.joined[self.edges[i]:self.edges[i + 1]].encode()
 
 
-def _table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words in order, the lengths of their id lists, and the joined ids."""
-    hashes = rows["h"].to_numpy().view(np.uint64)
-    lists = pa.concat_arrays([pa.array([], rows["ids"].type), *rows["ids"].chunks])
-    lengths, ids = np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-    hashes, first = np.unique(hashes, return_index=True)
-    return hashes, lengths[first], ids[ragged(lengths, first)]
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Add ``ids`` (array of int), ``decoded`` (binary, from the ids) to every document."""
+    return _encoded(documents, ranks, text, [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())],
+                    lambda ids, decoded: [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())])
+
+
+def digest_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Add ``n_tokens``, and SHA-256 digests of the ids (decimal, comma-joined) and of the decoded bytes."""
+    return _encoded(documents, ranks, text, [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())],
+                    lambda ids, decoded: [pa.array(map(len, ids), pa.int64()),
+                                          pa.array([sha256_hex(",".join(map(str, x.tolist())).encode()) for x in ids], pa.string()),
+                                          pa.array(map(sha256_hex, decoded), pa.string())])
 
 
 def _encoded(documents: DataFrame, ranks: dict[bytes, int], text: str, added: list[StructField], columns) -> DataFrame:
     spark = documents.sparkSession
     new = [f.name for f in added]
     kept = StructType([f for f in documents.schema if f.name not in new])
-    texts = documents.select(F.col(text).alias("text"))
-    words = encoded_words(texts, ranks)
-    frequent = _table(words.orderBy(F.desc("n"), "h").limit(FREQUENT_WORDS).select("h", "ids").toArrow())
-    known = spark.sparkContext.broadcast(frequent)
+    table = rank_table(spark, ranks)
+    known = spark.sparkContext.broadcast(frequent_words(documents.select(F.col(text).alias("text")), table))
     tokens = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
+    others = unused("words", kept.names)
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct words of each text that tasks do not know."""
-        hashes_known = known.value[0]
-        for piece in pieces(batches):
-            joined, bounds = joined_text(piece["text"])
-            _, hashes, ends = byte_pair_words(joined, bounds)
-            codes, unique, _ = distinct(hashes)
-            at = np.searchsorted(hashes_known, unique)
-            is_new = hashes_known[np.minimum(at, len(hashes_known) - 1)] != unique if len(hashes_known) else np.ones(len(unique), bool)
-            where = np.flatnonzero(is_new[codes])
-            pairs = np.unique(np.stack([np.searchsorted(ends, where, side="right") - 1, codes[where]]), axis=1)
-            yield pa.record_batch([piece["copy"].take(pa.array(pairs[0])), pa.array(unique[pairs[1]].view(np.int64))], ["copy", "h"])
-
-    # A document's rare words depend on its text alone, so copies share them; a text that shares another's hash just gets more words.
-    needed = texts.select("text", F.xxhash64("text").alias("copy")).mapInArrow(rare, "copy bigint, h bigint").distinct()
-    copy, others = unused("copy", kept.names), unused("words", kept.names)
-    lists = needed.join(words.select("h", "ids"), "h").groupBy(F.col("copy").alias(copy)).agg(F.collect_list(F.struct("h", "ids")).alias(others))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, text):
+            found = SplitTexts(piece[text], known.value)
+            words = pa.array([found.word(i) for i in found.first.tolist()], pa.binary())
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found.counts)]), pa.int32()), words)
+            yield pa.record_batch([*(piece[n] for n in kept.names), lists], [*kept.names, others])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes_known, lengths_known, ids_known = known.value
+        ranks_of_parts = None
         for piece in pieces(batches, text):
-            flat = piece[others].flatten()
-            more = _table(pa.table({"h": flat.field("h"), "ids": flat.field("ids")}))
-            joined, bounds = joined_text(piece[text])
-            _, hashes, ends = byte_pair_words(joined, bounds)
-            codes, unique, _ = distinct(hashes)
-            lengths, ids = np.zeros(len(unique), np.int64), []
-            places = np.zeros(len(unique), np.int64)  # of each word's first id in ``ids``
-            found = 0
-            for names, sizes, values in ((hashes_known, lengths_known, ids_known), more):
-                at = np.searchsorted(names, unique)
-                mine = np.flatnonzero(names[np.minimum(at, len(names) - 1)] == unique) if len(names) else np.zeros(0, np.int64)
-                ids.append(values[ragged(sizes, at[mine])])
-                lengths[mine] = sizes[at[mine]]
-                places[mine] = found + np.cumsum(lengths[mine]) - lengths[mine]
-                found += len(ids[-1])
-            if (lengths == 0).any():
-                raise ValueError("a document changed while it was encoded")
-            size = lengths[codes]
-            ends_of = np.cumsum(size)
-            all_ids = np.concatenate(ids)[np.repeat(places[codes] - (ends_of - size), size) + np.arange(size.sum())]
-            before = np.concatenate([[0], ends_of])[ends]
-            rows = [all_ids[a:b] for a, b in zip(before, before[1:], strict=False)]
+            found, lists = SplitTexts(piece[text], known.value), piece[others].flatten()
+            lengths, values = np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+            starts = np.cumsum(lengths) - lengths
+            for k in np.flatnonzero(lengths == 0).tolist():
+                ranks_of_parts = ranks_of_parts or _JoinedRanks((b.decode("latin-1"), i) for i, b in tokens.value.items())
+                ids = ranks_of_parts.encode(found.word(int(found.first[k])))
+                starts[k], lengths[k], values = len(values), len(ids), np.concatenate([values, np.array(ids, np.int32)])
+            size, start = np.empty((2, len(found.place)), np.int64)
+            is_known = found.place >= 0
+            at = found.place[is_known]
+            size[is_known], start[is_known] = known.value.lengths[at], known.value.starts[at]
+            size[found.others], start[found.others] = lengths[found.number], starts[found.number] + len(known.value.ids)
+            ends = np.cumsum(size)
+            ids = np.concatenate([known.value.ids, values])[np.repeat(start - (ends - size), size) + np.arange(size.sum())]
+            before = np.concatenate([[0], ends])[found.ends]
+            rows = [ids[a:b] for a, b in zip(before, before[1:], strict=False)]
             decoded = [b"".join(map(tokens.value.__getitem__, x.tolist())) for x in rows]
             yield pa.record_batch([*(piece[n] for n in kept.names), *columns(rows, decoded)], [*kept.names, *new])
 
-    keyed = documents.select(*[F.col(f"`{n}`") for n in kept.names], F.xxhash64(text).alias(copy))
-    return keyed.join(lists, copy, "left").select(*[F.col(f"`{n}`") for n in [*kept.names, others]]).mapInArrow(assemble, StructType([*kept.fields, *added]))
+    names = [F.col(f"`{n}`") for n in kept.names]
+    words = documents.select(*names).mapInArrow(split, StructType([*kept.fields, StructField(others, ArrayType(BinaryType()))]))
+    return words.select(*names, encode_words(F.col(others), table).alias(others)).mapInArrow(assemble, StructType([*kept.fields, *added]))

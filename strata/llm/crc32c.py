@@ -29,17 +29,17 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 def crc32c(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Checksums of consecutive byte strings in ``data`` (uint8), each at least four bytes long."""
+    """Checksums of consecutive byte strings in ``data`` (uint8)."""
     place, over = _tables()
     blocks = -(-lengths // _BLOCK)
     first = np.concatenate([[0], np.cumsum(blocks)])
     starts = first[1:] * _BLOCK - lengths  # zeros before a string leave its checksum as it is
     padded = np.zeros(first[-1] * _BLOCK, np.uint8)
     ends = np.cumsum(lengths)
-    unit = 1 if (lengths % 4).any() else 4  # bytes moved at once
+    unit = next(u for u in (4, 2, 1) if not (lengths % u).any())  # bytes moved at once
     padded.view(f"u{unit}")[np.repeat((starts - (ends - lengths)) // unit, lengths // unit) + np.arange(len(data) // unit)] = data.view(f"u{unit}")
     for i in range(4):
-        padded[starts + i] ^= 0xFF
+        padded[starts[lengths > i] + i] ^= 0xFF
     columns = np.ascontiguousarray(padded.reshape(-1, _BLOCK).T)
     sums = np.zeros(first[-1], np.uint32)
     for values, column in zip(place, columns, strict=True):
@@ -51,7 +51,8 @@ def crc32c(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         now = order[:n]
         old = out[now]
         out[now] = sums[first[now] + step] ^ over[0][old & 0xFF] ^ over[1][(old >> 8) & 0xFF] ^ over[2][(old >> 16) & 0xFF] ^ over[3][old >> 24]
-    return out ^ np.uint32(0xFFFFFFFF)
+    unused = np.uint32(0xFFFFFFFF) >> (8 * np.minimum(lengths, 3)).astype(np.uint32)  # what is left of the first value after a short string
+    return out ^ np.where(lengths < 4, unused, np.uint32(0)) ^ np.uint32(0xFFFFFFFF)
 
 
 def masked(crc: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ table.  Vocabulary files are looked for in the folder that the environment varia
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,6 +34,13 @@ def vocabulary_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """A folder with the file system that Spark finds it in, for readers and writers beside Spark."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/(?!/)", "file:///", full)
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity categories and verdict of every document."""
     return toxicity.classify_toxicity(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "labels")).drop("text")
@@ -50,9 +58,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def token_record_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token records, read the files back and digest what they hold."""
-    folder = new_run_dir(spark, "token-records")
-    if "://" not in folder:
-        folder = f"file://{os.path.abspath(folder.removeprefix('file:'))}"
+    folder = _qualified(spark, new_run_dir(spark, "token-records"))
     index = token_records.write_records(_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json").read_text(), folder)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,11 @@
 
 Documents are encoded in ascending order of their id and written to one file per partition.  A record is
 
-    8 bytes  length of the data        4 bytes  masked CRC-32C of those 8 bytes
-    n bytes  ids, 32-bit unsigned      4 bytes  masked CRC-32C of the data
+    8 bytes  length of the data           4 bytes  masked CRC-32C of those 8 bytes
+    n bytes  ids, 16 or 32 bits unsigned  4 bytes  masked CRC-32C of the data
 
-all little-endian.  The index is a Parquet table with a row per document: ``doc_id``, the file, the record's
+all little-endian.  Ids take 16 bits if the vocabulary allows it; the ending of a file's name (``u2``, ``u4``) says how many
+bytes they have.  The index is a Parquet table with a row per document: ``doc_id``, the file, the record's
 offset and the position of its first token in the corpus; any selection and order of its rows can be read back.
 A task that runs again writes a new file, and the index names only files of tasks that were committed.
 
@@ -36,7 +37,7 @@ from strata.llm.vocabulary import NOTHING, Vocabulary, special_hash, vocabulary_
 REMEMBERED_WORDS = 600_000
 READ_BYTES = 8_000_000
 
-_HEAD, _FOOT = 3, 1  # in units of 32 bits
+_LENGTH, _SUM = 8, 4  # bytes of a record's length and of a checksum
 
 
 class WordEncoder:
@@ -89,31 +90,42 @@ def word_encoder(vocabulary_json: str) -> WordEncoder:
     return WordEncoder(vocabulary_json)
 
 
-def framed(lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _parts(values: np.ndarray, width: int) -> np.ndarray:
+    """Numbers cut into parts of ``width`` bytes, a row for each."""
+    return values.view(f"<u{width}").reshape(len(values), -1)
+
+
+def framed(lengths: np.ndarray, ids: np.ndarray, width: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the records of consecutive id lists, and the size of each record."""
-    ends = np.cumsum(lengths + _HEAD + _FOOT)
-    starts = ends - (lengths + _HEAD + _FOOT)
-    heads, data = (lengths * 4).astype("<u8"), ids.astype("<u4", copy=False)
-    out = np.empty(ends[-1] if len(ends) else 0, "<u4")
-    out[starts[:, None] + np.arange(2)] = heads.view("<u4").reshape(-1, 2)
-    out[starts + 2] = masked(crc32c(heads.view(np.uint8), np.full(len(heads), 8)))
-    out[np.repeat(starts + _HEAD - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(data))] = data
-    out[ends - 1] = masked(crc32c(data.view(np.uint8), lengths * 4))
-    return out.view(np.uint8), (ends - starts) * 4
-
-
-def unframed(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of ids in each of consecutive records, and all ids; a damaged record is an error."""
-    values, ends = data.view("<u4"), np.cumsum(sizes // 4)
-    starts = ends - sizes // 4
-    heads = values[starts[:, None] + np.arange(2)].view("<u8").ravel()
-    if (heads != sizes - 4 * (_HEAD + _FOOT)).any() or (masked(crc32c(heads.view(np.uint8), np.full(len(heads), 8))) != values[starts + 2]).any():
+    head, foot = (_LENGTH + _SUM) // width, _SUM // width  # in ids
+    ends = np.cumsum(lengths + head + foot)
+    starts = ends - (lengths + head + foot)
+    heads, data = (lengths * width).astype("<u8"), ids.astype(f"<u{width}", copy=False)
+    out = np.empty(ends[-1] if len(ends) else 0, f"<u{width}")
+    out[starts[:, None] + np.arange(_LENGTH // width)] = _parts(heads, width)
+    out[(starts + _LENGTH // width)[:, None] + np.arange(foot)] = _parts(masked(crc32c(heads.view(np.uint8), np.full(len(heads), _LENGTH))), width)
+    out[np.repeat(starts + head - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(data))] = data
+    out[(ends - foot)[:, None] + np.arange(foot)] = _parts(masked(crc32c(data.view(np.uint8), lengths * width)), width)
+    return out.view(np.uint8), (ends - starts) * width
+
+
+def unframed(data: np.ndarray, sizes: np.ndarray, width: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids in each of consecutive records, and all ids as 32-bit numbers; a damaged record is an error."""
+    head, foot = (_LENGTH + _SUM) // width, _SUM // width
+    values, ends = data.view(f"<u{width}"), np.cumsum(sizes // width)
+    starts = ends - sizes // width
+
+    def stored(at: np.ndarray, size: int) -> np.ndarray:
+        return np.ascontiguousarray(values[at[:, None] + np.arange(size // width)]).view(f"<u{size}").ravel()
+
+    heads = stored(starts, _LENGTH)
+    if (heads != sizes - _LENGTH - 2 * _SUM).any() or (masked(crc32c(heads.view(np.uint8), np.full(len(heads), _LENGTH))) != stored(starts + _LENGTH // width, _SUM)).any():
         raise ValueError("a record's length is damaged")
-    lengths = heads.astype(np.int64) // 4
-    ids = values[np.repeat(starts + _HEAD - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())]
-    if (masked(crc32c(ids.view(np.uint8), lengths * 4)) != values[ends - 1]).any():
+    lengths = heads.astype(np.int64) // width
+    ids = values[np.repeat(starts + head - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())]
+    if (masked(crc32c(ids.view(np.uint8), lengths * width)) != stored(ends - foot, _SUM)).any():
         raise ValueError("a record's data are damaged")
-    return lengths, ids
+    return lengths, ids.astype("<u4", copy=False)
 
 
 def write_records(documents: DataFrame, vocabulary_json: str, folder: str, end: int = 0, text: str = "text") -> DataFrame:
@@ -124,13 +136,15 @@ def write_records(documents: DataFrame, vocabulary_json: str, folder: str, end:
     filesystem.create_dir(f"{path}/records")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, name = word_encoder(vocabulary.value), TaskContext.get().partitionId(), f"records/{uuid.uuid4().hex}"
+        encoder, shard = word_encoder(vocabulary.value), TaskContext.get().partitionId()
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else 4
+        name = f"records/{uuid.uuid4().hex}.u{width}"
         store, at = fs.FileSystem.from_uri(folder)
         offset = first = 0
         with store.open_output_stream(f"{at}/{name}") as out:
             for piece in pieces(batches, "text"):
                 lengths, ids = encoder.encode(piece["text"], end)
-                data, sizes = framed(lengths, ids)
+                data, sizes = framed(lengths, ids, width)
                 out.write(data)
                 n = len(sizes)
                 yield pa.record_batch([piece["doc_id"], pa.array([shard] * n, pa.int32()), pa.array([name] * n), pa.array(offset + np.cumsum(sizes) - sizes),
@@ -163,7 +177,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 while j < batch.num_rows and files[j] == name and offsets[j] == offsets[j - 1] + sizes[j - 1] and offsets[j] + sizes[j] - offsets[i] <= READ_BYTES:
                     j += 1
                 data = np.frombuffer(file.read_at(int(sizes[i:j].sum()), int(offsets[i])), np.uint8)
-                lengths, ids = unframed(data, sizes[i:j])
+                lengths, ids = unframed(data, sizes[i:j], int(name[-1]))
                 bounds = pa.array(np.concatenate([[0], np.cumsum(lengths * 4)]), pa.int32())
                 packed = pa.Array.from_buffers(pa.binary(), j - i, [None, bounds.buffers()[1], pa.py_buffer(ids)])
                 yield pa.record_batch([batch["doc_id"][i:j], batch["start"][i:j], pa.array(lengths), packed], ["doc_id", "start", "n_tokens", "ids"])

@@ -56,13 +56,25 @@ def test_counts_and_records_match_the_tokenizer(spark, work_dir):
     assert [r.start for r in shuffled] == sorted((r.start for r in rows if r.doc_id == 5), reverse=True)
 
 
-def test_damaged_records_are_found():
-    assert crc32c(np.frombuffer(b"123456789", np.uint8), np.array([9])).tolist() == [0xE3069283]
-    data, sizes = framed(np.array([3, 1]), np.array([7, 8, 9, 0], np.uint32))
-    assert unframed(data, sizes)[1].tolist() == [7, 8, 9, 0]
+def plain_crc32c(data):
+    crc = 0xFFFFFFFF
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = crc >> 1 ^ (0x82F63B78 if crc & 1 else 0)
+    return crc ^ 0xFFFFFFFF
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_damaged_records_are_found(width):
+    assert plain_crc32c(b"123456789") == 0xE3069283
+    strings = [b"123456789", b"", b"a", b"ab", b"abc", b"abcd", b"x" * 700]
+    assert crc32c(np.frombuffer(b"".join(strings), np.uint8), np.array(list(map(len, strings)))).tolist() == [plain_crc32c(x) for x in strings]
+    data, sizes = framed(np.array([3, 1]), np.array([7, 8, 60_000, 0], np.uint32), width)
+    assert unframed(data, sizes, width)[1].tolist() == [7, 8, 60_000, 0]
     data[14] ^= 1
     with pytest.raises(ValueError, match="data are damaged"):
-        unframed(data, sizes)
+        unframed(data, sizes, width)
 
 
 @pytest.mark.parametrize("frequent", [400_000, 3, 0])
