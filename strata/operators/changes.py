@@ -11,31 +11,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from strata.functions.json import json_object, string_field
 from strata.operators.columns import evaluate_once
 from strata.schemas import RESIDENT_DOCUMENT, RESIDENT_FIELDS
 
 _KEY = T.StructType([T.StructField("payload", T.StructType([T.StructField("id", T.StringType())]))])
-_OID = T.StructType([T.StructField("$oid", T.StringType())])
 _ENVELOPE = T.StructType([T.StructField("payload", T.StructType([
     T.StructField("after", T.StringType()),
     T.StructField("updateDescription", T.StringType()),
     T.StructField("ts_ms", T.LongType()),
 ]))])
-# The after-image with its ObjectId, for decoders that take the id from the document.
-_AFTER_WITH_ID = T.StructType([T.StructField("_id", _OID)] + list(RESIDENT_DOCUMENT.fields))
+# The after-image with the text of its ObjectId, for decoders that take the id from the document.
+_AFTER_WITH_ID = T.StructType([T.StructField("_id", T.StringType())] + list(RESIDENT_DOCUMENT.fields))
 
 
-def decode_messages(df: DataFrame) -> DataFrame:
-    """Message key and value bytes as UTF-8 text, other message columns unchanged."""
-    return df.withColumn("key", F.col("key").cast("string")).withColumn(
-        "value", F.col("value").cast("string"))
+def object_id(text: Column) -> Column:
+    """The ``$oid`` of an ObjectId written as JSON text, if it is a string."""
+    return string_field(json_object(text), "$oid")
 
 
 def extract_change_key(key: Column) -> Column:
     """The ObjectId text held in ``payload.id`` of a message key; null when absent or bare."""
-    k = F.from_json(key.cast("string"), _KEY)
-    id_text = k["payload"]["id"]
-    return F.when(id_text.rlike(r'"\$oid"\s*:\s*"'), F.from_json(id_text, _OID)["$oid"])
+    return object_id(F.from_json(key.cast("string"), _KEY)["payload"]["id"])
 
 
 def extract_envelope(value: Column) -> Column:
@@ -56,12 +53,6 @@ def parse_after_image(after: Column) -> Column:
     return F.from_json(after, RESIDENT_DOCUMENT)
 
 
-def drop_empty_messages(messages: DataFrame) -> DataFrame:
-    """Keep messages that carry a change: a value (tombstones have none) and a key whose
-    ``payload.id`` holds an ObjectId."""
-    return messages.filter(F.col("value").isNotNull() & extract_change_key(F.col("key")).isNotNull())
-
-
 def change_envelopes(messages: DataFrame) -> DataFrame:
     """Decodable change messages as ``id, op, seq, partition, offset, after`` (after as text),
     plus the message columns ``topic`` and ``timestamp``.
@@ -103,17 +94,15 @@ def decode_keyless_changes(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(messages.filter(F.col("value").isNotNull()),
                            extract_envelope(F.col("value")).alias("p"), "partition", "offset")
     base = evaluate_once(
-        parsed.filter(F.col("p.ts_ms").isNotNull()
-                      & F.col("p.after").rlike(r'"_id"\s*:\s*\{\s*"\$oid"\s*:\s*"')),
+        parsed.filter(F.col("p.ts_ms").isNotNull() & F.col("p.after").isNotNull()),
         F.from_json(F.col("p.after"), _AFTER_WITH_ID).alias("doc"),
         F.col("p.ts_ms").alias("timestamp"),
         F.when(F.col("p.updateDescription").isNotNull(), F.lit("update"))
         .otherwise(F.lit("insert")).alias("transaction"),
         "partition", "offset")
-    return (base.filter(F.col("doc._id.$oid").isNotNull())
-            .select(F.col("doc._id.$oid").alias("id"),
-                    *[F.col("doc")[f].alias(f) for f in RESIDENT_FIELDS],
-                    "timestamp", "transaction", "partition", "offset"))
+    named = evaluate_once(base, object_id(F.col("doc._id")).alias("id"), *base.columns)
+    return named.filter(F.col("id").isNotNull()).select(
+        "id", *[F.col("doc")[f].alias(f) for f in RESIDENT_FIELDS], "timestamp", "transaction", "partition", "offset")
 
 
 def quarantine_change_messages(messages: DataFrame) -> DataFrame:

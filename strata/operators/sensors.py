@@ -5,13 +5,11 @@ A message key is the device name; the value is JSON ``{"temp", "humd", "time_sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
+from strata.functions.json import json_object, number_field, string_field
 from strata.operators.columns import evaluate_once
 
-_READING = T.StructType([T.StructField("temp", T.DoubleType()),
-                         T.StructField("humd", T.DoubleType()),
-                         T.StructField("time_stamp", T.StringType())])
 # The latest instant that a timestamp can hold, in seconds.
 _MOST_SECONDS = (2**63 - 1) // 1_000_000
 # Plausible ranges, bounds included.
@@ -21,22 +19,18 @@ HUMD_RANGE = (0.0, 100.0)
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
 
-def _reading(text: Column) -> Column:
-    """The JSON object of a message value.  Numbers in quotes and times without them are null."""
-    r = F.from_json(text, _READING)
-    quoted = lambda name: text.rlike(rf'"{name}"\s*:\s*"')
-    return F.when(r.isNotNull(), F.struct(
-        F.when(~quoted("temp"), r["temp"]).alias("temp"), F.when(~quoted("humd"), r["humd"]).alias("humd"),
-        F.when(quoted("time_stamp"), r["time_stamp"]).alias("time_stamp")))
+def _reading(value: Column) -> Column:
+    """``temp``, ``humd`` (JSON numbers) and ``time_stamp`` (a JSON string) of a variant; other types are null."""
+    return F.struct(number_field(value, "temp").alias("temp"), number_field(value, "humd").alias("humd"),
+                    string_field(value, "time_stamp").alias("time_stamp"))
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
     """``temp, humd`` (JSON numbers as double, else null) and ``time_stamp`` (JSON text) of
     every message, with its partition and offset.  Values that are not JSON objects give
     nulls; every message gives a row."""
-    r = _reading(F.col("value").cast("string"))
-    return messages.select(r["temp"].alias("temp"), r["humd"].alias("humd"),
-                           r["time_stamp"].alias("time_stamp"), "partition", "offset")
+    read = evaluate_once(messages, json_object(F.col("value").cast("string")).alias("v"), "partition", "offset")
+    return read.select(_reading(F.col("v")).alias("r"), "partition", "offset").select("r.*", "partition", "offset")
 
 
 def parse_reading_time(t: Column) -> Column:
@@ -74,8 +68,9 @@ def classify_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     # it runs as a hash aggregate, partially before the shuffle.
     m = messages.distinct() if dedupe else messages
     text = F.col("value").cast("string")
-    r = _reading(text)
-    is_object = F.json_object_keys(text).isNotNull()
+    m = evaluate_once(m, json_object(text).alias("v"), *m.columns)
+    m = evaluate_once(m, _reading(F.col("v")).alias("r"), F.col("v").isNotNull().alias("is_object"), *m.columns[1:])
+    r, is_object = F.col("r"), F.col("is_object")
     ts = parse_reading_time(r["time_stamp"])
     reason = (F.when(F.col("key").isNull(), F.lit("no_device"))
               .when(F.col("value").isNull(), F.lit("no_value"))
@@ -122,3 +117,15 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
 def in_time(readings: DataFrame) -> DataFrame:
     """Readings that arrived at most ten minutes after they were taken."""
     return readings.filter(F.col("arrival") <= F.col("reading_ts") + F.expr(LATE_AFTER))
+
+
+def minute_window_summary(readings: DataFrame) -> DataFrame:
+    """Per device and one-minute window of reading time: count and temperature/humidity
+    statistics."""
+    return (readings.groupBy("device", F.window("reading_ts", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"),
+                 F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
+                 F.avg("humd").alias("avg_humd"))
+            .select("device", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "readings", "avg_temp", "min_temp",
+                    "max_temp", "avg_humd"))

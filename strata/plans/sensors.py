@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.functions.dates import utc_date, utc_hour_start
 from strata.operators.ordering import ordered_within_key
 from strata.operators.sensors import (
-    LATE_AFTER, classify_readings, clean_readings, dedup_readings, in_time, parse_readings,
+    LATE_AFTER, classify_readings, clean_readings, dedup_readings, in_time, minute_window_summary, parse_readings,
     quarantine_readings,
 )
 from strata.sources.tables import read_table, spread
@@ -66,18 +66,6 @@ def sensor_latest_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("device", "r.reading_ts", "r.arrival", "r.temp", "r.humd"))
 
 
-def minute_window_summary(readings: DataFrame) -> DataFrame:
-    """Per device and one-minute window of reading time: count and temperature/humidity
-    statistics."""
-    return (readings.groupBy("device", F.window("reading_ts", "1 minute").alias("w"))
-            .agg(F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"),
-                 F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
-                 F.avg("humd").alias("avg_humd"))
-            .select("device", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "readings", "avg_temp", "min_temp",
-                    "max_temp", "avg_humd"))
-
-
 def sensor_minute_windows_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute tumbling windows over in-time readings, computed as a batch."""
     return minute_window_summary(sensor_in_time(spark, tables_dir))

@@ -18,7 +18,7 @@ from strata.plans.residents import full_load, silver_rows
 from strata.schemas import BRONZE_COLUMNS, SILVER_AS_OF, SILVER_COLUMNS
 from strata.session import ensure_checkpoint_dir, new_run_dir
 from strata.sources.layers import (
-    compact_layer, read_layer, read_layer_versions, resolve_layer, write_layer,
+    compact_layer, path_exists, read_layer, read_layer_versions, resolve_layer, write_layer,
 )
 from strata.sources.tables import table_stream_path
 from strata.streaming import cdc, sensors as sensor_streams
@@ -44,17 +44,6 @@ def rewrite_layer(spark: SparkSession, df: DataFrame, path: str) -> None:
     write_layer(df.checkpoint(eager=True), path)
 
 
-def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
-    """Whether there is something to read at ``path``."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
-
-
 def _load_before_stream(spark: SparkSession, tables_dir: str, lake: str) -> str:
     """Load the layers in full unless the change application has already started on them.
 
@@ -62,7 +51,7 @@ def _load_before_stream(spark: SparkSession, tables_dir: str, lake: str) -> str:
     them.  Returns the checkpoint's path.
     """
     checkpoint = f"{lake}/_checkpoints/apply"
-    if not _exists(spark, f"{checkpoint}/metadata", "text"):
+    if not path_exists(spark, f"{checkpoint}/metadata", "text"):
         full_load(spark, tables_dir, lake)
     return checkpoint
 
@@ -227,7 +216,7 @@ def load_or_merge(spark: SparkSession, source: DataFrame, target_path: str) -> D
     """Write ``source`` as the target when none exists; otherwise upsert it, replacing only
     rows it is strictly newer than and never deleting.  Delete markers and offsets stay, so
     changes older than a deletion are still recognised.  Returns the target afterwards."""
-    if not _exists(spark, target_path, "parquet"):
+    if not path_exists(spark, target_path, "parquet"):
         write_layer(source, target_path)
     else:
         target = latest_per_key(read_layer_versions(spark, target_path), ["id"],
@@ -240,7 +229,7 @@ def load_or_merge(spark: SparkSession, source: DataFrame, target_path: str) -> D
 def upsert_staged_changes(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Bronze from a full load, then the staged changes upserted into it (newer only)."""
     lake = _lake(spark, lake_dir, "staging")
-    if not _exists(spark, f"{lake}/bronze", "parquet"):
+    if not path_exists(spark, f"{lake}/bronze", "parquet"):
         full_load(spark, tables_dir, lake)
     staged = stage_changes(spark, tables_dir, lake)
     return load_or_merge(spark, staged_source(staged), f"{lake}/bronze").select(*BRONZE_COLUMNS)
@@ -252,10 +241,7 @@ def refresh_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     advance; the silver table afterwards."""
     lake = _lake(spark, lake_dir, "staging")
     bronze = upsert_staged_changes(spark, tables_dir, lake)
-    target = read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS)
-    merged = upsert_newer(target, silver_columns(bronze, as_of), "id", "timestamp")
-    rewrite_layer(spark, merged, f"{lake}/silver")
-    return read_layer(spark, f"{lake}/silver").select(*SILVER_COLUMNS)
+    return load_or_merge(spark, silver_columns(bronze, as_of), f"{lake}/silver").select(*SILVER_COLUMNS)
 
 
 # --- sensors -------------------------------------------------------------------------------
@@ -282,10 +268,10 @@ def ingest_sensors_raw(spark: SparkSession, tables_dir: str, lake_dir: str | Non
 
 def sensor_minute_windows(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                           trigger: str | None = None) -> DataFrame:
-    """One-minute windows per device over in-time readings, maintained by a stream."""
+    """One-minute windows per device over in-time readings, kept current by a stream."""
     lake = _lake(spark, lake_dir, "sensors")
     q = sensor_streams.start_minute_window_stream(spark, _sensor_source(tables_dir),
-                                                  f"{lake}/minute_windows",
+                                                  f"{lake}/window_readings", f"{lake}/minute_windows",
                                                   f"{lake}/_checkpoints/minute_windows",
                                                   trigger=trigger)
     drain(q, trigger)

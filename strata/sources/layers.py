@@ -24,6 +24,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether there is something to read at ``path``."""
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return False
+        raise
+
+
 def _stored(df: DataFrame) -> DataFrame:
     if SEQ_OFFSET not in df.columns:
         df = df.withColumn(SEQ_OFFSET, F.lit(-1).cast("bigint"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.operators.sensors import classify_readings, in_time, parse_readings
+from strata.operators.sensors import READING_COLUMNS, clean_readings, dedup_readings, in_time, minute_window_summary, parse_readings
 from strata.operators.versions import latest_per_key
 from strata.sources.messages import read_topic_stream
 from strata.streaming.runner import with_trigger
 
+# Seconds of a UTC day.
+DAY = 86_400
+
 
 def append_stream(rows: DataFrame, out_path: str, checkpoint: str, out_format: str = "parquet",
                   trigger: str | None = None):
@@ -33,57 +36,49 @@ def start_ingest_stream(spark: SparkSession, source: str, out_path: str, checkpo
     return append_stream(rows, out_path, checkpoint, trigger=trigger)
 
 
-def _mean(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(values) > 0, total / F.size(values))
-
-
-def minute_windows_from_sets(df: DataFrame) -> DataFrame:
-    temps = F.filter(F.transform("readings_set", lambda r: r["temp"]), lambda t: t.isNotNull())
-    humds = F.filter(F.transform("readings_set", lambda r: r["humd"]), lambda h: h.isNotNull())
-    return df.select("device", F.col("w.start").alias("window_start"),
-                     F.col("w.end").alias("window_end"),
-                     F.size("readings_set").cast("bigint").alias("readings"),
-                     _mean(temps).alias("avg_temp"), F.array_min(temps).alias("min_temp"),
-                     F.array_max(temps).alias("max_temp"), _mean(humds).alias("avg_humd"))
-
+def minute_window_batch(readings_path: str, windows_path: str):
+    """``foreachBatch`` writer: store a batch's readings, then recompute the windows that they fall into.
 
-def minute_window_batch(out_path: str):
-    """``foreachBatch`` writer: the windows a batch updated, as partition ``batch=<id>``."""
+    A reading delivered again, in this batch or a later one, falls into the same window, whose readings are then read back from the
+    table: the first delivery decides whether the reading came in time, in whatever order deliveries are read.  Both
+    tables are written by batch, so a replayed batch replaces its own rows.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        (minute_windows_from_sets(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_path))
+        spark = batch.sparkSession
+        good = clean_readings(batch, keep_value=True, dedupe=False)
+        day = F.date_format(F.timestamp_seconds(F.floor(F.unix_seconds("reading_ts") / DAY) * DAY), "yyyyMMdd").alias("day")
+        _write_batch(good.select("*", day), readings_path, batch_id, "day")
+        stored = spark.read.schema(good.select("*", day).schema.add("batch", "long")).parquet(readings_path)
+        minute = F.floor(F.unix_seconds("reading_ts") / 60)
+        touched = stored.filter(F.col("batch") == batch_id).select("device", "day", minute.alias("minute")).distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]  # of one batch: they prune the table's folders
+        again = stored.filter(F.col("day").isin(days)).withColumn("minute", minute).join(touched, ["device", "day", "minute"], "left_semi")
+        current = minute_window_summary(in_time(dedup_readings(again.select(*READING_COLUMNS, "value"))))
+        start = F.timestamp_seconds(F.col("minute") * 60).alias("window_start")
+        # A window may lose its only reading, when a late first delivery turns up; it then stays without readings.
+        _write_batch(touched.select("device", start).join(current, ["device", "window_start"], "left"), windows_path, batch_id)
     return run
 
 
-def start_minute_window_stream(spark: SparkSession, source: str, out_path: str,
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *partition_by).parquet(path))
+
+
+def start_minute_window_stream(spark: SparkSession, source: str, readings_path: str, windows_path: str,
                                checkpoint: str, fmt: str = "parquet",
-                               options: dict | None = None, trigger: str | None = None,
-                               watermark: str | None = None):
+                               options: dict | None = None, trigger: str | None = None):
     """One-minute tumbling windows per device over in-time readings, kept current.
 
-    Each window holds the set of its distinct readings (by value bytes), so a reading
-    delivered twice, in one batch or in two, counts once, and there is only one stateful
-    operator, which lets the query emit updated windows every batch.
-
-    By default every window stays open, which is exact for any arrival order; the state grows
-    with the number of windows.  A ``watermark`` (as "15 minutes") closes windows that far behind
-    the newest reading time; use it only where no device's clock runs ahead and no partition
-    lags, since both would drop valid readings.
+    The stream itself holds no state: readings are kept in a table by day, and a batch reads back only the days it touches.
     """
     stream = read_topic_stream(spark, source, fmt, options)
-    good = in_time(classify_readings(stream, dedupe=False).filter(F.col("reason").isNull()))
-    if watermark is not None:
-        good = good.withWatermark("reading_ts", watermark)
-    sets = (good.groupBy("device", F.window("reading_ts", "1 minute").alias("w"))
-            .agg(F.collect_set(F.struct("value", "temp", "humd")).alias("readings_set")))
-    writer = (sets.writeStream.outputMode("update").foreachBatch(minute_window_batch(out_path))
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(minute_window_batch(readings_path, windows_path)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-def read_minute_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current windows: the latest emitted version of each (device, window_start)."""
-    rows = spark.read.parquet(out_path)
-    return latest_per_key(rows, ["device", "window_start"], ["batch"]).drop("batch")
+def read_minute_windows(spark: SparkSession, windows_path: str) -> DataFrame:
+    """Current windows: the latest version of each (device, window_start) that holds readings."""
+    rows = spark.read.parquet(windows_path)
+    current = latest_per_key(rows, ["device", "window_start"], ["batch"]).filter("readings is not null")
+    return current.select("device", "window_start", "window_end", "readings", "avg_temp", "min_temp", "max_temp", "avg_humd")

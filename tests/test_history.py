@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from strata.functions.json import field_types, json_object, number_field, string_field
 from strata.operators.intervals import membership_spans, with_union_start
-from strata.plans import medications, resident_history
+from strata.plans import change_log, erasure, medications, resident_history
+from strata.schemas import RESIDENT_FIELDS
 from strata.sources.tables import table_path
 
 
@@ -127,3 +129,33 @@ def test_json_fields_keep_their_types(spark):
     assert [(r.n, r.s) for r in rows] == [(4.0, "x"), (4.5, None)] + [(None, None)] * 8
     assert [r.is_object for r in rows] == [True] * 3 + [False] * 6 + [True]
     assert rows[9].types == []
+
+
+def test_messages_belong_to_their_key_or_their_document(spark):
+    key = lambda i: json.dumps({"payload": {"id": i}})
+    value = lambda i: json.dumps({"payload": {"after": json.dumps({"_id": {"$oid": i}})}})
+    rows = [(key('{"$oid": "a"}'), value("x"), "a"), (key('{"$oid": "a"}'), None, "a"), (key("bare"), '{"payl', "bare"), (key('{"$oid": 5}'), None, '{"$oid": 5}'),
+            ("{}", value("x"), "x"), ("{}", value(5), None), ("{}", None, None), (None, "", None)]
+    found = spark.createDataFrame(rows, "key string, value string, owner string").select("owner", erasure.message_owner(F.col("key"), F.col("value")).alias("found"))
+    assert all(r.owner == r.found for r in found.collect())
+
+
+def test_erasing_leaves_markers_only_and_can_be_repeated(spark, tables_root, work_dir):
+    tables, lake = f"{tables_root}/odd", f"{work_dir}/lake"
+    deleted = {r.id for r in change_log.deleted_residents(spark, tables).collect()}
+    archive = erasure.erase_deleted_residents(spark, tables, lake)
+    everything = change_log.messages(spark, tables).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    owner = erasure.message_owner(F.col("key"), F.col("value"))
+    kept = [r for r in everything.withColumn("owner", owner).collect() if r.owner not in deleted]
+    count = lambda rows: Counter((r.key, r.value) for r in rows)
+    first = count(archive.collect())
+    assert deleted and 0 < len(kept) < everything.count() and first == count(kept)
+    for table in ("raw", "silver", "snapshots"):
+        assert not deleted & {r.id for r in spark.read.parquet(f"{lake}/{table}").select("id").collect()}
+    markers = spark.read.parquet(f"{lake}/bronze").filter("transaction = 'delete'").collect()
+    assert {r.id for r in markers} == deleted and all(r[f] is None for r in markers for f in RESIDENT_FIELDS)
+    # A run that stopped while the archive was being replaced left a marked copy and half a table.
+    spark.createDataFrame([("copied",)], "state string").write.mode("overwrite").text(f"{lake}/archive_next/state")
+    archive.write.mode("overwrite").parquet(f"{lake}/archive_next/rows")
+    spark.read.parquet(f"{lake}/archive_next/rows").limit(1).write.mode("overwrite").parquet(f"{lake}/archive")
+    assert count(erasure.erase_deleted_residents(spark, tables, lake).collect()) == first

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import os
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,21 +136,27 @@ def _arrival_slices(spark, tables, name, folder, parts=6):
 def test_minute_windows_stream_equals_batch(spark, tables, work_dir):
     src, out, cp = f"{work_dir}/topic", f"{work_dir}/windows", f"{work_dir}/cp"
     _arrival_slices(spark, tables, "sensor_messages", src)
-    drain(sensor_streams.start_minute_window_stream(spark, src + "/*", out, cp,
+    drain(sensor_streams.start_minute_window_stream(spark, src + "/*", f"{work_dir}/readings", out, cp,
                                                     options=ONE_FILE_PER_BATCH), None)
     got = sensor_streams.read_minute_windows(spark, out).collect()
     want = sensors.sensor_minute_windows_batch(spark, tables).collect()
     assert canon(got, digits=6) == canon(want, digits=6)
 
 
-def test_minute_windows_without_watermark_accept_any_order(spark, tables, work_dir):
-    src, out, cp = f"{work_dir}/topic", f"{work_dir}/windows", f"{work_dir}/cp"
-    _copy_parts(spark, tables, "sensor_messages", src, range(5))
-    drain(sensor_streams.start_minute_window_stream(spark, src + "/*", out, cp,
-                                                    options=ONE_FILE_PER_BATCH, watermark=None), None)
-    got = sensor_streams.read_minute_windows(spark, out).collect()
-    want = sensors.sensor_minute_windows_batch(spark, tables).collect()
-    assert canon(got, digits=6) == canon(want, digits=6)
+def _reading(offset, value, arrival_minute):
+    """A made-up sensor message; its arrival is given in minutes after the reading."""
+    return bytearray(b"th-1"), bytearray(value, "utf8"), "t", 0, offset, dt.datetime(2024, 3, 1, 0, arrival_minute), 0
+
+
+def test_first_delivery_decides_whether_a_reading_is_in_time(spark, work_dir):
+    value, other = ('{"temp": %d, "time_stamp": "2024-03-01 00:00:00"}' % n for n in (20, 30))
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    # The resend is read first and carries an earlier arrival than the late first delivery.
+    for name, rows in (("a", [_reading(2, value, 1), _reading(3, other, 2)]), ("b", [_reading(1, value, 50)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work_dir}/topic/{name}")
+        drain(sensor_streams.start_minute_window_stream(spark, f"{work_dir}/topic/*", f"{work_dir}/readings", f"{work_dir}/windows", f"{work_dir}/cp"), None)
+        found = sensor_streams.read_minute_windows(spark, f"{work_dir}/windows").collect()
+        assert [(r.readings, r.avg_temp) for r in found] == ([(2, 25.0)] if name == "a" else [(1, 30.0)])
 
 
 def test_crash_between_commits_is_repaired_by_replay(spark, tables, work_dir):
