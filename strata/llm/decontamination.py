@@ -6,8 +6,8 @@ window contains one whole block, and blocks do not overlap, so the automaton gro
 A document is scanned once; around each block found, the match is followed to both sides, and words in runs
 of at least a window are hit.  Hits are mapped back to the text as it was.
 
-The benchmark is the query set and goes to every worker; :data:`MAX_BENCHMARK_BYTES` bounds its size, and a larger
-one is an error, not a partial answer.
+The benchmark is the query set and goes to every worker, in parts of about :data:`PART_BYTES`.  A larger benchmark takes a scan
+for each part; the documents are stored between scans, with what was found so far.
 
 Defined results: null and empty texts have no words and no hits; items without words are never found; texts of items
 with equal ids count as one item; items without an id are found but not listed; repeated rows and other columns stay.
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata.llm.arrow_text import pieces
+from strata.llm.bound_columns import unused
+from strata.session import new_run_dir
 
 WINDOW = 10
-MAX_BENCHMARK_BYTES = 32_000_000
+PART_BYTES = 32_000_000
 
 _BLOCK = WINDOW // 2
 #: Bytes of words as they are compared; all others, ASCII without letters and digits, become blanks.
@@ -116,28 +118,46 @@ def _spans(data: bytes, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` (ids as text, sorted) and ``spans`` (hit characters) to every document."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; at most {MAX_BENCHMARK_BYTES} can be searched at once")
-    rows = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).distinct().collect()
-    items = documents.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, rows), key=str)))
-    added = [StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())),
-             StructField("spans", ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])))]
+    spark = documents.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+    kept = [f.name for f in documents.schema if f.name not in ("n_words", "n_hit", "items", "spans")]
+    runs = unused("runs", kept)
+    found = documents.select([f"`{n}`" for n in kept])
+    for part in range(parts):
+        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
+        found = _search(found, tuple(sorted(map(tuple, rows), key=str)), text, runs)
+        if part < parts - 1:
+            at = new_run_dir(spark, "benchmark")
+            found.write.parquet(at)
+            found = spark.read.parquet(at)
+    return found.drop(runs)
+
+
+def _search(documents: DataFrame, rows: tuple[tuple[str | None, str], ...], text: str, so_far: str) -> DataFrame:
+    """Search one part of the benchmark; hits of earlier parts are in the column ``so_far`` and in ``items``."""
+    items = documents.sparkSession.sparkContext.broadcast(rows)
+    pairs = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
+    added = [StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())), StructField("spans", pairs), StructField(so_far, pairs)]
     names = [f.name for f in added]
+    has_earlier = so_far in documents.columns
     kept = [f for f in documents.schema if f.name not in names]
+    arrow_pairs = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = benchmark_index(items.value)
         for piece in pieces(batches, text):
-            n_words, n_hit, ids, spans = [], [], [], []
-            for value in piece[text].cast(pa.binary()).to_pylist():
+            n_words, n_hit, ids, spans, all_runs = [], [], [], [], []
+            earlier = zip(piece[so_far].to_pylist(), piece["items"].to_pylist(), strict=True) if has_earlier else [((), ())] * piece.num_rows
+            for value, (old_runs, old_ids) in zip(piece[text].cast(pa.binary()).to_pylist(), earlier, strict=True):
                 n, runs, found = index.find(value or b"")
-                runs = _joined(runs)
+                runs = _joined(runs + [(r["start"], r["end"]) for r in old_runs])
                 n_words.append(n)
                 n_hit.append(sum(b - a for a, b in runs))
-                ids.append(sorted({index.ids[i] for i in found} - {None}))
+                ids.append(sorted({index.ids[i] for i in found} - {None} | set(old_ids)))
                 spans.append(_spans(value, runs) if runs else [])
-            yield pa.record_batch([*piece.columns, pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(ids, pa.list_(pa.string())),
-                                   pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], [*piece.schema.names, *names])
+                all_runs.append([{"start": a, "end": b} for a, b in runs])
+            yield pa.record_batch([*(piece[f.name] for f in kept), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(ids, pa.list_(pa.string())),
+                                   pa.array(spans, arrow_pairs), pa.array(all_runs, arrow_pairs)], [*(f.name for f in kept), *names])
 
-    return documents.select([f"`{f.name}`" for f in kept]).mapInArrow(run, StructType(kept + added))
+    return documents.mapInArrow(run, StructType(kept + added))

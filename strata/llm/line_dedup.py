@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared by their lower-cased words.  Equal lines count as one.  Each distinct line has a SimHash fingerprint
-over its distinct words, cut into :data:`BLOCKS` blocks: lines that differ in fewer bits than there are blocks share a block for sure.
-In ordinary lines one other word changes more bits, but leaves the first or the second half of the words as it is.
-Lines that share a block or a half are candidates if they differ in at most :data:`MOST_BITS` bits.  Candidates are verified by the edit
-similarity of their texts.  Of each group of linked lines only the first occurrence stays, by document id and line number.
+Lines are compared by their lower-cased words.  Equal lines count as one.  Each distinct line has a SimHash fingerprint over its
+words, and is cut into blocks of consecutive words, each with a SimHash of its own.  A changed word changes one block,
+so lines of as many words that differ in fewer words than they have blocks share one (pigeonhole).  Halves serve lines
+with a word more or less, which moves the words behind it.  Lines that share a block are candidates if their fingerprints are as near
+as those of lines with two changed words mostly are.  Candidates are verified by the edit similarity of their texts.  Of each
+group of linked lines only the first occurrence stays, by document id and line number.
 
 Defined results: null texts stay null; lines without letters and numbers stay; a document may be left with an empty
 text; documents equal in id and text count as one and keep the same lines; null ids come first; other columns stay.
@@ -21,17 +22,34 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.llm.arrow_text import mixed, pieces, plain_words, ragged, span_hashes
+from strata.llm.bound_columns import unused
 from strata.llm.edit_distance import edit_distance
 from strata.llm.linking import sorted_groups, spanning_links, tiled
 from strata.operators.graph import linked_components
 from strata.session import new_run_dir
 
-#: Blocks of a fingerprint and bits of each, together at most 128 bits.
-BLOCKS, BLOCK_BITS = 4, 32
-#: Bits in which the fingerprints of similar lines may differ, and the edit similarity they must reach, in percent.
-MOST_BITS = 28
+#: Blocks of a line: as many as it has parts of :data:`BLOCK_WORDS` words, within these bounds.
+BLOCKS, BLOCK_WORDS = (3, 4), 8
+#: The edit similarity that similar lines must reach, in percent.
 LEAST_PERCENT = 80
 
+_BITS, _LENGTH_BITS = 128, 8  # of a fingerprint; the last bits of the second number hold how many words a line has
+_LENGTH = np.uint64((1 << _LENGTH_BITS) - 1)
+
+
+def _most_bits() -> np.ndarray:
+    """In how many bits the fingerprints of lines may differ, by the number of their words.
+
+    Two changed words turn a vote with a chance that falls with the number of voters; two standard deviations are added.
+    At least the bits for 30 words are allowed, as more words may change in a long line.
+    """
+    bits, words = _BITS - _LENGTH_BITS, np.clip(np.arange(1 << _LENGTH_BITS), 2, 30)
+    chance = np.arccos(1 - 2 / words) / np.pi
+    return np.ceil(bits * chance + 2 * np.sqrt(bits * chance * (1 - chance))).astype(np.int64)
+
+
+MOST_BITS = _most_bits()
+
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -57,24 +75,31 @@ def _bit_counts(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.concatenate([p.view(f"u{width // 8}").reshape(-1, lanes) for p in parts], axis=1).astype(np.int64)
 
 
-def fingerprints(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """SimHash of each line as two 64-bit numbers: every distinct word votes on every bit."""
-    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    order = np.lexsort((words, owner))
-    words, owner = words[order], owner[order]
-    new = np.concatenate([[True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
-    words, edges = words[new], np.searchsorted(owner[new], np.arange(len(edges)))
+def fingerprints(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """SimHash of each line as two 64-bit numbers, in which every word votes on every bit; the last bits tell how many voted.
+
+    Also returns a key for each block, from the votes of its words, its place and the length of its line, and the line it is of.
+    """
+    sizes = np.diff(edges)
+    count = np.minimum(np.clip(sizes // BLOCK_WORDS, *BLOCKS), sizes)
+    line, firsts = np.repeat(np.arange(len(sizes)), count), np.cumsum(count) - count
+    place = np.arange(len(line)) - firsts[line]
+    cuts = np.append(edges[:-1][line] + place * sizes[line] // count[line], edges[-1])
     out = []
     for salt in (1, 2):
-        votes = _bit_counts(mixed(words * np.uint64(2) + np.uint64(salt)), edges)
-        out.append(np.packbits(2 * votes > np.diff(edges)[:, None], axis=1).view(np.uint64).ravel())
-    return np.stack(out, axis=1)
+        votes = _bit_counts(mixed(words * np.uint64(2) + np.uint64(salt)), cuts)
+        if salt == 1:
+            blocks = np.packbits(2 * votes > np.diff(cuts)[:, None], axis=1).view(np.uint64).ravel()
+        out.append(np.packbits(2 * np.add.reduceat(votes, firsts) > sizes[:, None], axis=1).view(np.uint64).ravel())
+    out[1] = out[1] & ~_LENGTH | np.minimum(sizes, int(_LENGTH)).astype(np.uint64)
+    return np.stack(out, axis=1), mixed(blocks + (sizes[line] * 8 + place + 8).astype(np.uint64)).view(np.int64), line
 
 
-def _blocks(prints: np.ndarray) -> np.ndarray:
-    """A key for each block of each fingerprint."""
-    parts = prints.view(np.uint32).astype(np.uint64)
-    return mixed(parts + (np.arange(BLOCKS, dtype=np.uint64) << np.uint64(BLOCK_BITS))).view(np.int64)
+def near_prints(prints: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Which fingerprints are as near to one as those of similar lines."""
+    apart = prints ^ one
+    words = np.minimum(prints[:, 1] & _LENGTH, one[1] & _LENGTH).astype(np.int64)
+    return np.bitwise_count(apart[:, 0]).astype(np.int64) + np.bitwise_count(apart[:, 1] & ~_LENGTH) <= MOST_BITS[words]
 
 
 def _halves(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +133,7 @@ def _near_prints(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     for k in np.flatnonzero(np.diff(starts) > 1):
         a, b = int(starts[k]), int(starts[k + 1])
         mine = prints[a:b]
-        links += [(a + i, a + j) for i, j in spanning_links(b - a, lambda i, others, mine=mine: np.bitwise_count(mine[others] ^ mine[i]).sum(axis=1) <= MOST_BITS)]
+        links += [(a + i, a + j) for i, j in spanning_links(b - a, lambda i, others, mine=mine: near_prints(mine[others], mine[i]))]
     at = np.array(links, np.int64).reshape(-1, 2)
     pairs = np.unique(rows[:, 1][at], axis=0)
     pairs = pairs[pairs[:, 0] != pairs[:, 1]]
@@ -120,13 +145,13 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in sorted_groups(batches, "tile"):
         _, _, lines, words, edges = line_words(tile["text"].combine_chunks())
         names, first = np.unique(lines, return_index=True)
-        prints = fingerprints(words, edges)[first]
+        prints = fingerprints(words, edges)[0][first]
         values = [" ".join(_WORD.findall(t.lower())) for t in tile["text"].take(pa.array(first)).to_pylist()]
         sizes = np.array(list(map(len, values)))
 
         def near(i: int, others: np.ndarray, prints: np.ndarray = prints, values: list[str] = values, sizes: np.ndarray = sizes) -> np.ndarray:
             longer = np.maximum(sizes[others], sizes[i])
-            linked = (np.bitwise_count(prints[others] ^ prints[i]).sum(axis=1) <= MOST_BITS) & (100 * np.minimum(sizes[others], sizes[i]) >= LEAST_PERCENT * longer)
+            linked = near_prints(prints[others], prints[i]) & (100 * np.minimum(sizes[others], sizes[i]) >= LEAST_PERCENT * longer)
             for k in np.flatnonzero(linked):
                 linked[k] = 100 * edit_distance(values[i], values[others[k]]) <= (100 - LEAST_PERCENT) * longer[k]
             return linked
@@ -156,10 +181,10 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
                 continue
             sizes, line = np.diff(edges), line[new]
             words, edges = words[ragged(sizes, new)], np.concatenate([[0], np.cumsum(sizes[new])])
-            prints = fingerprints(words, edges)
+            prints, blocks, block_of = fingerprints(words, edges)
             halves, half_of = _halves(words, edges)
-            of = np.concatenate([np.repeat(np.arange(len(line)), BLOCKS), half_of])
-            yield pa.record_batch([pa.array(np.concatenate([_blocks(prints).ravel(), halves])), pa.array(line[of]), *(pa.array(p[of].view(np.int64)) for p in prints.T)], ["key", "line", "a", "b"])
+            of = np.concatenate([block_of, half_of])
+            yield pa.record_batch([pa.array(np.concatenate([blocks, halves])), pa.array(line[of]), *(pa.array(p[of].view(np.int64)) for p in prints.T)], ["key", "line", "a", "b"])
 
     at = new_run_dir(spark, "line-dedup")
     (source.mapInArrow(occurrences, f"line bigint, doc_id {id_type}, copy bigint, place int")
@@ -170,11 +195,13 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     members = clusters.unionByName(clusters.select(F.col("component").alias("u"), "component").distinct()).withColumnRenamed("u", "line")
     placed = tiled(members.join(first, "line"), "component", "line").select("tile", "line", F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"), F.col("first.place").alias("place"))
     texts = source.join(placed, source["doc_id"].eqNullSafe(placed["id"]) & source["copy"].eqNullSafe(placed["of"]))
+    # Comparing takes long for the few bytes of a tile, so partitions are not merged by size.
     links = (texts.select("tile", "line", F.get(F.split("text", "\n"), F.col("place")).alias("text"))
-             .repartition("tile").sortWithinPartitions("tile").mapInArrow(_similar, "u bigint, v bigint"))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile").sortWithinPartitions("tile").mapInArrow(_similar, "u bigint, v bigint"))
     groups = linked_components(links).withColumnRenamed("u", "line")
+    of_id, of_copy, places, copy = (unused(n, documents.columns) for n in ("of_id", "of_copy", "places", "copy"))
     kept = (first.join(groups, "line", "left").groupBy(F.coalesce("component", "line")).agg(F.min("first").alias("first"))
-            .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.copy").alias("_of")).agg(F.collect_list("first.place").alias("_kept")))
+            .groupBy(F.col("first.doc_id").alias(of_id), F.col("first.copy").alias(of_copy)).agg(F.collect_list("first.place").alias(places)))
     names = documents.columns
     added = [StructField("n_lines", LongType()), StructField("n_removed", LongType())]
     out = StructType([f for f in documents.schema if f.name not in ("n_lines", "n_removed")] + added)
@@ -182,7 +209,7 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text):
             owner, place, _, _, _ = line_words(piece[text])
-            lists, kept_places = piece[text].to_pylist(), [set(x or ()) for x in piece["_kept"].to_pylist()]
+            lists, kept_places = piece[text].to_pylist(), [set(x or ()) for x in piece[places].to_pylist()]
             gone: list[set[int]] = [set() for _ in lists]
             for i, k in zip(owner.tolist(), place.tolist(), strict=True):
                 if k not in kept_places[i]:
@@ -191,6 +218,6 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
             new = {text: pa.array(texts, pa.string()), "n_lines": pa.array(np.bincount(owner, minlength=len(lists))), "n_removed": pa.array(list(map(len, gone)), pa.int64())}
             yield pa.record_batch([new[n] if n in new else piece[n] for n in out.names], out.names)
 
-    marked = documents.withColumn("_copy", F.xxhash64(text))
-    joined = marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"]) & (marked["_copy"] == kept["_of"]), "left")
-    return joined.select([f"`{n}`" for n in names if n in out.names] + ["_kept"]).mapInArrow(clean, out)
+    marked = documents.withColumn(copy, F.xxhash64(text))
+    joined = marked.join(kept, marked["doc_id"].eqNullSafe(kept[of_id]) & (marked[copy] == kept[of_copy]), "left")
+    return joined.select([f"`{n}`" for n in names if n in out.names] + [places]).mapInArrow(clean, out)

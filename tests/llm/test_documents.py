@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import pytest
+
+from strata.llm import decontamination
 from strata.llm.decontamination import BenchmarkIndex, find_benchmark
 from strata.llm.edit_distance import edit_distance
 from strata.llm.line_dedup import deduplicate_lines
@@ -147,3 +149,35 @@ def test_toxic_words_are_known_by_their_beginnings(spark):
 @pytest.mark.parametrize("job", [deduplicate_lines, group_similar, judge_quality])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_with_typos_are_grouped_like_all_pairs(spark):
+    """Random made-up lines of 3 to 50 words, some with one or two typos, against the edit similarity of all pairs."""
+    choose = random.Random(6)
+    word = lambda: "".join(choose.choices("abcdefghijklmnop", k=choose.randint(5, 9)))
+    lines = []
+    for size in (3, 5, 8, 12, 20, 50):
+        for typos in (1, 2) * 8:
+            line = [word() for _ in range(size)]
+            other = list(line)
+            for at in choose.sample(range(size), typos):
+                other[at] = "z" + other[at][1:]
+            lines += [" ".join(line), " ".join(other)]
+    near = lambda a, b: 100 * edit_distance(a, b) <= 20 * max(len(a), len(b))
+    want = {i for i, line in enumerate(lines) if any(near(line, earlier) for earlier in lines[:i])}
+    rows = [(i, line, "x", 1, 2) for i, line in enumerate(lines)]
+    out = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string, copy string, places int, of_id int"))
+    found = {r.doc_id for r in out.collect() if r.n_removed and r["copy"] == "x"}
+    assert found <= want and len(found) >= 0.95 * len(want)
+
+
+def test_benchmark_searched_in_parts_gives_the_same(spark, monkeypatch):
+    choose = random.Random(9)
+    text = lambda n: " ".join(choose.choices("abcd", k=n))
+    items = spark.createDataFrame([(i, text(choose.randint(1, 25))) for i in range(40)] + [(None, text(12)), (3, None)], "item_id int, text string")
+    documents = spark.createDataFrame([(i, text(80), 5) for i in range(60)] + [(None, None, 5)], "doc_id int, text string, runs int")
+    whole = find_benchmark(documents, items)
+    want = sorted(map(str, whole.collect()))
+    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    parts = find_benchmark(documents, items)
+    assert sorted(map(str, parts.collect())) == want and parts.columns == whole.columns
