@@ -41,11 +41,12 @@ def _most_bits() -> np.ndarray:
     """In how many bits the fingerprints of lines may differ, by the number of their words.
 
     Two changed words turn a vote with a chance that falls with the number of voters; two standard deviations are added.
-    At least the bits for 30 words are allowed, as more words may change in a long line.
+    At least the bits for 30 words are allowed, as more words may change in a long line, and a third of all at most, since
+    lines of few words that share just one would all be linked otherwise.
     """
     bits, words = _BITS - _LENGTH_BITS, np.clip(np.arange(1 << _LENGTH_BITS), 2, 30)
     chance = np.arccos(1 - 2 / words) / np.pi
-    return np.ceil(bits * chance + 2 * np.sqrt(bits * chance * (1 - chance))).astype(np.int64)
+    return np.minimum(np.ceil(bits * chance + 2 * np.sqrt(bits * chance * (1 - chance))), bits // 3).astype(np.int64)
 
 
 MOST_BITS = _most_bits()

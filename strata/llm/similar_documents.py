@@ -133,7 +133,7 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80, text:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            sets = dict(zip(tile["set"].to_pylist(), shingle_sets(tile["text"].combine_chunks(), words), strict=True))
+            sets = {n: s for piece in pieces(iter(tile.to_batches())) for n, s in zip(piece["set"].to_pylist(), shingle_sets(piece["text"], words), strict=True)}
             names = [n for n, s in sets.items() if set_hash(s) == n]
             links = list(_link_sets([sets[n] for n in names], percent))
             yield pa.record_batch([pa.array([names[x[i]] for x in links], pa.int64()) for i in (0, 1)], ["u", "v"])
