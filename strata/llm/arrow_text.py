@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 
 #: Text handled at once, in bytes; a longer single text is handled alone.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 0
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -46,7 +46,7 @@ def joined_text(texts: pa.Array) -> tuple[str, np.ndarray]:
 def _classes() -> np.ndarray:
     """Letter, number, white space or other for every code point."""
     out = np.zeros(0x110000, np.uint8)
-    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    text = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
     for pattern, kind in ((r"\p{L}+", _LETTER), (r"\p{N}+", _NUMBER), (r"\s+", _SPACE)):
         for m in regex.finditer(pattern, text):
             for a, b in _code_ranges(m.start(), m.end()):
