@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from strata.session import ensure_checkpoint_dir
 
+#: A record with more than this fraction (one in so many) of all links is a hub; there are at most twice as many hubs.
+HUBS = 1000
+
 
 def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr") -> DataFrame:
     """``edges(node, attr)`` -> ``(node, component)`` where ``component`` is the smallest
@@ -28,11 +31,22 @@ def linked_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct().checkpoint()
     state = None
     while (now := tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())) != state:
-        state = now
+        state, many = now, now[0] / HUBS
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        links = (larger.join(smallest, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))
+        larger = _with_smallest(both.filter("v > u"), both, many).select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        links = (_with_smallest(larger, larger, many).select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))
                  .select("x.*").filter("u <> v").distinct().checkpoint())
     return links.select("u", F.col("v").alias("component"))
+
+
+def _with_smallest(rows: DataFrame, links: DataFrame, many: float) -> DataFrame:
+    """Add to ``rows(u, v)`` the smallest ``v`` that ``links`` have for their ``u``, as ``m``.
+
+    Records with more than ``many`` links are few: theirs is broadcast, and their rows are dealt by ``v`` too, so that
+    no task gets all rows of one record.
+    """
+    smallest = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    hubs = smallest.filter(F.col("n") > many).select("u", F.col("m").alias("of_hub"))
+    dealt = rows.join(F.broadcast(hubs), "u", "left").withColumn("part", F.when(F.col("of_hub").isNull(), 0).otherwise(F.pmod(F.xxhash64("v"), F.lit(HUBS)).cast("int") + 2))
+    others = smallest.select("u", "m", (F.col("n") > many).cast("int").alias("part"))
+    return dealt.join(others, ["u", "part"], "left").select("u", "v", F.coalesce("of_hub", "m").alias("m"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window, functions as F
 
-from strata.operators.graph import connected_components
+from strata.operators.graph import _with_smallest, connected_components, linked_components
 from strata.operators.ordering import ordered_within_key, prefix_max_before
 from strata.operators.versions import apply_changes, latest_per_key, upsert_newer
 
@@ -123,6 +124,31 @@ def test_long_chains_settle_in_any_order(spark):
         assert {r.node: r.component for r in got} == dict.fromkeys(chain, "n0000")
 
 
+def test_hubs_of_any_rank_join_their_records(spark):
+    # The first hub is the smallest of its group, the second the largest, and a third links both ways; two groups share a record.
+    links = [(0, i) for i in range(1, 400)] + [(9999, i) for i in range(1000, 1400)] + [(2500, i) for i in range(2300, 2700)] + [(399, 2300)]
+    got = {r.u: r.component for r in linked_components(spark.createDataFrame(links, "u bigint, v bigint")).collect()}
+    want = dict.fromkeys([*range(1, 400), *range(2300, 2700)], 0) | dict.fromkeys([*range(1001, 1400), 9999], 1000)
+    assert got == want
+
+
+def test_links_of_a_hub_are_dealt_over_tasks(spark):
+    links = spark.range(1, 4001).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v")).unionByName(
+        spark.range(5000, 5100).select(F.col("id").alias("u"), (F.col("id") + 1000).alias("v")))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = _with_smallest(links, links, 10).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(joined) == 4100 and all(r.m == (1 if r.u == 0 else r.v) for r in joined)
+    tasks = Counter(r.task for r in joined)
+    assert len(tasks) == 8 and max(tasks.values()) < 1000
+
+
 def test_epoch_text_and_json_types(spark):
     from strata.functions.dates import epoch_text_to_timestamp, keep_epoch_digits
     from strata.operators.changes import extract_change_key
