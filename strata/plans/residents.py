@@ -12,8 +12,9 @@ from strata.functions import (
 from strata.operators.graph import connected_components
 from strata.operators.profile import field_fill_rates
 from strata.operators.residents import silver_columns, to_bronze, to_raw
-from strata.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_AS_OF, SILVER_COLUMNS, SNAPSHOT_SEQ
+from strata.schemas import BRONZE_COLUMNS, RAW_COLUMNS, RESIDENT_DOCUMENT, SILVER_AS_OF, SILVER_COLUMNS, SNAPSHOT_SEQ
 from strata.session import ensure_checkpoint_dir, new_run_dir
+from strata.sources.documents import read_exported_lines
 from strata.sources.layers import write_layer, write_table
 from strata.sources.tables import read_table
 
@@ -37,6 +38,18 @@ def load_raw(spark: SparkSession, tables_dir: str, lake_dir: str | None = None)
     return spark.read.parquet(f"{lake}/raw").select(*RAW_COLUMNS)
 
 
+def load_exported_documents(spark: SparkSession, export_path: str, lake_dir: str | None = None) -> DataFrame:
+    """Load documents exported as JSON lines into the raw table, replacing it.
+
+    Lines that hold no whole document are kept unchanged in ``<lake>/raw_set_aside``.
+    """
+    lake = lake_dir or new_run_dir(spark, "residents")
+    lines = read_exported_lines(spark, export_path, RESIDENT_DOCUMENT)
+    write_table(lines.filter("document is null").select("line"), f"{lake}/raw_set_aside")
+    write_table(to_raw(lines.filter("document is not null").select("document.*")), f"{lake}/raw")
+    return spark.read.parquet(f"{lake}/raw").select(*RAW_COLUMNS)
+
+
 def load_bronze(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                 seq: int = SNAPSHOT_SEQ) -> DataFrame:
     """Stamp raw rows with the load sequence and 'insert', parse Birthday; write bronze."""
