@@ -31,3 +31,10 @@ def edit_distance(a: str, b: str) -> int:
         across = equal | falls
         rises, falls = down | (~(across | up) & full), up & across
     return distance
+
+
+def replaced_length(a: list[str], b: list[str]) -> int:
+    """What turning the words of ``a`` into those of ``b`` one by one costs at most: a quick upper bound of their edit distance."""
+    if len(a) != len(b):
+        return sum(map(len, a + b)) + len(a) + len(b)
+    return sum(max(len(x), len(y)) for x, y in zip(a, b, strict=True) if x != y)

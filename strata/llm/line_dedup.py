@@ -4,7 +4,8 @@ Lines are compared by their lower-cased words.  Equal lines count as one.  Each
 words, and is cut into blocks of consecutive words, each with a SimHash of its own.  A changed word changes one block,
 so lines of as many words that differ in fewer words than they have blocks share one (pigeonhole).  Halves serve lines
 with a word more or less, which moves the words behind it.  Lines that share a block are candidates if their fingerprints are as near
-as those of lines with two changed words mostly are.  Candidates are verified by the edit similarity of their texts.  Of each
+as those of lines with two changed words mostly are.  Candidates are verified by the edit similarity of their texts, among
+the lines that share a block only: chains of candidates would join most short lines of a large corpus.  Of each
 group of linked lines only the first occurrence stays, by document id and line number.
 
 Defined results: null texts stay null; lines without letters and numbers stay; a document may be left with an empty
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.llm.arrow_text import mixed, pieces, plain_words, ragged, span_hashes
 from strata.llm.bound_columns import unused
-from strata.llm.edit_distance import edit_distance
+from strata.llm.edit_distance import edit_distance, replaced_length
 from strata.llm.linking import sorted_groups, spanning_links, tiled
 from strata.operators.graph import linked_components
-from strata.session import new_run_dir
+from strata.session import ensure_checkpoint_dir, new_run_dir
 
 #: Blocks of a line: as many as it has parts of :data:`BLOCK_WORDS` words, within these bounds.
 BLOCKS, BLOCK_WORDS = (3, 4), 8
@@ -67,11 +69,17 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text, place, span_hashes(words, edges[:-1], edges[1:]).view(np.int64), words, edges
 
 
+@lru_cache
+def _spread(width: int) -> np.ndarray:
+    """For each number of as many bits as a 64-bit number has counters of ``width`` bits: its bits, each in a counter."""
+    lanes = 64 // width
+    return np.array([sum((v >> k & 1) << k * width for k in range(lanes)) for v in range(1 << lanes)], np.uint64)
+
+
 def _bit_counts(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """How many hashes of each group have each bit, with several counters added at once in a 64-bit number."""
     width = next(w for w in (8, 16, 32) if np.diff(edges).max() < 1 << w)  # bits of a counter
-    lanes = 64 // width
-    spread = np.array([sum((v >> k & 1) << k * width for k in range(lanes)) for v in range(1 << lanes)], np.uint64)
+    lanes, spread = 64 // width, _spread(width)
     parts = [np.add.reduceat(spread[(hashes >> np.uint64(bit) & np.uint64((1 << lanes) - 1)).astype(np.intp)], edges[:-1]) for bit in range(0, 64, lanes)]
     return np.concatenate([p.view(f"u{width // 8}").reshape(-1, lanes) for p in parts], axis=1).astype(np.int64)
 
@@ -119,42 +127,46 @@ def _halves(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between lines that share a key, from rows in the order of the key."""
+    """Groups of candidates among the lines that share a key, from rows in the order of key and line."""
     rest = np.zeros((0, 4), np.int64)
     for batch in batches:
         rows = np.concatenate([rest, np.stack([batch[c].to_numpy() for c in ("key", "line", "a", "b")], axis=1)])
-        starts = np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]]))
-        yield _near_prints(rows[:starts[-1]], starts)
-        rest = rows[starts[-1]:]
-    yield _near_prints(rest, np.array([0, len(rest)]))
+        rows = rows[np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])[:len(rows)]]
+        last = int(np.searchsorted(rows[:, 0], rows[-1, 0])) if len(rows) else 0
+        yield _near_prints(rows[:last])
+        rest = rows[last:]
+    yield _near_prints(rest)
 
 
-def _near_prints(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    prints, links = np.ascontiguousarray(rows[:, 2:]).view(np.uint64), []
+def _near_prints(rows: np.ndarray) -> pa.RecordBatch:
+    """Lines and their fingerprints with the group that each is in; groups of the same lines get the same number, whatever key they share."""
+    prints, group = np.ascontiguousarray(rows[:, 2:]).view(np.uint64), np.arange(len(rows))
+    starts = np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0], [True]])[:len(rows) + 1]) if len(rows) else group
     for k in np.flatnonzero(np.diff(starts) > 1):
         a, b = int(starts[k]), int(starts[k + 1])
         mine = prints[a:b]
-        links += [(a + i, a + j) for i, j in spanning_links(b - a, lambda i, others, mine=mine: near_prints(mine[others], mine[i]))]
-    at = np.array(links, np.int64).reshape(-1, 2)
-    pairs = np.unique(rows[:, 1][at], axis=0)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
+        for i, j in spanning_links(b - a, lambda i, others, mine=mine: near_prints(mine[others], mine[i])):
+            group[a + j] = group[a + i]
+    sums = np.zeros(len(rows), np.uint64)
+    np.add.at(sums, group, mixed(rows[:, 1].astype(np.uint64)))
+    kept = np.bincount(group, minlength=len(rows))[group] > 1
+    return pa.record_batch([pa.array(mixed(sums)[group][kept].view(np.int64)), *map(pa.array, rows[kept, 1:].T)], ["near", "line", "a", "b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between lines of a tile whose edit similarity suffices."""
     for tile in sorted_groups(batches, "tile"):
-        _, _, lines, words, edges = line_words(tile["text"].combine_chunks())
-        names, first = np.unique(lines, return_index=True)
-        prints = fingerprints(words, edges)[0][first]
+        names, first = np.unique(tile["line"].to_numpy(), return_index=True)
+        prints = np.stack([tile[c].to_numpy()[first] for c in ("a", "b")], axis=1).view(np.uint64)
         values = [" ".join(_WORD.findall(t.lower())) for t in tile["text"].take(pa.array(first)).to_pylist()]
-        sizes = np.array(list(map(len, values)))
+        sizes, lists = np.array(list(map(len, values))), [v.split(" ") for v in values]
 
-        def near(i: int, others: np.ndarray, prints: np.ndarray = prints, values: list[str] = values, sizes: np.ndarray = sizes) -> np.ndarray:
+        def near(i: int, others: np.ndarray, prints: np.ndarray = prints, values: list[str] = values, sizes: np.ndarray = sizes, lists: list[list[str]] = lists) -> np.ndarray:
             longer = np.maximum(sizes[others], sizes[i])
             linked = near_prints(prints[others], prints[i]) & (100 * np.minimum(sizes[others], sizes[i]) >= LEAST_PERCENT * longer)
             for k in np.flatnonzero(linked):
-                linked[k] = 100 * edit_distance(values[i], values[others[k]]) <= (100 - LEAST_PERCENT) * longer[k]
+                most, other = (100 - LEAST_PERCENT) * int(longer[k]), int(others[k])
+                linked[k] = 100 * replaced_length(lists[i], lists[other]) <= most or 100 * edit_distance(values[i], values[other]) <= most
             return linked
 
         links = list(spanning_links(len(names), near))
@@ -191,13 +203,13 @@ def deduplicate_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     (source.mapInArrow(occurrences, f"line bigint, doc_id {id_type}, copy bigint, place int")
      .groupBy("line").agg(F.min(F.struct("doc_id", "copy", "place")).alias("first")).write.parquet(at))
     first = spark.read.parquet(at)
-    keyed = source.select("text").mapInArrow(keys, "key bigint, line bigint, a bigint, b bigint").repartition("key").sortWithinPartitions("key")
-    clusters = linked_components(keyed.mapInArrow(_candidates, "u bigint, v bigint"))
-    members = clusters.unionByName(clusters.select(F.col("component").alias("u"), "component").distinct()).withColumnRenamed("u", "line")
-    placed = tiled(members.join(first, "line"), "component", "line").select("tile", "line", F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"), F.col("first.place").alias("place"))
+    keyed = source.select("text").mapInArrow(keys, "key bigint, line bigint, a bigint, b bigint").repartition("key").sortWithinPartitions("key", "line")
+    ensure_checkpoint_dir(spark)
+    candidates = keyed.mapInArrow(_candidates, "near bigint, line bigint, a bigint, b bigint").distinct().checkpoint()
+    placed = tiled(candidates, "near", "line").join(first, "line").select("tile", "line", "a", "b", F.col("first.doc_id").alias("id"), F.col("first.copy").alias("of"), F.col("first.place").alias("place"))
     texts = source.join(placed, source["doc_id"].eqNullSafe(placed["id"]) & source["copy"].eqNullSafe(placed["of"]))
     # Comparing takes long for the few bytes of a tile, so partitions are not merged by size.
-    links = (texts.select("tile", "line", F.get(F.split("text", "\n"), F.col("place")).alias("text"))
+    links = (texts.select("tile", "line", "a", "b", F.get(F.split("text", "\n"), F.col("place")).alias("text"))
              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile").sortWithinPartitions("tile").mapInArrow(_similar, "u bigint, v bigint"))
     groups = linked_components(links).withColumnRenamed("u", "line")
     of_id, of_copy, places, copy = (unused(n, documents.columns) for n in ("of_id", "of_copy", "places", "copy"))

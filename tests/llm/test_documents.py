@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from strata.llm import decontamination
 from strata.llm.decontamination import BenchmarkIndex, find_benchmark
-from strata.llm.edit_distance import edit_distance
-from strata.llm.line_dedup import deduplicate_lines
+from strata.llm.edit_distance import edit_distance, replaced_length
+from strata.llm.line_dedup import _candidates, deduplicate_lines
 from strata.llm.quality_rules import judge_quality
 from strata.llm.similar_documents import group_similar
 from strata.llm.toxicity import classify_toxicity
@@ -124,6 +125,23 @@ def test_lines_with_a_changed_word_are_found_at_any_length(spark, change):
     assert all(removed[n] >= 0.95 * alike[n] > 0 for n in sizes), (removed, alike)
 
 
+def test_chained_lines_are_compared_only_with_those_that_share_a_key():
+    """Rows of made-up keys link each line with the next; all fingerprints are equal."""
+    rows = [(key, line, 0, 8) for key in range(50) for line in (key, key, key + 1)] + [(50, 0, 0, 8), (50, 1, 0, 8)]
+    columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)]
+    batch = pa.record_batch(columns, ["key", "line", "a", "b"])
+    found = {(r["near"], r["line"]) for b in _candidates(iter([batch.slice(0, 70), batch.slice(70)])) for r in b.to_pylist()}
+    groups = {name: sorted(line for n, line in found if n == name) for name, _ in found}
+    assert sorted(groups.values()) == [[k, k + 1] for k in range(50)]
+
+
+def test_replacing_words_costs_at_least_the_edit_distance():
+    choose = random.Random(3)
+    for _ in range(500):
+        a, b = (["".join(choose.choices("ab", k=choose.randint(1, 4))) for _ in range(choose.randint(1, 5))] for _ in "ab")
+        assert replaced_length(a, b) >= edit_distance(" ".join(a), " ".join(b))
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark):
     random.seed(6)
     plain = [f"word{i}" for i in range(60)]
