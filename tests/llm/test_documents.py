@@ -4,15 +4,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm import decontamination
+from strata.llm import decontamination, similar_documents
 from strata.llm.decontamination import BenchmarkIndex, find_benchmark
 from strata.llm.edit_distance import edit_distance, replaced_length
 from strata.llm.line_dedup import _candidates, deduplicate_lines
 from strata.llm.quality_rules import judge_quality
-from strata.llm.similar_documents import group_similar
+from strata.llm.similar_documents import _link_sketches, _sharing, group_similar, sketch, slice_keys
 from strata.llm.toxicity import classify_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +64,35 @@ def test_similar_documents_equal_brute_force(spark, run, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_sets_with_a_common_phrase_form_no_cluster():
+    """Made-up sets of 300 members, of which 30 are common to all, as a phrase on every page would make them."""
+    draw = np.random.default_rng(1)
+    common = draw.integers(0, 2**64, 30, np.uint64)
+    sets = [np.unique(np.concatenate([common, draw.integers(0, 2**64, 270, np.uint64)])) for _ in range(300)]
+    keys = [set(slice_keys(x, 80).tolist()) for x in sets]
+    assert any(a & b for i, a in enumerate(keys) for b in keys[:i])
+    assert not list(_link_sketches([sketch(x) for x in sets], np.array(list(map(len, sets))), 80))
+
+
+def test_sketches_keep_all_similar_sets_and_tell_others_apart():
+    draw = np.random.default_rng(2)
+    for size in (5, 60, 64, 65, 300, 1500):
+        base = draw.integers(0, 2**64, size, np.uint64)
+        least = -(-80 * size // 100)  # a subset of so many members is just similar enough
+        sets = [base, base[:least], draw.integers(0, 2**64, size, np.uint64)]
+        assert list(_link_sketches([sketch(x) for x in sets], np.array(list(map(len, sets))), 80)) == [(0, 1)]
+
+
+def test_keys_of_the_same_sets_are_named_alike_across_batches(monkeypatch):
+    rows = [(1, 5), (1, 5), (1, 6), (2, 7), (3, 5), (3, 6), (4, 1), (4, 2), (4, 3), (4, 4), (5, 9), (5, 9)]
+    batches = lambda: iter([pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows[i:i + 2], strict=True)], ["key", "set"]) for i in range(0, len(rows), 2)])
+    for gathered in (200, 2):  # all at once, and in parts
+        monkeypatch.setattr(similar_documents, "_GATHERED", gathered)
+        found = [(r["shared"], r["set"]) for b in _sharing(batches()) for r in b.to_pylist()]
+        groups = {name: {s for n, s in found if n == name} for name, _ in found}
+        assert sorted(map(sorted, groups.values())) == [[1, 2, 3, 4], [5, 6]]
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     random.seed(3)
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
