@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of documents with ranked merges.
 
-Texts are split into words, and words are encoded by Spark higher-order functions: a fold over the positions where a word's
-bytes are cut removes, step by step, the cut whose merge has the lowest rank.  The ranks are a literal inside the expression.
-The words that occur most often in the corpus are encoded once, and every task has their ids, in a table of bounded size; the
-others are encoded beside the document they occur in, so documents are never shuffled.  The table saves work and changes no
-result.  The fold takes time with the square of a word's length; words longer than :data:`LONGEST_FOLDED` bytes are merged with
-a heap instead.
+Texts are split into words, and words are encoded by a fold over the positions where a word's bytes are cut: each step removes
+the cut whose merge has the lowest rank.  The words that occur most often in the corpus are folded once, by Spark higher-order
+functions with the ranks as a literal, and every task has their ids, in a table of bounded size.  The others are folded where
+they occur, those of many documents in one step, so documents are never shuffled.  The table saves work and changes no result.
+The fold takes time with the square of a word's length; words longer than :data:`LONGEST_FOLDED` bytes are merged with a heap
+instead.
 
 Defined results: null and empty texts have no ids and decode to nothing; repeated rows and other columns are kept as they are.
 """
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from strata.llm.arrow_text import byte_pair_words, distinct, joined_text, pieces
-from strata.llm.bound_columns import bind, unused
+from strata.llm.bound_columns import bind
 from strata.llm.digests import sha256_hex
 from strata.llm.token_counts import count_merges
 
@@ -140,85 +141,114 @@ def frequent_words(texts: DataFrame, table: Column) -> KnownWords:
     return KnownWords(hashes[order], offsets[:-1][order], np.diff(offsets)[order], lists.values.to_numpy(zero_copy_only=False).astype(np.int32))
 
 
-class SplitTexts:
-    """The words of some texts, and which of them tasks do not know, by text and hash."""
-
-    def __init__(self, texts: pa.Array, known: KnownWords) -> None:
-        self.joined, bounds = joined_text(texts)
-        self.edges, hashes, self.ends = byte_pair_words(self.joined, bounds)
-        codes, unique, _ = distinct(hashes)
-        at = np.searchsorted(known.hashes, unique)
-        if len(known.hashes):
-            at[known.hashes[np.minimum(at, len(known.hashes) - 1)] != unique] = -1
-        else:
-            at[:] = -1
-        self.place = at[codes]  # of each word among the known ones, or -1
-        self.others = np.flatnonzero(self.place < 0)
-        owner = np.searchsorted(self.ends, self.others, side="right") - 1
-        order = np.lexsort((hashes[self.others], owner))
-        mine, of = hashes[self.others][order], owner[order]
-        is_first = np.concatenate([[True], (mine[1:] != mine[:-1]) | (of[1:] != of[:-1])])[:len(mine)]
-        self.number = np.empty(len(order), np.int64)  # of each unknown word among the distinct ones of all texts
-        self.number[order] = np.cumsum(is_first) - 1
-        self.first = self.others[order[is_first]]
-        self.counts = np.bincount(of[is_first], minlength=len(texts))
-
-    def word(self, i: int) -> bytes:
-        return self.joined[self.edges[i]:self.edges[i + 1]].encode()
+class Merges(NamedTuple):
+    """The ids of the 256 bytes, and by ascending pair of ids, what the pair merges to."""
+
+    of_bytes: np.ndarray
+    pairs: np.ndarray
+    merged: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Merges:
+        found = [(left << 32 | right, merged) for word, merged in ranks.items() for i in range(1, len(word))
+                 if (left := ranks.get(word[:i])) is not None and (right := ranks.get(word[i:])) is not None]
+        pairs, merged = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        return cls(np.array([ranks.get(bytes([b]), _NO_MERGE) for b in range(256)]), np.append(pairs, -1), np.append(merged, _NO_MERGE))
+
+    def ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of merging each symbol ``at`` with the next one of its word."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        where = np.searchsorted(self.pairs[:-1], pair)
+        return np.where((self.pairs[where] == pair) & (owner[at] == owner[after]) & (after > at), self.merged[where], _NO_MERGE)
+
+
+def fold_words(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after the other, and how many each has; every step does the next merge of each word."""
+    ids = merges.of_bytes[np.frombuffer(b"".join(words), np.uint8)]
+    owner = np.repeat(np.arange(len(words)), np.array([len(w) for w in words], np.int64))
+    rank = merges.ranks(ids, owner, np.arange(len(ids)))
+    done = [(ids[:0], owner[:0])]
+    while len(ids):
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        best = np.minimum.reduceat(rank << 32 | np.arange(len(ids)), starts)
+        merging = best >> 32 != _NO_MERGE
+        keep = np.repeat(merging, np.diff(starts, append=len(ids)))
+        done.append((ids[~keep], owner[~keep]))
+        at = best[merging] & 0xFFFFFFFF
+        ids[at] = rank[at]  # the id of a merged symbol is its rank
+        keep[at + 1] = False
+        at = np.cumsum(keep)[at] - 1
+        ids, owner, rank = ids[keep], owner[keep], rank[keep]
+        changed = np.concatenate([at, at[at > 0] - 1])
+        rank[changed] = merges.ranks(ids, owner, changed)
+    ids, owner = map(np.concatenate, zip(*done, strict=True))
+    return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+
+def _encode_texts(texts: pa.Array, known: KnownWords, merges: Merges, long_word: Callable[[bytes], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, one after the other, and where those of each begin (with the end of the last)."""
+    joined, bounds = joined_text(texts)
+    edges, hashes, ends = byte_pair_words(joined, bounds)
+    codes, unique, where = distinct(hashes)
+    place = np.searchsorted(known.hashes, unique)
+    is_known = np.append(known.hashes, np.uint64(0))[place] == unique
+    is_known &= place < len(known.hashes)
+    others = [joined[edges[i]:edges[i + 1]].encode() for i in where[~is_known].tolist()]
+    folded, sizes = fold_words([w if len(w) <= LONGEST_FOLDED else b"" for w in others], merges)
+    begins, parts, total = np.cumsum(sizes) - sizes, [known.ids, folded.astype(np.int32)], len(folded)
+    for k, word in enumerate(others):
+        if len(word) > LONGEST_FOLDED:
+            parts.append(np.array(long_word(word), np.int32))
+            begins[k], sizes[k] = total, len(parts[-1])
+            total += len(parts[-1])
+    size, start = np.empty((2, len(unique)), np.int64)
+    size[is_known], start[is_known] = known.lengths[place[is_known]], known.starts[place[is_known]]
+    size[~is_known], start[~is_known] = sizes, begins + len(known.ids)
+    size, start = size[codes], start[codes]
+    stops = np.cumsum(size)
+    ids = np.concatenate(parts)[np.repeat(start - (stops - size), size) + np.arange(size.sum())]
+    return ids, np.concatenate([[0], stops])[ends]
+
+
+def _strings(strings: pa.Array, picks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The picked binary strings, those between two bounds joined to one."""
+    picked = strings.take(pa.array(picks))
+    offsets = np.frombuffer(picked.buffers()[1], np.int64, len(picks) + 1) if len(picks) else np.zeros(1, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets[bounds]), picked.buffers()[2] or pa.py_buffer(b"")])
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids`` (array of int), ``decoded`` (binary, from the ids) to every document."""
     return _encoded(documents, ranks, text, [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())],
-                    lambda ids, decoded: [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())])
+                    lambda ids, bounds, decoded: [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), decoded.cast(pa.binary())])
 
 
 def digest_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``n_tokens``, and SHA-256 digests of the ids (decimal, comma-joined) and of the decoded bytes."""
-    return _encoded(documents, ranks, text, [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())],
-                    lambda ids, decoded: [pa.array(map(len, ids), pa.int64()),
-                                          pa.array([sha256_hex(",".join(map(str, x.tolist())).encode()) for x in ids], pa.string()),
-                                          pa.array(map(sha256_hex, decoded), pa.string())])
+    numbers = documents.sparkSession.sparkContext.broadcast(pa.array([b"%d," % i for i in range(max(ranks.values(), default=0) + 1)], pa.large_binary()))
+
+    def digests(ids: np.ndarray, bounds: np.ndarray, decoded: pa.Array) -> list[pa.Array]:
+        listed = _strings(numbers.value, ids, bounds)
+        return [pa.array(np.diff(bounds)), pa.array([sha256_hex(x.as_py()[:-1]) for x in listed], pa.string()),
+                pa.array([sha256_hex(x.as_py()) for x in decoded], pa.string())]
+
+    return _encoded(documents, ranks, text, [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())], digests)
 
 
 def _encoded(documents: DataFrame, ranks: dict[bytes, int], text: str, added: list[StructField], columns) -> DataFrame:
     spark = documents.sparkSession
     new = [f.name for f in added]
     kept = StructType([f for f in documents.schema if f.name not in new])
-    table = rank_table(spark, ranks)
-    known = spark.sparkContext.broadcast(frequent_words(documents.select(F.col(text).alias("text")), table))
-    tokens = spark.sparkContext.broadcast({i: b for b, i in ranks.items()})
-    others = unused("words", kept.names)
+    known = spark.sparkContext.broadcast(frequent_words(documents.select(F.col(text).alias("text")), rank_table(spark, ranks)))
+    merges = spark.sparkContext.broadcast(Merges.of(ranks))
+    words = {i: b for b, i in ranks.items()}
+    tokens = spark.sparkContext.broadcast(pa.array([words.get(i) for i in range(max(words, default=0) + 1)], pa.large_binary()))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined_ranks = lru_cache(lambda: _JoinedRanks((b.decode("latin-1"), i) for i, b in enumerate(tokens.value.to_pylist()) if b is not None))
         for piece in pieces(batches, text):
-            found = SplitTexts(piece[text], known.value)
-            words = pa.array([found.word(i) for i in found.first.tolist()], pa.binary())
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found.counts)]), pa.int32()), words)
-            yield pa.record_batch([*(piece[n] for n in kept.names), lists], [*kept.names, others])
+            ids, bounds = _encode_texts(piece[text], known.value, merges.value, lambda word: joined_ranks().encode(word))
+            yield pa.record_batch([*(piece[n] for n in kept.names), *columns(ids, bounds, _strings(tokens.value, ids, bounds))], [*kept.names, *new])
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks_of_parts = None
-        for piece in pieces(batches, text):
-            found, lists = SplitTexts(piece[text], known.value), piece[others].flatten()
-            lengths, values = np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-            starts = np.cumsum(lengths) - lengths
-            for k in np.flatnonzero(lengths == 0).tolist():
-                ranks_of_parts = ranks_of_parts or _JoinedRanks((b.decode("latin-1"), i) for i, b in tokens.value.items())
-                ids = ranks_of_parts.encode(found.word(int(found.first[k])))
-                starts[k], lengths[k], values = len(values), len(ids), np.concatenate([values, np.array(ids, np.int32)])
-            size, start = np.empty((2, len(found.place)), np.int64)
-            is_known = found.place >= 0
-            at = found.place[is_known]
-            size[is_known], start[is_known] = known.value.lengths[at], known.value.starts[at]
-            size[found.others], start[found.others] = lengths[found.number], starts[found.number] + len(known.value.ids)
-            ends = np.cumsum(size)
-            ids = np.concatenate([known.value.ids, values])[np.repeat(start - (ends - size), size) + np.arange(size.sum())]
-            before = np.concatenate([[0], ends])[found.ends]
-            rows = [ids[a:b] for a, b in zip(before, before[1:], strict=False)]
-            decoded = [b"".join(map(tokens.value.__getitem__, x.tolist())) for x in rows]
-            yield pa.record_batch([*(piece[n] for n in kept.names), *columns(rows, decoded)], [*kept.names, *new])
-
-    names = [F.col(f"`{n}`") for n in kept.names]
-    words = documents.select(*names).mapInArrow(split, StructType([*kept.fields, StructField(others, ArrayType(BinaryType()))]))
-    return words.select(*names, encode_words(F.col(others), table).alias(others)).mapInArrow(assemble, StructType([*kept.fields, *added]))
+    return documents.select([f"`{n}`" for n in kept.names]).mapInArrow(encode, StructType([*kept.fields, *added]))

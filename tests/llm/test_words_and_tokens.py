@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import byte_pair_codec
 from strata.llm.arrow_text import byte_pair_words, joined_text
-from strata.llm.byte_pair_codec import encode_documents, read_ranks
+from strata.llm.byte_pair_codec import Merges, encode_documents, fold_words, read_ranks
 from strata.llm.crc32c import crc32c
 from strata.llm.token_counts import count_tokens
 from strata.llm.token_records import framed, read_records, unframed, write_records
@@ -89,3 +89,16 @@ def test_rank_fold_matches_the_library_and_decodes(spark, monkeypatch, frequent)
         assert list(r.ids) == library.encode_ordinary(text or "")
         assert bytes(r.decoded).decode() == (text or "")
     assert encode_documents(spark.createDataFrame([], SCHEMA), ranks).count() == 0
+
+
+def test_many_words_are_folded_in_few_steps(monkeypatch):
+    """The number of steps follows the longest word, not the number of words."""
+    ranks = read_ranks(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    letters = random.Random(2)
+    words = ["".join(letters.choices("abcdeinrst é漢", k=letters.randint(0, 20))) for _ in range(5000)]  # made up for this test
+    steps, look_up = [], Merges.ranks
+    monkeypatch.setattr(Merges, "ranks", lambda *args: steps.append(1) or look_up(*args))
+    ids, sizes = fold_words([w.encode() for w in words], Merges.of(ranks))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode_ordinary(w) for w in words]
+    assert len(steps) <= max(len(w.encode()) for w in words) + 1
