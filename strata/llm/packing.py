@@ -19,7 +19,9 @@ Defined results: an item as long as a sequence fills one; items without a length
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from strata.llm.arrow_text import joined_text, pieces, span_hashes
+from strata.llm.arrow_text import joined_text, pieces, ragged, span_hashes
 from strata.llm.bound_columns import unused
 from strata.llm.token_records import WordEncoder
 from strata.session import new_run_dir
@@ -42,25 +44,83 @@ from strata.session import new_run_dir
 GROUPS = 256
 SMALL_PART = 4
 
+#: How vocabularies with word ends normalise texts and split them.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Latin, Greek and Cyrillic letters come before this code point; other letters are split only at white space.
+LETTERS_END = 0x530
+#: Words that the tokenizer gets as one text.
+JOINED_WORDS = 100
+
 
 class RunEncoder(WordEncoder):
-    """Ids of texts by a vocabulary that drops white space, so that text between blanks is encoded alone."""
+    """Ids of texts by a vocabulary that drops white space, so that text between blanks is encoded alone.
+
+    If the vocabulary splits texts by :data:`WORD_PATTERN`, runs of letters, digits and punctuation are encoded apart too, so
+    that a word is the same with and without a comma after it.  A word of letters has one id that ends in the vocabulary's
+    mark for word ends, its last, so many such words go to the tokenizer as one text.
+    """
 
     def __init__(self, vocabulary_json: str) -> None:
         self.specials = {}
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        data = json.loads(vocabulary_json)
+        self.unsplit = [t["content"] for t in data["added_tokens"]]
+        self.kinds = np.zeros(LETTERS_END + 1, np.uint8)  # 0: not split from what is beside it
+        self.last = None  # whether an id ends a word
+        steps, normal = ((data.get(name) or {}).get(inner) for name, inner in (("pre_tokenizer", "pretokenizers"), ("normalizer", "normalizers")))
+        mark = data["model"].get("end_of_word_suffix")
+        apart = all(re.search(r"[^\w\s]", t["content"]) and not t["normalized"] for t in data["added_tokens"])  # never within letters
+        if mark and apart and normal == NORMALIZERS and steps and steps[0].get("pattern") == {"Regex": WORD_PATTERN}:
+            self.kinds[:LETTERS_END] = [self._kind(chr(i)) for i in range(LETTERS_END)]
+            self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.last[[i for token, i in data["model"]["vocab"].items() if token.endswith(mark)]] = True
         self.forget()
 
+    def _kind(self, character: str) -> int:
+        if character.isalpha():  # some letters become a letter and an accent, which counts as punctuation
+            return int(self.tokenizer.normalizer.normalize_str(character).isalpha())
+        return (2 if character.isdigit() else 3) if "!" <= character <= "~" else 0
+
     def split(self, texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
         joined, bounds = joined_text(texts)
         code = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         inside = np.concatenate([[False], (code != 32) & ((code < 9) | (code > 13)), [False]])
         first = np.zeros(len(code) + 1, bool)
+        kind = self.kinds[np.minimum(code, LETTERS_END)]
+        # What follows an apostrophe may belong to it, as in "it's".
+        first[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & (code[:-1] != 39)
+        for special in self.unsplit:
+            if special in joined:
+                for found in re.finditer(f"(?={re.escape(special)})", joined):
+                    first[found.start():found.start() + len(special) + 1] = False
         first[bounds] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
         return joined, np.append(starts, len(code)), span_hashes(code, starts, ends), np.searchsorted(starts, bounds)
 
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.last is None:
+            return super().word_ids(words)
+        words = [w.rstrip(" \t\n\v\f\r") for w in words]
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain, alone = np.flatnonzero(letters).tolist(), np.flatnonzero(~letters).tolist()
+        groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        order, lengths, ids = [], [], []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False), strict=True):
+            numbers = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.last[numbers]) + 1
+            if len(ends) == len(group):
+                order += group
+                lengths.append(np.diff(ends, prepend=0))
+                ids.append(numbers)
+            else:  # a letter that the tokenizer takes apart
+                alone += group
+        rest = super().word_ids([words[i] for i in alone])
+        lengths, ids = np.concatenate([*lengths, rest[0]]), np.concatenate([*ids, rest[1]])
+        back = np.argsort(np.array(order + alone, np.int64))
+        return lengths[back], ids[ragged(lengths, back)]
+
 
 @lru_cache(maxsize=1)
 def run_encoder(vocabulary_json: str) -> RunEncoder:

@@ -59,6 +59,11 @@ class WordEncoder:
         """The joined texts, where each word that is encoded alone begins, its hash, and the number of words before each text."""
         return vocabulary_words(texts, self.specials)
 
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word and all ids, from the tokenizer."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text and all ids, with ``end`` after each text."""
         joined, edges, hashes, ends = self.split(texts)
@@ -69,15 +74,14 @@ class WordEncoder:
         at = np.searchsorted(self.known, unique[order])
         is_new = self.known[np.minimum(at, len(self.known) - 1)] != unique[order]
         new = order[is_new]
-        texts = [joined[a:b] for a, b in zip(edges[where[new]].tolist(), edges[where[new] + 1].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths, ids = self.word_ids([joined[a:b] for a, b in zip(edges[where[new]].tolist(), edges[where[new] + 1].tolist(), strict=True)])
         slots = np.empty(len(unique), np.int64)
         slots[order[~is_new]] = self.slots[at[~is_new]]
         slots[new] = np.arange(len(self.lengths), len(self.lengths) + len(new))
         self.known = np.insert(self.known, at[is_new], unique[new])
         self.slots = np.insert(self.slots, at[is_new], slots[new])
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
         words = slots[codes]
         before = np.concatenate([[0], np.cumsum(self.lengths[words])])[ends]
         return np.diff(before) + 1, np.insert(self.ids[ragged(self.lengths, words)], before[1:], np.uint32(end))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -9,13 +10,14 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from strata.llm import collocations, hard_negatives
 from strata.llm.collocations import mine_collocations
 from strata.llm.hard_negatives import mine_hard_negatives
-from strata.llm.packing import PackingPlan, digest_ids, pack, token_pieces
+from strata.llm.packing import WORD_PATTERN, PackingPlan, RunEncoder, digest_ids, pack, token_pieces
 
 
 def plain_negatives(rows, positives, negatives):
@@ -98,6 +100,32 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert digest_ids(parts).columns == ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
+@pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+"])
+def test_words_encoded_apart_give_the_ids_of_whole_texts(pattern):
+    vocabulary = json.loads(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = pattern
+    encoder, tokenizer = RunEncoder(json.dumps(vocabulary)), Tokenizer.from_str(json.dumps(vocabulary))
+    # Made-up texts of parts that join in special ways: accents, apostrophes, letters that change with case, special strings.
+    parts = ["a", "The", "re", "s", "LL", "'", "'", ",", "<", "=", "(", "_", "7", "12", " ", " ", "\t", "\n", "\x1c", "\x85", "\xa0", "\u0301", "\u0338", "\u0307", "\u0345", "é", "É", "İ", "I", "J\u030c", "ß", "ª", "²", "½",
+             "Σ", "ς", "ж", "\u037e", "\u212a", "\u0958", "\u1100", "\u1161", "가", "語", "。", "\U0001f600", "\u200d", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "|>", "<|", "endoftext", "</w>"]
+    choose = random.Random(4)
+    texts = [None, "", *("".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(20_000))]
+    for start in range(0, len(texts), 2500):
+        some = texts[start:start + 2500]
+        lengths, ids = encoder.encode(pa.array(some, pa.string()), 1)
+        whole = [[*e.ids, 1] for e in tokenizer.encode_batch_fast([t or "" for t in some], add_special_tokens=False)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == whole
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_is_beside_it(monkeypatch):
+    encoder, asked = RunEncoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()), []
+    encode_words = encoder.word_ids
+    monkeypatch.setattr(encoder, "word_ids", lambda words: asked.extend(w.strip() for w in words) or encode_words(words))
+    for text in ("word, (word) word. word", "word's word! 3word"):
+        encoder.encode(pa.array([text]), 1)
+    assert sorted(asked) == sorted(["word", ",", "(", ")", ".", "'s", "!", "3"])
+
+
 def test_items_without_length_have_no_place(spark):
     table = spark.createDataFrame([("a", None, 1), ("b", 0, 1), ("c", 10, 1), ("d", 10, 1)], "name string, length int, shard int")
     found = {r.name: (r.sequence_id, r.offset, r.shard) for r in pack(table, 10).collect()}
