@@ -53,6 +53,11 @@ def parse_after_image(after: Column) -> Column:
     return F.from_json(after, RESIDENT_DOCUMENT)
 
 
+def readable(text: Column) -> Column:
+    """Whether the text can be read as JSON to its end; a value of an unexpected type does not matter."""
+    return F.from_json(text, "_damaged string", {"columnNameOfCorruptRecord": "_damaged"})["_damaged"].isNull()
+
+
 def change_envelopes(messages: DataFrame) -> DataFrame:
     """Decodable change messages as ``id, op, seq, partition, offset, after`` (after as text),
     plus the message columns ``topic`` and ``timestamp``.
@@ -74,14 +79,15 @@ def change_envelopes(messages: DataFrame) -> DataFrame:
 
 def decode_change_events(messages: DataFrame) -> DataFrame:
     """One typed change event per decodable message: ``id, op, seq, partition, offset`` and
-    the 37 resident fields of the after-image (null for deletes and absent fields).
+    the 37 resident fields of the after-image (null for deletes, absent fields and damaged text).
 
     Exact duplicate messages give duplicate events.
     """
-    env = change_envelopes(messages)
-    doc = parse_after_image(F.col("after"))
-    return env.select("id", "op", "seq", "partition", "offset",
-                      *[doc[f].alias(f) for f in RESIDENT_FIELDS])
+    event = ["id", "op", "seq", "partition", "offset"]
+    # The document is a column of its own before its fields are taken: fields taken from the
+    # parsing expression itself make Spark parse the text once for each of them.
+    parsed = change_envelopes(messages).select(*event, "after", parse_after_image(F.col("after")).alias("doc"))
+    return parsed.select(*event, F.when(readable(F.col("after")), F.col("doc")).alias("doc")).select(*event, "doc.*")
 
 
 def decode_keyless_changes(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from plan_text import physical_plan
 from strata.operators.changes import (
     decode_change_events, decode_keyless_changes, quarantine_change_messages,
 )
-from strata.schemas import MESSAGE
+from strata.schemas import MESSAGE, RESIDENT_FIELDS
 
 
 def _key(oid):
@@ -86,3 +86,19 @@ def test_decoding_stays_in_the_jvm(spark):
     msgs = _messages(spark, [(_key(OID), _value(DOC, 10))])
     plan = physical_plan(decode_change_events(msgs))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_document_is_parsed_once_for_all_fields(spark):
+    plan = physical_plan(decode_change_events(_messages(spark, [(_key(OID), _value(DOC, 10))])))
+    # A parse is shown with its fields, so each name after the bracket begins a parse of its own.
+    assert [f for f in RESIDENT_FIELDS if f"from_json(StructField({f}," in plan] == [RESIDENT_FIELDS[0]]
+
+
+def test_odd_documents_keep_what_can_be_read(spark):
+    # Documents made up for the test, some of them damaged on purpose.
+    texts = ['{"userId": "u", "isStaff": "yes", "Apartments": 5, "Sex": 1}', '{"userId": "u", "userId": "v"}', '{"userId": "u"} x', "{}", "5",
+             '{"userId": "u", "Sex": "mal', '{"userId": "u", "FaceID": ["f"}']
+    values = [json.dumps({"payload": {"after": t, "ts_ms": 1}}).encode() for t in texts]
+    rows = decode_change_events(_messages(spark, [(_key(OID), v) for v in values])).orderBy("offset").collect()
+    assert [(r.op, r.userId, r.Sex) for r in rows] == [("insert", u, s) for u, s in [("u", "1"), ("v", None), ("u", None)] + [(None, None)] * 4]
+    assert rows[0].isStaff is None and rows[0].Apartments is None
