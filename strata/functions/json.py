document_schema_drift: work out the layout of each document once

Symptom: The report over 0.04 GB of change messages took 1,337 CPU seconds a GB (JVM 1,311, GC 23).
Evidence: Spark had moved the test for missing and empty layouts down to the scan. With the layout itself, each document was thus taken apart three times, each time parsed up to four times, and the type of each value was worked out again for every comparison.
Fix: The document is parsed into a column first, layouts are opened in a way that needs no test beforehand, and the name of a type is looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 451 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 97 -> 32 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 5313 -> 1305 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 174 -> 42 s, peak JVM execution memory of a task 614 -> 614 MB; with hot keys, at 1 GB of input CPU 1039 -> 547 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 83 -> 36 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -12,9 +12,14 @@ from pyspark.sql import Column, functions as F
 _TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
+def _type_name(value: Column) -> Column:
+    """How the type of a variant begins."""
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+
+
 def _type(value: Column) -> Column:
     """The JSON type of a variant: a number unless it is one of the others."""
-    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    name = _type_name(value)
     found = F.lit("number")
     for start, json_type in _TYPES.items():
         found = F.when(name == start, F.lit(json_type)).otherwise(found)
@@ -43,5 +48,9 @@ def number_field(value: Column, name: str) -> Column:
 
 def field_types(value: Column) -> Column:
     """The fields of a variant object, in the order of their names: ``array<struct<field, json_type>>``."""
+    # Looked up, not compared: within ``transform`` each comparison would work out the type again.
+    types = F.create_map(*[F.lit(text) for pair in _TYPES.items() for text in pair])
     return F.transform(F.map_entries(value.cast("map<string,variant>")), lambda e: F.struct(
-        e["key"].alias("field"), F.coalesce(_type(e["value"]), F.lit("null")).alias("json_type")))
+        e["key"].alias("field"),
+        F.when(e["value"].isNull(), F.lit("null"))
+        .otherwise(F.coalesce(F.try_element_at(types, _type_name(e["value"])), F.lit("number"))).alias("json_type")))

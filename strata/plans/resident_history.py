@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from strata.functions.dates import utc_date_of_millis
 from strata.functions.json import field_types, json_object
 from strata.operators.changes import change_envelopes, parse_after_image
+from strata.operators.columns import evaluate_once
 from strata.operators.intervals import membership_spans
 from strata.plans.change_log import NARROW, SEQ_CHUNK_MS, documents, messages, unique_changes
 from strata.schemas import RESIDENT_FIELDS, SNAPSHOT_SEQ
@@ -82,9 +83,12 @@ def document_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     first leaves little to take apart by field.
     """
     changes = change_envelopes(messages(spark, tables_dir)).filter(F.col("after").isNotNull())
-    layouts = (changes.select("topic", "partition", "offset", "seq", field_types(json_object(F.col("after"))).alias("layout")).distinct()
-               .filter(F.col("layout").isNotNull())
+    message = ["topic", "partition", "offset", "seq"]
+    parsed = evaluate_once(changes, *message, json_object(F.col("after")).alias("document")).filter(F.col("document").isNotNull())
+    layouts = (parsed.select(*message, field_types(F.col("document")).alias("layout")).distinct()
                .groupBy("layout").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")))
-    return (layouts.select(F.inline("layout"), "n", "first", "last").groupBy("field", "json_type")
+    # A plain ``inline`` would make Spark look for empty layouts first, working out the layout of every document once more.
+    fields = layouts.select(F.inline_outer("layout"), "n", "first", "last").filter(F.col("field").isNotNull())
+    return (fields.groupBy("field", "json_type")
             .agg(F.sum("n").alias("changes"), F.min("first").alias("first_seq"), F.max("last").alias("last_seq"))
             .withColumn("in_schema", F.col("field").isin(RESIDENT_FIELDS)))

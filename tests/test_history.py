@@ -7,6 +7,7 @@ import json
 import random
 from collections import Counter
 
+from plan_text import physical_plan
 from pyspark.sql import functions as F
 
 from strata.functions.json import field_types, json_object, number_field, string_field
@@ -121,6 +122,17 @@ def test_drift_tells_types_and_cases_apart(spark, work_dir):
                      ("it's", "array", 1, 5, 5, False), ("o", "object", 1, 5, 5, False), ("f", "number", 1, 5, 5, False)}
 
 
+def test_drift_works_out_each_layout_once(spark, work_dir):
+    # Documents made up for the test: no fields, no object, damaged text, a name that comes twice.
+    odd = ["{}", "5", "null", "", '{"Sex": "m', '{"a": 1, "a": 2}', None, '{"Sex": null, "n": -1e3, "Apartments": [], "t": false}']
+    changes = [_change(i, "x", 10 + i, text) for i, text in enumerate(odd)]
+    _write_changes(spark, work_dir, changes + changes)
+    drift = resident_history.document_schema_drift(spark, work_dir)
+    assert {tuple(r)[:3] for r in drift.collect()} == {("Sex", "null", 1), ("n", "number", 1), ("Apartments", "array", 1), ("t", "boolean", 1)}
+    conditions = [line for line in physical_plan(drift).splitlines() if line.startswith("Condition")]
+    assert conditions and not any("transform(" in c or "parseJson" in c for c in conditions)
+
+
 def test_json_fields_keep_their_types(spark):
     texts = ['{"temp": 4, "t": "x"}', '{"meta": {"temp": "a"}, "temp": 4.5, "t": 1}', '{"temp": "4", "t": null}', '{"temp": 1} x', '{"temp": 1},{}', "[1]", "ERR", "", None, "{}"]
     value = json_object(F.col("j"))
