erase_deleted_residents: find erased ids on narrow rows, leave clean bronze alone

Symptom: Erasing over 0.06 GB of documents and messages read 1,682,840 rows, shuffled 130 MB and took 1,179 CPU seconds a GB.
Evidence: Whole bronze rows were shuffled to learn which ids are deleted, 47 of the 130 MB. Bronze was then read and written twice, although erased ids had only empty markers left in it.
Fix: Layers can be read with chosen columns, and erasing reads only ids, order and operation. Bronze is rewritten only if an erased id still has a document or a field there. A table restored after a crash is now marked as done before anything else is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1367 s, shuffle 1.31 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 4.88 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 5323 -> 4132 s, shuffle 7.84 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 31.61 -> 29.24 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 495 -> 495 MB; with hot keys, at 1 GB of input CPU 1697 -> 1093 s, shuffle 1.31 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 4.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -7,6 +7,8 @@ be repeated: a second run finds the same ids and nothing left of them, and a run
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -27,8 +29,8 @@ def message_owner(key: Column, value: Column) -> Column:
     return F.coalesce(object_id(named), named, object_id(carried))
 
 
-def replace_rows(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()) -> None:
-    """Rewrite the table at ``path`` with what ``change`` makes of it.
+def replace_rows(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame | None], partition_by: Sequence[str] = ()) -> None:
+    """Rewrite the table at ``path`` with what ``change`` makes of it; None leaves it as it is.
 
     The new rows are first copied beside the table.  A run that stopped while the table was being replaced is thus finished by
     the next one from the copy.  Other writers must pause from the first run until one has ended well.
@@ -36,23 +38,28 @@ def replace_rows(spark: SparkSession, path: str, change: Callable[[DataFrame], D
     rows, state = f"{path}_next/rows", f"{path}_next/state"
 
     def mark(word: str) -> None:
-        spark.createDataFrame([(word,)], "state string").write.mode("overwrite").text(state)
+        spark.range(0, 1, 1, 1).select(F.lit(word).alias("state")).write.mode("overwrite").text(state)
 
     def write(df: DataFrame, to: str) -> None:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(to)
 
-    if path_exists(spark, state, "text") and spark.read.text(state).first()[0] == "copied":
+    def replace_from_copy() -> None:
         write(spark.read.parquet(rows), path)
-    write(change(spark.read.parquet(path)), rows)
-    mark("copied")
-    write(spark.read.parquet(rows), path)
-    mark("replaced")
-    write(spark.read.parquet(path).limit(0), rows)
+        mark("replaced")
+        write(spark.read.parquet(path).limit(0), rows)
+
+    if path_exists(spark, state, "text") and spark.read.text(state).first()[0] == "copied":
+        replace_from_copy()
+    changed = change(spark.read.parquet(path))
+    if changed is not None:
+        write(changed, rows)
+        mark("copied")
+        replace_from_copy()
 
 
 def erase_residents(spark: SparkSession, lake: str) -> None:
     """Remove every id that bronze marks as deleted from the archive, the layers and all snapshots of ``lake``."""
-    markers = read_layer(spark, f"{lake}/bronze", live_only=False).filter(F.col(OP) == "delete")
+    markers = read_layer(spark, f"{lake}/bronze", live_only=False, columns=[OP]).filter(F.col(OP) == "delete")
     # Stored first: bronze is one of the tables that change.
     write_table(markers.select(F.col(KEY).alias("erased")), f"{lake}/erased_ids")
     erased = spark.read.parquet(f"{lake}/erased_ids")
@@ -60,11 +67,16 @@ def erase_residents(spark: SparkSession, lake: str) -> None:
     def without(owner: Column) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.withColumn("_owner", owner).join(erased, F.col("_owner") == F.col("erased"), "left_anti").drop("_owner")
 
-    def markers_only(rows: DataFrame) -> DataFrame:
+    def markers_only(rows: DataFrame) -> DataFrame | None:
         known = rows.join(erased, F.col(KEY) == F.col("erased"), "left")
         gone = F.col("erased").isNotNull()
+        is_marker = F.col(OP).eqNullSafe("delete")
+        has_fields = reduce(or_, [F.col(c).isNotNull() for c in RESIDENT_FIELDS])
+        # Usually only markers are left of an erased id, and bronze need not be written again.
+        if known.filter(gone & (~is_marker | has_fields)).isEmpty():
+            return None
         emptied = [F.when(~gone, F.col(c)).alias(c) if c in RESIDENT_FIELDS else F.col(c) for c in rows.columns]
-        return known.filter(~gone | (F.col(OP) == "delete")).select(*emptied)
+        return known.filter(~gone | is_marker).select(*emptied)
 
     replace_rows(spark, f"{lake}/archive", without(message_owner(F.col("key"), F.col("value"))))
     replace_rows(spark, f"{lake}/raw", without(F.col(KEY)))

@@ -13,6 +13,8 @@ into one when reads grow slow.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.operators.versions import latest_per_key
@@ -68,9 +70,15 @@ def resolve_layer(versions: DataFrame, key: str = KEY, live_only: bool = True) -
 
 
 def read_layer(spark: SparkSession, path: str, key: str = KEY, live_only: bool = True,
-               fmt: str = "parquet") -> DataFrame:
-    """Current rows of the layer at ``path``."""
-    return resolve_layer(read_layer_versions(spark, path, fmt), key, live_only)
+               fmt: str = "parquet", columns: Sequence[str] | None = None) -> DataFrame:
+    """Current rows of the layer at ``path``.
+
+    With ``columns`` only these, the key, the sequence and the operation are read and shuffled.
+    """
+    versions = read_layer_versions(spark, path, fmt)
+    if columns is not None:
+        versions = versions.select(*dict.fromkeys([key, SEQ, SEQ_OFFSET, VERSION, OP, *columns]))
+    return resolve_layer(versions, key, live_only)
 
 
 def compact_layer(spark: SparkSession, path: str, key: str = KEY, fmt: str = "parquet") -> None:

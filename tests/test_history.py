@@ -14,6 +14,7 @@ from strata.functions.json import field_types, json_object, number_field, string
 from strata.operators.intervals import membership_spans, with_union_start
 from strata.plans import change_log, erasure, medications, resident_history
 from strata.schemas import RESIDENT_FIELDS
+from strata.sources.layers import read_layer, write_layer, write_layer_batch
 from strata.sources.tables import table_path
 
 
@@ -171,3 +172,29 @@ def test_erasing_leaves_markers_only_and_can_be_repeated(spark, tables_root, wor
     archive.write.mode("overwrite").parquet(f"{lake}/archive_next/rows")
     spark.read.parquet(f"{lake}/archive_next/rows").limit(1).write.mode("overwrite").parquet(f"{lake}/archive")
     assert count(erasure.erase_deleted_residents(spark, tables, lake).collect()) == first
+
+
+def test_bronze_is_written_again_only_to_erase_something(spark, tables_root, work_dir):
+    tables, lake = f"{tables_root}/odd", f"{work_dir}/lake"
+    erasure.erase_deleted_residents(spark, tables, lake)
+    bronze = f"{lake}/bronze"
+    files, rows = spark.read.parquet(bronze).inputFiles(), spark.read.parquet(bronze).count()
+    erasure.erase_residents(spark, lake)
+    assert spark.read.parquet(bronze).inputFiles() == files
+    # Made up for the test: an older version of an erased resident, and a marker that still holds a field.
+    first, second = spark.read.parquet(bronze).filter("transaction = 'delete'").orderBy("id").limit(2).collect()
+    left = spark.createDataFrame([first, second], spark.read.parquet(bronze).schema).drop("version").withColumn("Phone", F.lit("1"))
+    older = left.filter(F.col("id") == first.id).withColumns({"transaction": F.lit("insert"), "timestamp": F.lit(1).cast("bigint")})
+    write_layer_batch(older.unionByName(left.filter(F.col("id") == second.id)), bronze, 0)
+    erasure.erase_residents(spark, lake)
+    after = spark.read.parquet(bronze)
+    assert after.filter("transaction = 'delete' and Phone is not null").isEmpty() and after.filter(F.col("id") == first.id).count() == 1
+    assert after.count() == rows + 1
+
+
+def test_erased_ids_are_found_without_reading_documents(spark, tables_root, work_dir):
+    write_layer(change_log.bronze_state(change_log.documents(spark, f"{tables_root}/odd"), change_log.messages(spark, f"{tables_root}/odd")), work_dir)
+    states = lambda df: {(r.id, r.transaction) for r in df.select("id", "transaction").collect()}
+    narrow = read_layer(spark, work_dir, live_only=False, columns=["transaction"])
+    assert states(narrow) == states(read_layer(spark, work_dir, live_only=False))
+    assert "Password" not in physical_plan(narrow)
